@@ -14,6 +14,8 @@ from anemo.functions.columns import to_cents
 from anemo.operators import grid, impute, incremental, outliers, quality, stats
 from anemo.operators.readings import invalid_key_rows, series_rows
 from anemo.plans import cleaning, store_audit
+from anemo.plans.store_maintenance import read_by_date, write_by_date
+from anemo.session import work_dir
 from anemo.sources import tables
 from anemo.spec import MEASURES, TIMESTAMP, TURBINE_ID
 
@@ -250,3 +252,11 @@ def summary_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     """Summary-store days that disagree with the readings store."""
     return store_audit.summary_disagreement(tables.stored_readings(spark, folder), tables.stored_summaries(spark, folder))
 
+
+
+def export_readings_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the readings store as a folder table split by UTC date and read it back."""
+    path = work_dir(spark, "readings-by-date") + "/readings"
+    stored = tables.stored_readings(spark, folder)
+    write_by_date(stored, path)
+    return read_by_date(spark, path)

@@ -71,6 +71,14 @@ def on_grid(spec: SeriesSpec = TURBINES):
     return ((micros(spec.ts) - micros(FIRST)) % F.lit(spec.step_micros)) == 0
 
 
+def on_grid_readings(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
+    """The rows that lie on their series' grid (all columns, repeats kept).
+
+    Their values are exactly the non-null values of the gridded frame, without
+    generating the grid."""
+    return _with_start(rows, series_span(rows, spec), spec).filter(on_grid(spec)).select(*rows.columns)
+
+
 def dropped_off_grid(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
     """Per series with any, the number of rows the grid drops (repeats counted)."""
     spans = series_span(rows, spec)

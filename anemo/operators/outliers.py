@@ -9,14 +9,17 @@ Exact quartiles. The first quartile is the smallest value v with at least n/4 va
 percentile aggregates keep every distinct value of a group in one buffer, so instead
 this is a distributed selection by rank:
 
-1. distinct (measure, value) pairs are counted (map-side combined);
-2. over several rounds, the candidate values of each (measure, quartile) are spread
-   over equal-width buckets; bucket counts (bounded by the bucket count) with a running
-   sum tell which bucket holds the wanted rank, and only that bucket's values go on;
-3. the few values left are ranked with a window.
-
-Every table that is broadcast has at most two rows per measure. Bucket indexes are
-monotone in the value, so ranks are exact.
+1. distinct (measure, value) pairs are counted (map-side combined) and persisted;
+2. in each round, the candidate values of every (measure, quartile) are spread over
+   ``BUCKETS`` equal-width buckets by one aggregate; its result has at most
+   ``BUCKETS`` rows per target, and a running sum over it tells which bucket holds the
+   wanted rank; only that bucket's values go on to the next round;
+3. once a target's bucket holds at most ``FINAL_CANDIDATES`` distinct values, those
+   are ranked directly.
+
+Bucket indexes are monotone in the value, so ranks are exact; what reaches the
+driver is bounded by the constants above, never by the data. The fences come back as
+literals, so masking is a plain projection.
 
 Approximate quartiles use Spark's mergeable quantile sketch (``percentile_approx``)
 at a given relative rank error.
@@ -26,7 +29,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,9 +38,14 @@ from anemo.spec import TURBINES, SeriesSpec
 
 QUARTILES = (0.25, 0.75)
 BUCKETS = 4096
-ROUNDS = 4
+FINAL_CANDIDATES = 4096
+MAX_ROUNDS = 12
 _INF = float("inf")
 
+QUARTILE_SCHEMA = T.StructType(
+    [T.StructField("measure", T.StringType()), T.StructField("q1", T.DoubleType()), T.StructField("q3", T.DoubleType())]
+)
+
 
 def long_values(rows: DataFrame, measures: list[str]) -> DataFrame:
     """(measure, value) for every non-null measure value, repeats kept."""
@@ -46,79 +55,119 @@ def long_values(rows: DataFrame, measures: list[str]) -> DataFrame:
     return rows.select(pairs.alias("p")).select("p.measure", "p.value").filter(F.col("value").isNotNull())
 
 
-def _measure_frame(spark: SparkSession, measures: list[str]) -> DataFrame:
-    schema = T.StructType([T.StructField("measure", T.StringType()), T.StructField("__ord", T.IntegerType())])
-    return spark.createDataFrame([(m, i) for i, m in enumerate(measures)], schema)
+def _bucket(lo: float, width: float):
+    if width <= 0 or math.isnan(width):
+        return F.lit(0)
+    scaled = (F.col("value") - F.lit(lo)) / F.lit(width)
+    return F.floor(F.least(F.greatest(scaled, F.lit(0.0)), F.lit(float(BUCKETS - 1)))).cast("int")
+
+
+class _Target:
+    """Selection state of one (measure, quartile): rank k, values already below, and the
+    chain of bucket choices that defines the current candidates."""
+
+    def __init__(self, measure: str, q: float, k: int, lo: float, width: float):
+        self.measure, self.q, self.k = measure, q, k
+        self.below = 0
+        self.lo, self.width = lo, width
+        self.chain: list[tuple[float, float, int]] = []
+        self.value: float | None = None
+
+    def candidates(self):
+        cond = F.col("measure") == F.lit(self.measure)
+        for lo, width, b in self.chain:
+            cond = cond & (_bucket(lo, width) == F.lit(b))
+        return cond
 
 
 def quartiles_exact(rows: DataFrame, spec: SeriesSpec = TURBINES, measures: list[str] | None = None) -> DataFrame:
     """Exact discrete Q1 and Q3 of each measure, pooled over all rows (NaN must be null).
 
     One row per measure (measure, q1, q3); both null when the measure has no value.
+    Runs a few bounded Spark jobs and returns the result as a small literal frame.
     """
     measures = list(measures or spec.measures)
-    counts = long_values(rows, measures).groupBy("measure", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    finite = F.abs(F.col("value")) != F.lit(_INF)
-    sizes = counts.groupBy("measure").agg(
-        F.sum("cnt").alias("n"),
-        F.min(F.when(finite, F.col("value"))).alias("lo"),
-        F.max(F.when(finite, F.col("value"))).alias("hi"),
+    spark = rows.sparkSession
+    counts = (
+        long_values(rows, measures)
+        .groupBy("measure", "value")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    quarts = F.explode(F.array(*[F.lit(q) for q in QUARTILES])).alias("q")
-    targets = sizes.select(
-        "measure",
-        quarts,
-        "n",
-        F.coalesce(F.col("lo"), F.lit(0.0)).alias("lo"),
-        F.coalesce((F.col("hi") - F.col("lo")) / F.lit(float(BUCKETS)), F.lit(0.0)).alias("width"),
-    ).select(
-        "measure",
-        "q",
-        F.ceil(F.col("q") * F.col("n")).cast("bigint").alias("k"),
-        F.lit(0).cast("bigint").alias("below"),
-        "lo",
-        "width",
-    )
-
-    # Each round keeps, per (measure, quartile), the values of the bucket holding rank k.
-    params = ["k", "below", "lo", "width"]
-    cand = counts.join(F.broadcast(targets), "measure")
-    for _ in range(ROUNDS):
-        scaled = F.when(F.col("width") > 0, (F.col("value") - F.col("lo")) / F.col("width")).otherwise(F.lit(0.0))
-        bucket = F.floor(F.least(F.greatest(scaled, F.lit(0.0)), F.lit(float(BUCKETS - 1)))).cast("int")
-        cand = cand.withColumn("__b", bucket)
-        per_bucket = cand.groupBy("measure", "q", *params, "__b").agg(F.sum("cnt").alias("__c"))
-        wb = Window.partitionBy("measure", "q").orderBy("__b")
-        upto = F.col("below") + F.sum("__c").over(wb.rowsBetween(Window.unboundedPreceding, 0))
-        chosen = (
-            per_bucket.withColumn("__upto", upto)
-            .filter((F.col("__upto") - F.col("__c") < F.col("k")) & (F.col("__upto") >= F.col("k")))
-            .select(
-                "measure",
-                "q",
-                "k",
-                (F.col("__upto") - F.col("__c")).alias("below"),
-                (F.col("lo") + F.col("__b") * F.col("width")).alias("lo"),
-                (F.col("width") / F.lit(float(BUCKETS))).alias("width"),
-                F.col("__b").alias("__chosen"),
+    try:
+        finite = F.abs(F.col("value")) != F.lit(_INF)
+        sizes = counts.groupBy("measure").agg(
+            F.sum("cnt").alias("n"),
+            F.count(F.lit(1)).alias("distinct"),
+            F.min(F.when(finite, F.col("value"))).alias("lo"),
+            F.max(F.when(finite, F.col("value"))).alias("hi"),
+        ).collect()
+        targets: list[_Target] = []
+        for r in sizes:
+            lo = r["lo"] if r["lo"] is not None else 0.0
+            width = (r["hi"] - r["lo"]) / BUCKETS if r["lo"] is not None else 0.0
+            for q in QUARTILES:
+                targets.append(_Target(r["measure"], q, math.ceil(q * r["n"]), lo, width))
+        _select(counts, targets)
+    finally:
+        counts.unpersist()
+    found = {(t.measure, t.q): t.value for t in targets}
+    data = [(m, found.get((m, QUARTILES[0])), found.get((m, QUARTILES[1]))) for m in measures]
+    return spark.createDataFrame(data, QUARTILE_SCHEMA)
+
+
+def _select(counts: DataFrame, targets: list["_Target"]) -> None:
+    for _ in range(MAX_ROUNDS):
+        open_ = [t for t in targets if t.value is None]
+        if not open_:
+            return
+        tagged = None
+        for i, t in enumerate(open_):
+            part = counts.filter(t.candidates()).select(
+                F.lit(i).alias("t"), _bucket(t.lo, t.width).alias("b"), "value", "cnt"
             )
-        )
-        cand = (
-            cand.select("measure", "value", "cnt", "q", "__b")
-            .join(F.broadcast(chosen), ["measure", "q"])
-            .filter(F.col("__b") == F.col("__chosen"))
-            .select("measure", "value", "cnt", "q", *params)
-        )
-
-    wv = Window.partitionBy("measure", "q").orderBy("value")
-    ranked = cand.withColumn("__upto", F.col("below") + F.sum("cnt").over(wv.rowsBetween(Window.unboundedPreceding, 0)))
-    picked = ranked.filter(F.col("__upto") >= F.col("k")).groupBy("measure", "q").agg(F.min("value").alias("v"))
-    wide = picked.groupBy("measure").agg(
-        F.max(F.when(F.col("q") == QUARTILES[0], F.col("v"))).alias("q1"),
-        F.max(F.when(F.col("q") == QUARTILES[1], F.col("v"))).alias("q3"),
-    )
-    names = _measure_frame(rows.sparkSession, measures)
-    return names.join(F.broadcast(wide), "measure", "left").orderBy("__ord").select("measure", "q1", "q3")
+            tagged = part if tagged is None else tagged.unionByName(part)
+        buckets = tagged.groupBy("t", "b").agg(
+            F.sum("cnt").alias("c"), F.count(F.lit(1)).alias("d"), F.min("value").alias("vmin"), F.max("value").alias("vmax")
+        ).collect()
+        by_target: dict[int, list] = {}
+        for r in buckets:
+            by_target.setdefault(r["t"], []).append(r)
+        finals = []
+        for i, t in enumerate(open_):
+            acc = t.below
+            for r in sorted(by_target.get(i, []), key=lambda r: r["b"]):
+                if acc + r["c"] >= t.k:
+                    t.chain.append((t.lo, t.width, r["b"]))
+                    t.below = acc
+                    if r["vmin"] == r["vmax"]:
+                        t.value = r["vmin"]
+                    elif r["d"] <= FINAL_CANDIDATES:
+                        finals.append(t)
+                    t.lo, t.width = t.lo + r["b"] * t.width, t.width / BUCKETS
+                    break
+                acc += r["c"]
+        if finals:
+            _rank_final(counts, finals)
+    raise RuntimeError("exact quartile selection did not converge")
+
+
+def _rank_final(counts: DataFrame, finals: list["_Target"]) -> None:
+    """Rank the few remaining candidates of each target (at most FINAL_CANDIDATES each)."""
+    tagged = None
+    for i, t in enumerate(finals):
+        part = counts.filter(t.candidates()).select(F.lit(i).alias("t"), "value", "cnt")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    rows: dict[int, list] = {}
+    for r in tagged.collect():
+        rows.setdefault(r["t"], []).append((r["value"], r["cnt"]))
+    for i, t in enumerate(finals):
+        acc = t.below
+        for value, cnt in sorted(rows.get(i, [])):
+            acc += cnt
+            if acc >= t.k:
+                t.value = value
+                break
 
 
 def quartiles_approx(
@@ -161,42 +210,41 @@ def iqr_bounds(quartiles: DataFrame, factor: float = 1.5) -> DataFrame:
     )
 
 
-def _fences_row(fences: DataFrame, measures: list[str]) -> DataFrame:
-    """The fences as one row with lower/upper columns per measure (at most one row)."""
-    aggs = []
-    for m in measures:
-        is_m = F.col("measure") == m
-        aggs += [F.max(F.when(is_m, F.col("lower"))).alias(f"__lo_{m}"), F.max(F.when(is_m, F.col("upper"))).alias(f"__hi_{m}")]
-    return fences.agg(*aggs)
+def fence_values(fences: DataFrame) -> dict[str, tuple[float | None, float | None]]:
+    """The fences as {measure: (lower, upper)}; one row per measure, so bounded."""
+    return {r["measure"]: (r["lower"], r["upper"]) for r in fences.select("measure", "lower", "upper").collect()}
 
 
-def _outside(m: str):
+def _outside(m: str, bounds: dict):
+    lo, hi = bounds.get(m, (None, None))
+    if lo is None or hi is None:
+        return F.lit(False)
     v = F.col(m)
-    return v.isNotNull() & ((v < F.col(f"__lo_{m}")) | (v > F.col(f"__hi_{m}")))
+    return v.isNotNull() & ((v < F.lit(lo)) | (v > F.lit(hi)))
 
 
 def mask_outliers(rows: DataFrame, fences: DataFrame, measures: list[str] | None = None, spec: SeriesSpec = TURBINES) -> DataFrame:
     """Null every measure value strictly outside its fences; rows and other columns stay.
 
-    The fences are one row (broadcast, proven size), so masking is a projection that
-    keeps the rows' partitioning and order. A measure without fences passes unchanged.
+    The fences become literals, so masking is a projection that keeps the rows'
+    partitioning and order. A measure without fences passes unchanged.
     """
     measures = list(measures or spec.measures)
-    joined = rows.crossJoin(F.broadcast(_fences_row(fences, measures)))
+    bounds = fence_values(fences)
     cols = [
-        F.when(_outside(c), F.lit(None).cast("double")).otherwise(F.col(c)).alias(c) if c in measures else F.col(c)
+        F.when(_outside(c, bounds), F.lit(None).cast("double")).otherwise(F.col(c)).alias(c) if c in measures else F.col(c)
         for c in rows.columns
     ]
-    return joined.select(*cols)
+    return rows.select(*cols)
 
 
 def masked_values(rows: DataFrame, fences: DataFrame, measures: list[str] | None = None, spec: SeriesSpec = TURBINES) -> DataFrame:
     """Rows with at least one value outside its fences, original values kept, and a
     ``<measure>_masked`` flag per measure."""
     measures = list(measures or spec.measures)
-    joined = rows.crossJoin(F.broadcast(_fences_row(fences, measures)))
-    flags = [F.coalesce(_outside(m), F.lit(False)).alias(f"{m}_masked") for m in measures]
-    out = joined.select(*rows.columns, *flags)
+    bounds = fence_values(fences)
+    flags = [F.coalesce(_outside(m, bounds), F.lit(False)).alias(f"{m}_masked") for m in measures]
+    out = rows.select(*rows.columns, *flags)
     any_masked = F.lit(False)
     for m in measures:
         any_masked = any_masked | F.col(f"{m}_masked")
@@ -206,6 +254,6 @@ def masked_values(rows: DataFrame, fences: DataFrame, measures: list[str] | None
 def masked_cells(rows: DataFrame, fences: DataFrame, measures: list[str] | None = None, spec: SeriesSpec = TURBINES) -> DataFrame:
     """One row: the number of measure values the fences would mask (``masked``)."""
     measures = list(measures or spec.measures)
-    joined = rows.crossJoin(F.broadcast(_fences_row(fences, measures)))
-    total = sum((_outside(m).cast("bigint") for m in measures), F.lit(0).cast("bigint"))
-    return joined.agg(F.coalesce(F.sum(total), F.lit(0)).cast("bigint").alias("masked"))
+    bounds = fence_values(fences)
+    total = sum((_outside(m, bounds).cast("bigint") for m in measures), F.lit(0).cast("bigint"))
+    return rows.agg(F.coalesce(F.sum(total), F.lit(0)).cast("bigint").alias("masked"))

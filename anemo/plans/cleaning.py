@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anemo.operators.grid import CHUNK, gridded_chunks
+from anemo.operators.grid import gridded_chunks, on_grid_readings
 from anemo.operators.impute import interpolate
 from anemo.operators.outliers import iqr_bounds, mask_outliers, quartiles_approx, quartiles_exact
 from anemo.spec import TURBINES, SeriesSpec
@@ -33,13 +33,14 @@ def masked_grid(
     rows: DataFrame, spec: SeriesSpec = TURBINES, mask: str = "exact", relative_error: float = 0.05
 ) -> DataFrame:
     """Gridded rows (with the chunk column) with outliers masked; fences come from the
-    gridded rows' own values. ``mask="none"`` skips masking."""
+    gridded rows' own values (those of the on-grid readings, so the grid is not built
+    twice). ``mask="none"`` skips masking."""
     if mask not in MASK_MODES:
         raise ValueError(f"mask must be one of {MASK_MODES}, not {mask!r}")
     g = gridded_chunks(rows, spec)
     if mask == "none":
         return g
-    return mask_outliers(g, fences(g.drop(CHUNK), spec, mask, relative_error), spec=spec)
+    return mask_outliers(g, fences(on_grid_readings(rows, spec), spec, mask, relative_error), spec=spec)
 
 
 def clean_series(
@@ -67,7 +68,7 @@ def null_audit(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
     """
     cols = [spec.ts, *spec.keys, *spec.measures]
     gridded = gridded_chunks(rows, spec)
-    masked = mask_outliers(gridded, fences(gridded.drop(CHUNK), spec), spec=spec)
+    masked = mask_outliers(gridded, fences(on_grid_readings(rows, spec), spec), spec=spec)
     filled = interpolate(masked, spec)
     stages = [("input", rows), ("gridded", gridded), ("masked", masked), ("filled", filled)]
     parts = [null_cells(df, cols).select(F.lit(name).alias("stage"), "nulls") for name, df in stages]
