@@ -55,10 +55,9 @@ def long_values(rows: DataFrame, measures: list[str]) -> DataFrame:
     return rows.select(pairs.alias("p")).select("p.measure", "p.value").filter(F.col("value").isNotNull())
 
 
-def _bucket(lo: float, width: float):
-    if width <= 0 or math.isnan(width):
-        return F.lit(0)
-    scaled = (F.col("value") - F.lit(lo)) / F.lit(width)
+def _bucket_expr(value, lo, width):
+    """Bucket index of a value for columns or literals lo and width (0 when width <= 0)."""
+    scaled = F.when(width > 0, (value - lo) / width).otherwise(F.lit(0.0))
     return F.floor(F.least(F.greatest(scaled, F.lit(0.0)), F.lit(float(BUCKETS - 1)))).cast("int")
 
 
@@ -73,12 +72,6 @@ class _Target:
         self.chain: list[tuple[float, float, int]] = []
         self.value: float | None = None
 
-    def candidates(self):
-        cond = F.col("measure") == F.lit(self.measure)
-        for lo, width, b in self.chain:
-            cond = cond & (_bucket(lo, width) == F.lit(b))
-        return cond
-
 
 def quartiles_exact(rows: DataFrame, spec: SeriesSpec = TURBINES, measures: list[str] | None = None) -> DataFrame:
     """Exact discrete Q1 and Q3 of each measure, pooled over all rows (NaN must be null).
@@ -98,7 +91,6 @@ def quartiles_exact(rows: DataFrame, spec: SeriesSpec = TURBINES, measures: list
         finite = F.abs(F.col("value")) != F.lit(_INF)
         sizes = counts.groupBy("measure").agg(
             F.sum("cnt").alias("n"),
-            F.count(F.lit(1)).alias("distinct"),
             F.min(F.when(finite, F.col("value"))).alias("lo"),
             F.max(F.when(finite, F.col("value"))).alias("hi"),
         ).collect()
@@ -116,20 +108,41 @@ def quartiles_exact(rows: DataFrame, spec: SeriesSpec = TURBINES, measures: list
     return spark.createDataFrame(data, QUARTILE_SCHEMA)
 
 
+def _candidates(counts: DataFrame, targets: list["_Target"]) -> DataFrame:
+    """counts joined to the open targets (a broadcast table of at most two rows per
+    measure), keeping each target's current candidates; adds ``t``, ``lo``, ``width``."""
+    depth = max(len(t.chain) for t in targets)
+    fields = [T.StructField("t", T.IntegerType()), T.StructField("measure", T.StringType()),
+              T.StructField("lo", T.DoubleType()), T.StructField("width", T.DoubleType())]
+    for j in range(depth):
+        fields += [T.StructField(f"lo{j}", T.DoubleType()), T.StructField(f"w{j}", T.DoubleType()),
+                   T.StructField(f"b{j}", T.IntegerType())]
+    data = []
+    for i, t in enumerate(targets):
+        row = [i, t.measure, float(t.lo), float(t.width)]
+        for j in range(depth):
+            row += list(t.chain[j]) if j < len(t.chain) else [None, None, None]
+        data.append(tuple(row))
+    table = counts.sparkSession.createDataFrame(data, T.StructType(fields))
+    joined = counts.join(F.broadcast(table), "measure")
+    for j in range(depth):
+        level = _bucket_expr(F.col("value"), F.col(f"lo{j}"), F.col(f"w{j}")) == F.col(f"b{j}")
+        joined = joined.filter(F.col(f"b{j}").isNull() | level)
+    return joined
+
+
 def _select(counts: DataFrame, targets: list["_Target"]) -> None:
     for _ in range(MAX_ROUNDS):
         open_ = [t for t in targets if t.value is None]
         if not open_:
             return
-        tagged = None
-        for i, t in enumerate(open_):
-            part = counts.filter(t.candidates()).select(
-                F.lit(i).alias("t"), _bucket(t.lo, t.width).alias("b"), "value", "cnt"
-            )
-            tagged = part if tagged is None else tagged.unionByName(part)
-        buckets = tagged.groupBy("t", "b").agg(
-            F.sum("cnt").alias("c"), F.count(F.lit(1)).alias("d"), F.min("value").alias("vmin"), F.max("value").alias("vmax")
-        ).collect()
+        cand = _candidates(counts, open_)
+        buckets = (
+            cand.withColumn("b", _bucket_expr(F.col("value"), F.col("lo"), F.col("width")))
+            .groupBy("t", "b")
+            .agg(F.sum("cnt").alias("c"), F.count(F.lit(1)).alias("d"), F.min("value").alias("vmin"), F.max("value").alias("vmax"))
+            .collect()
+        )
         by_target: dict[int, list] = {}
         for r in buckets:
             by_target.setdefault(r["t"], []).append(r)
@@ -138,7 +151,7 @@ def _select(counts: DataFrame, targets: list["_Target"]) -> None:
             acc = t.below
             for r in sorted(by_target.get(i, []), key=lambda r: r["b"]):
                 if acc + r["c"] >= t.k:
-                    t.chain.append((t.lo, t.width, r["b"]))
+                    t.chain.append((float(t.lo), float(t.width), int(r["b"])))
                     t.below = acc
                     if r["vmin"] == r["vmax"]:
                         t.value = r["vmin"]
@@ -154,12 +167,8 @@ def _select(counts: DataFrame, targets: list["_Target"]) -> None:
 
 def _rank_final(counts: DataFrame, finals: list["_Target"]) -> None:
     """Rank the few remaining candidates of each target (at most FINAL_CANDIDATES each)."""
-    tagged = None
-    for i, t in enumerate(finals):
-        part = counts.filter(t.candidates()).select(F.lit(i).alias("t"), "value", "cnt")
-        tagged = part if tagged is None else tagged.unionByName(part)
     rows: dict[int, list] = {}
-    for r in tagged.collect():
+    for r in _candidates(counts, finals).select("t", "value", "cnt").collect():
         rows.setdefault(r["t"], []).append((r["value"], r["cnt"]))
     for i, t in enumerate(finals):
         acc = t.below

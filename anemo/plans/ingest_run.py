@@ -133,13 +133,14 @@ class IngestRun:
             self.prepared = True
             return self
 
-        rows = self.batch
         if opts.quarantine:
-            rows, held = self._quarantine(rows)
-            self.quarantined = held.checkpoint()
+            tagged = self._tag_repeats(self.batch).checkpoint()
+            self.series = tagged.filter(F.col("__repeated").isNull()).drop("__repeated")
+            self.quarantined = tagged.filter(F.col("__repeated")).drop("__repeated")
             if self.stores.quarantine:
                 self.quarantined.write.mode("append").parquet(self.stores.quarantine)
-        self.series = rows.checkpoint()
+        else:
+            self.series = self.batch.checkpoint()
         readings_cols = [spec.ts, *spec.keys, *spec.measures]
 
         self.fences = None
@@ -164,7 +165,9 @@ class IngestRun:
         self.prepared = True
         return self
 
-    def _quarantine(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _tag_repeats(self, rows: DataFrame) -> DataFrame:
+        """Identical rows once; ``__repeated`` set on every row of a key that still
+        occurs more than once (those rows are quarantined)."""
         spec = self.spec
         key = [*spec.keys, spec.ts]
         reading = [spec.ts, *spec.keys, *spec.measures]
@@ -176,10 +179,7 @@ class IngestRun:
             .filter(F.col("__versions") > 1)
             .select(*key, F.lit(True).alias("__repeated"))
         )
-        tagged = distinct.join(repeated, key, "left").select(*rows.columns, "__repeated")
-        keep = tagged.filter(F.col("__repeated").isNull()).select(*rows.columns)
-        held = tagged.filter(F.col("__repeated")).select(*rows.columns)
-        return keep, held
+        return distinct.join(repeated, key, "left").select(*rows.columns, "__repeated")
 
     def _summaries(self, cleaned: DataFrame) -> DataFrame:
         spec = self.spec
