@@ -9,6 +9,7 @@ runs) live in :mod:`anemo.plans.ingest_run` and take explicit store paths.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from anemo.functions.columns import to_cents
 from anemo.operators import grid, impute, incremental, outliers, quality, stats
@@ -260,3 +261,17 @@ def export_readings_by_date(spark: SparkSession, folder: str) -> DataFrame:
     stored = tables.stored_readings(spark, folder)
     write_by_date(stored, path)
     return read_by_date(spark, path)
+
+
+def stored_gap_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Per turbine, the hours missing from the readings store between its first and
+    last stored reading (holes that earlier runs left); turbines without holes are
+    left out."""
+    stored = tables.stored_readings(spark, folder).select(TIMESTAMP, TURBINE_ID)
+    expected = grid.hourly_grid(stored)
+    missing = expected.join(stored, [TURBINE_ID, TIMESTAMP], "left_anti")
+    return missing.groupBy(TURBINE_ID).agg(
+        F.count(F.lit(1)).alias("missing_hours"),
+        F.min(TIMESTAMP).alias("first_missing"),
+        F.max(TIMESTAMP).alias("last_missing"),
+    )

@@ -37,33 +37,49 @@ def daily_summary(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
     )
 
 
-def daily_summary_exact(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
-    """Daily statistics of a decimal target, computed from exact decimal sums.
-
-    Count, sum and sum of squares are exact decimals, so the result does not depend on
-    partitioning or row order; mean and sample variance are formed from them and only
-    then turned into doubles.
-    """
-    n = stat_names(spec.target)
+def daily_sums_exact(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
+    """Per series and day of a decimal target: exact min, max, count, sum and sum of
+    squares (``__min``, ``__max``, ``__n``, ``__s``, ``__ss``)."""
     v = F.col(spec.target)
-    g = rows.groupBy(*spec.keys, utc_date(spec.ts).alias(DATE)).agg(
+    return rows.groupBy(*spec.keys, utc_date(spec.ts).alias(DATE)).agg(
         F.min(v).alias("__min"),
         F.max(v).alias("__max"),
         F.count(v).alias("__n"),
         F.sum(v).alias("__s"),
         F.sum(v * v).alias("__ss"),
     )
+
+
+def exact_mean(scale: int = 2):
+    """Mean from :func:`daily_sums_exact`, divided in decimals and rounded half away
+    from zero to ``scale`` places (no binary rounding in between)."""
+    return F.round(F.col("__s").cast("decimal(38,16)") / F.col("__n").cast("decimal(20,0)"), scale)
+
+
+def exact_stddev():
+    """Sample standard deviation from :func:`daily_sums_exact` (null below two values)."""
     cnt = F.col("__n").cast("decimal(20,0)")
     # n * sum(x^2) - sum(x)^2, exactly; sample variance is that over n (n - 1).
     spread = cnt * F.col("__ss") - F.col("__s") * F.col("__s")
     var = F.when(F.col("__n") >= 2, spread.cast("double") / (F.col("__n") * (F.col("__n") - 1)).cast("double"))
-    return g.select(
+    return F.sqrt(F.greatest(var, F.lit(0.0)))
+
+
+def daily_summary_exact(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
+    """Daily statistics of a decimal target, computed from exact decimal sums.
+
+    Count, sum and sum of squares are exact decimals, so the result does not depend on
+    partitioning or row order; mean and sample variance are formed from them and only
+    then turned into doubles.
+    """
+    n = stat_names(spec.target)
+    return daily_sums_exact(rows, spec).select(
         *spec.keys,
         DATE,
         F.col("__min").cast("double").alias(n["min"]),
         F.col("__max").cast("double").alias(n["max"]),
         F.when(F.col("__n") > 0, F.col("__s").cast("double") / F.col("__n").cast("double")).alias(n["avg"]),
-        F.sqrt(F.greatest(var, F.lit(0.0))).alias(n["stddev"]),
+        exact_stddev().alias(n["stddev"]),
     )
 
 

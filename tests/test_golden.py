@@ -1,4 +1,4 @@
-"""Golden cases of the original unit tests and the documented edge cases."""
+"""Small fixed inputs with known results, including the edge cases of each operator."""
 
 from __future__ import annotations
 

@@ -17,6 +17,8 @@ def _stores(tmp_path):
 
 
 def _delivery(spark, extra=()):
+    # Made-up readings for the test: two turbines over two days, a gap, an off-grid
+    # reading, an exact re-send and a row without a timestamp.
     rows = []
     for h in range(48):
         t = ts(1, 0) + dt.timedelta(hours=h)
