@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anemo.functions.columns import nan_to_null
-from anemo.spec import TURBINES, SeriesSpec
+from anemo.spec import READING_COLUMNS, TURBINES, SeriesSpec
 
 
 def has_series_key(spec: SeriesSpec = TURBINES):
@@ -40,3 +40,8 @@ def invalid_key_rows(df: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
         reason = F.when(*branch) if reason is None else reason.when(*branch)
     reason = reason.when(F.col(spec.ts).isNull(), F.lit(f"no_{spec.ts}"))
     return df.filter(~has_series_key(spec)).withColumn("reason", reason)
+
+
+def select_columns(df: DataFrame, columns: tuple[str, ...] | list[str] = READING_COLUMNS) -> DataFrame:
+    """Keep the named columns in the given order (default: the five reading columns)."""
+    return df.select(*columns)

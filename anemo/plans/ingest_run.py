@@ -35,6 +35,8 @@ from anemo.operators.readings import has_series_key, series_rows
 from anemo.operators.stats import DATE, daily_summary, flag_anomalies, stat_names
 from anemo.plans.cleaning import fences, masked_grid
 from anemo.session import checkpoint_dir
+from anemo.sources import jdbc
+from anemo.sources.jdbc import JdbcTable
 from anemo.sources.tables import STORED_READINGS_SCHEMA, STORED_SUMMARIES_SCHEMA
 from anemo.spec import TURBINES, SeriesSpec
 
@@ -47,10 +49,11 @@ class RunRefused(RuntimeError):
 
 @dataclass(frozen=True)
 class Stores:
-    """Locations of the readings store, the summary store and the quarantine folder."""
+    """The readings store, the summary store and the quarantine folder. Stores are
+    Parquet folder paths or :class:`~anemo.sources.jdbc.JdbcTable` database tables."""
 
-    readings: str
-    summaries: str
+    readings: "str | JdbcTable"
+    summaries: "str | JdbcTable"
     quarantine: str | None = None
 
 
@@ -86,11 +89,23 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A Parquet store; a store that does not exist yet reads as empty."""
-    if not _path_exists(spark, path):
+def read_store(spark: SparkSession, store: "str | JdbcTable", schema) -> DataFrame:
+    """A store: a Parquet folder (one that does not exist yet reads as empty) or a
+    database table."""
+    if isinstance(store, JdbcTable):
+        return jdbc.read_table(spark, store, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields))
+    if not _path_exists(spark, store):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(store)
+
+
+def append_store(df: DataFrame, store: "str | JdbcTable", spec: SeriesSpec = TURBINES) -> None:
+    """Append rows to a Parquet folder or, one transaction per partition of whole
+    series, to a database table."""
+    if isinstance(store, JdbcTable):
+        jdbc.append(df, store, spec)
+    else:
+        df.write.mode("append").parquet(store)
 
 
 class IngestRun:
@@ -126,21 +141,25 @@ class IngestRun:
     def prepare(self) -> "IngestRun":
         """Fix the marks, build and check the batch, clean and flag it (checkpointed)."""
         spec, opts = self.spec, self.options
-        self.marks = latest_timestamps(self.stored_readings(), spec).checkpoint()
+        if isinstance(self.stores.readings, JdbcTable):
+            marks = jdbc.read_marks(self.spark, self.stores.readings, spec)
+        else:
+            marks = latest_timestamps(self.stored_readings(), spec)
+        self.marks = marks.checkpoint()
         self.batch = series_rows(newer_than(self.raw, self.marks, spec), spec)
-        if self.batch.isEmpty():
-            self.empty = True
-            self.prepared = True
-            return self
 
         if opts.quarantine:
             tagged = self._tag_repeats(self.batch).checkpoint()
+            if tagged.isEmpty():
+                return self._end_empty()
             self.series = tagged.filter(F.col("__repeated").isNull()).drop("__repeated")
             self.quarantined = tagged.filter(F.col("__repeated")).drop("__repeated")
             if self.stores.quarantine:
                 self.quarantined.write.mode("append").parquet(self.stores.quarantine)
         else:
             self.series = self.batch.checkpoint()
+            if self.series.isEmpty():
+                return self._end_empty()
         readings_cols = [spec.ts, *spec.keys, *spec.measures]
 
         self.fences = None
@@ -159,12 +178,21 @@ class IngestRun:
             (F.col(FLAG) if opts.store_flag else F.lit(None).cast("boolean")).alias(FLAG),
         )
         self.readings_out = stored.checkpoint()
-        self.summaries_out = self._summaries(self.cleaned).checkpoint()
+        summaries = self._summaries(self.cleaned)
+        if opts.quarantine:
+            stored = self.stored_summaries().select(*spec.keys, DATE)
+            summaries = summaries.join(stored, [*spec.keys, DATE], "left_anti")
+        self.summaries_out = summaries.checkpoint()
         if not opts.quarantine:
             self._refuse_conflicts()
         self.prepared = True
         return self
 
+    def _end_empty(self) -> "IngestRun":
+        self.empty = True
+        self.prepared = True
+        return self
+
     def _tag_repeats(self, rows: DataFrame) -> DataFrame:
         """Identical rows once; ``__repeated`` set on every row of a key that still
         occurs more than once (those rows are quarantined)."""
@@ -199,18 +227,14 @@ class IngestRun:
             raise RunRefused("the batch continues a series-day that is already stored; nothing was written")
 
     def append_summaries(self) -> DataFrame:
-        """Append the batch's daily summaries (skipping stored keys when quarantining)."""
+        """Append the batch's daily summaries (when quarantining, without the keys that
+        were already stored when the run was prepared)."""
         if not self.prepared:
             self.prepare()
         if self.empty:
             return self.spark.createDataFrame([], STORED_SUMMARIES_SCHEMA)
-        out = self.summaries_out
-        if self.options.quarantine:
-            stored = self.stored_summaries().select(*self.spec.keys, DATE)
-            out = out.join(stored, [*self.spec.keys, DATE], "left_anti")
-        out = out.checkpoint()
-        out.write.mode("append").parquet(self.stores.summaries)
-        return out
+        append_store(self.summaries_out, self.stores.summaries, self.spec)
+        return self.summaries_out
 
     def append_readings(self) -> DataFrame:
         """Append the batch's readings; returns exactly the rows appended."""
@@ -218,7 +242,7 @@ class IngestRun:
             self.prepare()
         if self.empty:
             return self.spark.createDataFrame([], STORED_READINGS_SCHEMA)
-        self.readings_out.write.mode("append").parquet(self.stores.readings)
+        append_store(self.readings_out, self.stores.readings, self.spec)
         return self.readings_out
 
     def run(self) -> DataFrame:
