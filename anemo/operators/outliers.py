@@ -14,8 +14,8 @@ this is a distributed selection by rank:
    ``BUCKETS`` equal-width buckets by one aggregate; its result has at most
    ``BUCKETS`` rows per target, and a running sum over it tells which bucket holds the
    wanted rank; only that bucket's values go on to the next round;
-3. once a target's bucket holds at most ``FINAL_CANDIDATES`` distinct values, those
-   are ranked directly.
+3. once a target's bucket (or the whole measure) holds at most ``FINAL_CANDIDATES``
+   distinct values, those are ranked directly.
 
 Bucket indexes are monotone in the value, so ranks are exact; what reaches the
 driver is bounded by the constants above, never by the data. The fences come back as
@@ -91,16 +91,23 @@ def quartiles_exact(rows: DataFrame, spec: SeriesSpec = TURBINES, measures: list
         finite = F.abs(F.col("value")) != F.lit(_INF)
         sizes = counts.groupBy("measure").agg(
             F.sum("cnt").alias("n"),
+            F.count(F.lit(1)).alias("distinct"),
             F.min(F.when(finite, F.col("value"))).alias("lo"),
             F.max(F.when(finite, F.col("value"))).alias("hi"),
         ).collect()
         targets: list[_Target] = []
+        few: list[_Target] = []
         for r in sizes:
             lo = r["lo"] if r["lo"] is not None else 0.0
             width = (r["hi"] - r["lo"]) / BUCKETS if r["lo"] is not None else 0.0
             for q in QUARTILES:
-                targets.append(_Target(r["measure"], q, math.ceil(q * r["n"]), lo, width))
-        _select(counts, targets)
+                t = _Target(r["measure"], q, math.ceil(q * r["n"]), lo, width)
+                targets.append(t)
+                if r["distinct"] <= FINAL_CANDIDATES:
+                    few.append(t)
+        if few:
+            _rank_final(counts, few)
+        _select(counts, [t for t in targets if t.value is None])
     finally:
         counts.unpersist()
     found = {(t.measure, t.q): t.value for t in targets}
@@ -111,7 +118,7 @@ def quartiles_exact(rows: DataFrame, spec: SeriesSpec = TURBINES, measures: list
 def _candidates(counts: DataFrame, targets: list["_Target"]) -> DataFrame:
     """counts joined to the open targets (a broadcast table of at most two rows per
     measure), keeping each target's current candidates; adds ``t``, ``lo``, ``width``."""
-    depth = max(len(t.chain) for t in targets)
+    depth = max((len(t.chain) for t in targets), default=0)
     fields = [T.StructField("t", T.IntegerType()), T.StructField("measure", T.StringType()),
               T.StructField("lo", T.DoubleType()), T.StructField("width", T.DoubleType())]
     for j in range(depth):

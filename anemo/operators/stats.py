@@ -160,10 +160,11 @@ def anomaly_counts(
 
 
 def anomaly_rate_by_date(counts: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
-    """Fleet-wide share of flagged rows per day, from :func:`anomaly_counts`."""
-    key = spec.keys[0] if len(spec.keys) == 1 else F.struct(*spec.keys)
+    """Fleet-wide share of flagged rows per day, from :func:`anomaly_counts`.
+
+    ``counts`` has one row per series and day, so counting rows counts series."""
     out = counts.groupBy(DATE).agg(
-        F.count_distinct(key).alias("turbines"),
+        F.count(F.lit(1)).alias("turbines"),
         F.sum("readings").cast("bigint").alias("readings"),
         F.sum(F.col("high") + F.col("low")).cast("bigint").alias("flagged"),
     )

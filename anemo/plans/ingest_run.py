@@ -177,7 +177,9 @@ class IngestRun:
             *[to_cents(m, m) for m in spec.measures],
             (F.col(FLAG) if opts.store_flag else F.lit(None).cast("boolean")).alias(FLAG),
         )
-        self.readings_out = stored.checkpoint()
+        # Derived from the checkpointed cleaned batch, so every evaluation gives the
+        # same rows; no second checkpoint is needed.
+        self.readings_out = stored
         summaries = self._summaries(self.cleaned)
         if opts.quarantine:
             stored = self.stored_summaries().select(*spec.keys, DATE)
