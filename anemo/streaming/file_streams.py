@@ -24,8 +24,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from anemo.functions.columns import utc_date
+from anemo.functions.columns import micros, utc_date
 from anemo.operators.incremental import MARK, is_newer, latest_timestamps
 from anemo.operators.quality import null_counts
 from anemo.operators.readings import has_series_key, series_rows
@@ -35,6 +36,9 @@ from anemo.sources.tables import RAW_READINGS_SCHEMA
 from anemo.spec import TURBINES, SeriesSpec
 
 BATCH = "batch_id"
+_LANDED_SCHEMA = T.StructType(RAW_READINGS_SCHEMA.fields + [T.StructField(DATE, T.DateType())])
+_FLAGGED_SCHEMA = T.StructType(RAW_READINGS_SCHEMA.fields + [T.StructField("is_anomaly", T.BooleanType())])
+_DAY_MICROS = 86_400_000_000
 
 
 def reading_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 8, schema=RAW_READINGS_SCHEMA) -> DataFrame:
@@ -159,19 +163,77 @@ def null_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, files
 
 
 def anomaly_flags_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, spec: SeriesSpec = TURBINES, k: float = 2.0, files_per_batch: int = 8
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    spec: SeriesSpec = TURBINES,
+    k: float = 2.0,
+    lateness_days: int = 5,
+    files_per_batch: int = 8,
 ) -> DataFrame:
-    """Streamed rows flagged against their series-day statistics.
-
-    Rows land in a file sink as they arrive; a day's flags depend on all its rows, late
-    ones included, so they are computed over the landed rows once the available files
-    are read (every day is then complete).
+    """Streamed rows flagged against their series-day statistics once each day is complete.
+
+    Rows land in a date-split table. A day is complete once the event-time watermark
+    (latest timestamp seen minus ``lateness_days``) has passed it; each micro-batch
+    flags the days that became complete and re-flags complete days that received rows
+    anyway (late beyond the allowance, or stamped by a reset clock). When the available
+    files are read, the remaining open days are flagged. The result keeps, per series
+    and day, the latest flagging, which covers all of that day's rows.
     """
-    rows = series_rows(reading_stream(spark, source_dir, files_per_batch), spec)
-    sink = os.path.join(out_dir, "rows")
-    _run(rows.writeStream.format("parquet").option("path", sink), os.path.join(out_dir, "checkpoint"))
-    landed = spark.read.schema(RAW_READINGS_SCHEMA).parquet(sink)
-    return flag_anomalies(landed, None, spec, k, "both")
+    landing = os.path.join(out_dir, "landing")
+    flagged = os.path.join(out_dir, "flagged")
+    marks = os.path.join(out_dir, "watermarks")
+    allowance = int(lateness_days) * _DAY_MICROS
+
+    def day_of(watermark: int):
+        """First day that is not complete under a watermark (epoch microseconds)."""
+        return F.date_from_unix_date(F.lit(watermark // _DAY_MICROS).cast("int"))
+
+    def previous_watermark(batch_id: int):
+        if not os.path.exists(marks.removeprefix("file:")):
+            return None
+        return spark.read.parquet(marks).filter(F.col(BATCH) < batch_id).agg(F.max("watermark")).first()[0]
+
+    def flag_days(days: DataFrame, batch_id: int) -> None:
+        landed = spark.read.schema(_LANDED_SCHEMA).parquet(landing)
+        dates = [r[0] for r in days.select(DATE).distinct().collect()]
+        if not dates:
+            return
+        rows = landed.filter(F.col(DATE).isin(dates)).join(days, [*spec.keys, DATE], "left_semi").drop(DATE)
+        out = flag_anomalies(rows, None, spec, k, "both").withColumn(DATE, utc_date(spec.ts))
+        out.write.mode("overwrite").parquet(os.path.join(flagged, f"{BATCH}={batch_id}"))
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = series_rows(batch, spec).withColumn(DATE, utc_date(spec.ts)).persist()
+        rows.write.mode("overwrite").partitionBy(DATE).parquet(os.path.join(landing, f"{BATCH}={batch_id}"))
+        prev = previous_watermark(batch_id)
+        top = rows.agg(F.max(micros(spec.ts))).first()[0]
+        watermark = max(w for w in (prev, None if top is None else top - allowance) if w is not None) if (prev or top) else None
+        spark.createDataFrame([(batch_id, watermark)], f"{BATCH} bigint, watermark bigint").write.mode("overwrite").parquet(
+            os.path.join(marks, f"part={batch_id}")
+        )
+        if watermark is not None:
+            closed = F.col(DATE) < day_of(watermark)
+            touched = rows.filter(closed).select(*spec.keys, DATE).distinct()
+            newly = spark.read.schema(_LANDED_SCHEMA).parquet(landing).filter(closed)
+            if prev is not None:
+                newly = newly.filter(F.col(DATE) >= day_of(prev))
+            flag_days(touched.unionByName(newly.select(*spec.keys, DATE)).distinct(), batch_id)
+        rows.unpersist()
+
+    stream = reading_stream(spark, source_dir, files_per_batch)
+    _run(stream.writeStream.foreachBatch(run_batch), os.path.join(out_dir, "checkpoint"))
+
+    if os.path.exists(landing.removeprefix("file:")):
+        last = spark.read.parquet(marks).agg(F.max(BATCH), F.max("watermark")).first()
+        landed = spark.read.schema(_LANDED_SCHEMA).parquet(landing)
+        still_open = landed if last[1] is None else landed.filter(F.col(DATE) >= day_of(int(last[1])))
+        flag_days(still_open.select(*spec.keys, DATE).distinct(), int(last[0]) + 1)
+    if not os.path.exists(flagged.removeprefix("file:")):
+        return spark.createDataFrame([], _FLAGGED_SCHEMA)
+    out = spark.read.parquet(flagged)
+    latest = out.groupBy(*spec.keys, DATE).agg(F.max(BATCH).alias(BATCH))
+    return out.join(latest, [*spec.keys, DATE, BATCH], "left_semi").select(*RAW_READINGS_SCHEMA.fieldNames(), "is_anomaly")
 
 
 def ingest_stream(
