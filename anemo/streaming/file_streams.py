@@ -9,9 +9,10 @@ repeating a file.
 Results are kept in one of two exactly-once forms:
 
 * a file sink (appends are committed through its metadata log), or
-* per-batch folders written from ``foreachBatch`` with overwrite, so a replayed
-  batch id replaces its own folder; the current result is the latest version of each
-  key across those folders.
+* per-batch folders written from ``foreachBatch``: a replayed batch id carries the
+  same files, so a folder that an earlier attempt already committed is kept as it is
+  (write mode ``ignore``); the current result is the latest version of each key
+  across those folders.
 
 Stateful aggregations keep one small row per key in the state store. No watermark
 is set where the result must include arbitrarily late rows (such as readings stamped
@@ -59,10 +60,10 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _per_batch_writer(path: str):
-    """foreachBatch function writing each micro-batch to ``path/batch_id=N``."""
+    """foreachBatch function writing each micro-batch to ``path/batch_id=N`` once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH}={batch_id}"))
+        batch.write.mode("ignore").parquet(os.path.join(path, f"{BATCH}={batch_id}"))
 
     return write
 
@@ -201,15 +202,15 @@ def anomaly_flags_stream(
             return
         rows = landed.filter(F.col(DATE).isin(dates)).join(days, [*spec.keys, DATE], "left_semi").drop(DATE)
         out = flag_anomalies(rows, None, spec, k, "both").withColumn(DATE, utc_date(spec.ts))
-        out.write.mode("overwrite").parquet(os.path.join(flagged, f"{BATCH}={batch_id}"))
+        out.write.mode("ignore").parquet(os.path.join(flagged, f"{BATCH}={batch_id}"))
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         rows = series_rows(batch, spec).withColumn(DATE, utc_date(spec.ts)).persist()
-        rows.write.mode("overwrite").partitionBy(DATE).parquet(os.path.join(landing, f"{BATCH}={batch_id}"))
+        rows.write.mode("ignore").partitionBy(DATE).parquet(os.path.join(landing, f"{BATCH}={batch_id}"))
         prev = previous_watermark(batch_id)
         top = rows.agg(F.max(micros(spec.ts))).first()[0]
         watermark = max(w for w in (prev, None if top is None else top - allowance) if w is not None) if (prev or top) else None
-        spark.createDataFrame([(batch_id, watermark)], f"{BATCH} bigint, watermark bigint").write.mode("overwrite").parquet(
+        spark.createDataFrame([(batch_id, watermark)], f"{BATCH} bigint, watermark bigint").write.mode("ignore").parquet(
             os.path.join(marks, f"part={batch_id}")
         )
         if watermark is not None:
