@@ -27,13 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anemo.functions.columns import to_cents, utc_date
-from anemo.operators.grid import on_grid, on_grid_readings, series_span
+from anemo.operators.grid import gridded_chunks, on_grid, on_grid_readings, series_span
 from anemo.operators.impute import interpolate
 from anemo.operators.incremental import MARK, latest_timestamps, newer_than
 from anemo.operators.outliers import mask_outliers, masked_cells
 from anemo.operators.readings import has_series_key, series_rows
 from anemo.operators.stats import DATE, daily_summary, flag_anomalies, stat_names
-from anemo.plans.cleaning import fences, masked_grid
+from anemo.plans.cleaning import fences
 from anemo.session import checkpoint_dir
 from anemo.sources import jdbc
 from anemo.sources.jdbc import JdbcTable
@@ -166,24 +166,23 @@ class IngestRun:
         if opts.mask != "none":
             self.fences = fences(on_grid_readings(self.series.select(*readings_cols), spec), spec, opts.mask)
             self.fences = self.spark.createDataFrame(self.fences.collect(), self.fences.schema)
-        grid = masked_grid(self.series.select(*readings_cols), spec, "none")
+        grid = gridded_chunks(self.series.select(*readings_cols), spec)
         if self.fences is not None:
             grid = mask_outliers(grid, self.fences, spec=spec)
         self.cleaned = interpolate(grid, spec).checkpoint()
         flagged = flag_anomalies(self.cleaned, None, spec, opts.k, opts.side, FLAG)
-        stored = flagged.select(
+        # Derived from the checkpointed cleaned batch, so every evaluation gives the
+        # same rows; no second checkpoint is needed.
+        self.readings_out = flagged.select(
             *[F.col(k) for k in spec.keys],
             F.col(spec.ts),
             *[to_cents(m, m) for m in spec.measures],
             (F.col(FLAG) if opts.store_flag else F.lit(None).cast("boolean")).alias(FLAG),
         )
-        # Derived from the checkpointed cleaned batch, so every evaluation gives the
-        # same rows; no second checkpoint is needed.
-        self.readings_out = stored
         summaries = self._summaries(self.cleaned)
         if opts.quarantine:
-            stored = self.stored_summaries().select(*spec.keys, DATE)
-            summaries = summaries.join(stored, [*spec.keys, DATE], "left_anti")
+            stored_keys = self.stored_summaries().select(*spec.keys, DATE)
+            summaries = summaries.join(stored_keys, [*spec.keys, DATE], "left_anti")
         self.summaries_out = summaries.checkpoint()
         if not opts.quarantine:
             self._refuse_conflicts()
@@ -278,7 +277,7 @@ class IngestRun:
             counts["off_grid"] = self.series.join(spans, list(spec.keys)).filter(~on_grid(spec)).count()
             counts["gridded"] = self.cleaned.count()
             if self.fences is not None:
-                grid = masked_grid(self.series.select(spec.ts, *spec.keys, *spec.measures), spec, "none")
+                grid = gridded_chunks(self.series.select(spec.ts, *spec.keys, *spec.measures), spec)
                 counts["masked"] = masked_cells(grid, self.fences, spec=spec).first()["masked"]
             else:
                 counts["masked"] = 0
