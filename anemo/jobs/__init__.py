@@ -2,8 +2,14 @@
 
 Each job takes a SparkSession and the folder holding the tables (``raw_readings``,
 ``stored_readings``, ``stored_summaries``, ``raw_csv_lines`` as ``<name>.parquet``)
-and returns a lazy DataFrame. Jobs that write (store exports and the whole ingest
-runs) live in :mod:`anemo.plans.ingest_run` and take explicit store paths.
+and returns a DataFrame. All are lazy except the quartile-based ones, which run a few
+small bounded jobs to fix the fences, and the date-split export, which writes to a new
+folder under the session's checkpoint folder and reads it back. The whole ingest runs
+write to stores and take explicit store locations (:mod:`anemo.plans.ingest_run`).
+
+Next to each job whose result a SQL statement can state, ``<job name>.sql`` holds
+that statement for DuckDB over the same tables (registered as views under their
+names); the tests compare the two.
 """
 
 from __future__ import annotations
