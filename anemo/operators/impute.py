@@ -91,25 +91,23 @@ def anchored(g: DataFrame, spec: SeriesSpec = TURBINES, measures: list[str] | No
     wc = Window.partitionBy(*spec.keys).orderBy(CHUNK)
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("__cnt").over(before), F.lit(0)).cast("bigint")
-    summary = summary.withColumn("__off", offset)
+    extra = []
+    if runs:
+        prev_last_null = F.coalesce(F.lag("__last_null").over(wc), F.lit(False))
+        extra.append((F.col("__first_null") != prev_last_null).cast("int").alias("__bchg"))
+    summary = summary.select("*", offset.alias("__off"), *extra)
     carried = [*part, "__off"]
     for i, _ in enumerate(measures):
-        summary = summary.withColumn(f"__fg{i}", F.col("__off") + F.col(f"__fp{i}")).withColumn(
-            f"__lg{i}", F.col("__off") + F.col(f"__lp{i}")
-        )
         carried += [
             _ignore_nulls("lag", f"__lv{i}").over(wc).alias(f"__cav{i}"),
-            _ignore_nulls("lag", f"__lg{i}").over(wc).alias(f"__cap{i}"),
+            _ignore_nulls("lag", f"__off + __lp{i}").over(wc).alias(f"__cap{i}"),
             _ignore_nulls("lead", f"__fv{i}").over(wc).alias(f"__cbv{i}"),
-            _ignore_nulls("lead", f"__fg{i}").over(wc).alias(f"__cbp{i}"),
+            _ignore_nulls("lead", f"__off + __fp{i}").over(wc).alias(f"__cbp{i}"),
         ]
     if runs:
-        prev_last_null = F.coalesce(F.lag("__last_null").over(wc), F.lit(False))
-        summary = summary.withColumn("__bchg", (F.col("__first_null") != prev_last_null).cast("int"))
-        summary = summary.withColumn("__chunk_chg", F.col("__bchg") + F.col("__inner_chg"))
         carried += [
             F.col("__bchg"),
-            F.coalesce(F.sum("__chunk_chg").over(before), F.lit(0)).alias("__chg_before"),
+            F.coalesce(F.sum(F.col("__bchg") + F.col("__inner_chg")).over(before), F.lit(0)).alias("__chg_before"),
             F.sum("__cnt").over(Window.partitionBy(*spec.keys)).alias("__n"),
         ]
     summary = summary.select(*carried)
