@@ -21,20 +21,22 @@ def stat_names(target: str) -> dict[str, str]:
     return {s: f"{s}_{target}" for s in ("min", "max", "avg", "stddev")}
 
 
-def daily_summary(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
+def daily_summary(rows: DataFrame, spec: SeriesSpec = TURBINES, ordered: bool = False) -> DataFrame:
     """Min, max, mean and sample standard deviation of the target per series and UTC day.
 
     Nulls are ignored and repeated rows each count; stddev is null with fewer than two
-    values and all four are null on a day without values.
+    values and all four are null on a day without values. ``ordered`` sorts the result
+    by (keys, date) for reports; leave it off when the result feeds further work.
     """
     n = stat_names(spec.target)
     v = F.col(spec.target).cast("double")
-    return rows.groupBy(*spec.keys, utc_date(spec.ts).alias(DATE)).agg(
+    out = rows.groupBy(*spec.keys, utc_date(spec.ts).alias(DATE)).agg(
         F.min(v).alias(n["min"]),
         F.max(v).alias(n["max"]),
         F.avg(v).alias(n["avg"]),
         F.stddev_samp(v).alias(n["stddev"]),
     )
+    return out.orderBy(*spec.keys, DATE) if ordered else out
 
 
 def daily_sums_exact(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
@@ -125,19 +127,21 @@ def flag_anomalies(
     k: float = 2.0,
     side: str = "both",
     flag_col: str = "is_anomaly",
+    ordered: bool = False,
 ) -> DataFrame:
     """Every row of ``rows`` plus a never-null anomaly flag.
 
     ``stats`` are daily statistics with the columns of :func:`daily_summary` (min and
     max optional); by default they are the rows' own. A row without a statistics row
-    is not an anomaly.
+    is not an anomaly. ``ordered`` sorts by (keys, ts) for reports.
     """
     if stats is None:
         stats = daily_summary(rows, spec)
     joined, st = _join_stats(rows, stats, spec)
     value = F.col(spec.target).cast("double")
     flag = anomaly_flag(value, st["avg"], st["stddev"], st.get("min"), st.get("max"), k, side)
-    return joined.select(*rows.columns, flag.alias(flag_col))
+    out = joined.select(*rows.columns, flag.alias(flag_col))
+    return out.orderBy(*spec.keys, spec.ts) if ordered else out
 
 
 def anomaly_counts(

@@ -214,3 +214,11 @@ def test_decimal_target_statistics(spark):
     )
     r = stats.daily_summary_exact(rows).first()
     assert r["avg_power_output"] == 2.0 and close(r["stddev_power_output"], 0.7071067811865476)
+
+
+def test_ordered_outputs(spark):
+    rows = series_frame(spark, [(2, ts(2, 0), 5.0), (1, ts(2, 0), 4.0), (1, ts(1, 3), 3.0), (2, ts(1, 0), 1.0)])
+    s = stats.daily_summary(rows, ordered=True).collect()
+    assert [(r["turbine_id"], r["date"].day) for r in s] == [(1, 1), (1, 2), (2, 1), (2, 2)]
+    f = stats.flag_anomalies(rows, ordered=True).collect()
+    assert [(r["turbine_id"], r["timestamp"].day) for r in f] == [(1, 1), (1, 2), (2, 1), (2, 2)]
