@@ -281,3 +281,38 @@ def stored_gap_hours(spark: SparkSession, folder: str) -> DataFrame:
         F.min(TIMESTAMP).alias("first_missing"),
         F.max(TIMESTAMP).alias("last_missing"),
     )
+
+
+def fence_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery day and measure: exact fences over that day's delivered readings
+    next to fences over the whole readings store, and how many of the day's values
+    each pair would mask. Shows when a day's batch masks values the history keeps."""
+    from anemo.plans.replay import folder_day
+
+    rows = _series(spark, folder).withColumn("delivery_day", folder_day())
+    rows = rows.filter(F.col("delivery_day") != "")
+    by_day = outliers.iqr_bounds_by(outliers.quartiles_exact_by(rows, "delivery_day"), "delivery_day")
+    stored = tables.stored_readings(spark, folder)
+    history = outliers.iqr_bounds(outliers.quartiles_exact(stored)).select(
+        "measure", F.col("lower").alias("store_lower"), F.col("upper").alias("store_upper")
+    )
+    fences = by_day.join(history, "measure").select(
+        "delivery_day", "measure", F.col("lower").alias("day_lower"), F.col("upper").alias("day_upper"), "store_lower", "store_upper"
+    )
+    values = outliers.long_values(rows.select("delivery_day", *MEASURES), list(MEASURES), keep=["delivery_day"])
+    judged = values.join(fences, ["delivery_day", "measure"])
+    outside = lambda lo, hi: (F.col("value") < F.col(lo)) | (F.col("value") > F.col(hi))
+    counts = judged.groupBy("delivery_day", "measure").agg(
+        F.count_if(outside("day_lower", "day_upper")).alias("day_masked"),
+        F.count_if(outside("store_lower", "store_upper")).alias("store_masked"),
+    )
+    return fences.join(counts, ["delivery_day", "measure"], "left").select(
+        "delivery_day",
+        "measure",
+        "day_lower",
+        "day_upper",
+        "store_lower",
+        "store_upper",
+        F.coalesce("day_masked", F.lit(0)).alias("day_masked"),
+        F.coalesce("store_masked", F.lit(0)).alias("store_masked"),
+    )

@@ -47,12 +47,14 @@ QUARTILE_SCHEMA = T.StructType(
 )
 
 
-def long_values(rows: DataFrame, measures: list[str]) -> DataFrame:
-    """(measure, value) for every non-null measure value, repeats kept."""
+def long_values(rows: DataFrame, measures: list[str], keep: list[str] | None = None) -> DataFrame:
+    """(measure, value) for every non-null measure value, repeats kept, after the
+    columns named in ``keep``."""
+    keep = list(keep or [])
     pairs = F.explode(
         F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
     )
-    return rows.select(pairs.alias("p")).select("p.measure", "p.value").filter(F.col("value").isNotNull())
+    return rows.select(*keep, pairs.alias("p")).select(*keep, "p.measure", "p.value").filter(F.col("value").isNotNull())
 
 
 def _bucket_expr(value, lo, width):
@@ -80,9 +82,42 @@ def quartiles_exact(rows: DataFrame, spec: SeriesSpec = TURBINES, measures: list
     Runs a few bounded Spark jobs and returns the result as a small literal frame.
     """
     measures = list(measures or spec.measures)
-    spark = rows.sparkSession
+    found = _exact_quartiles(long_values(rows, measures))
+    data = [(m, found.get((m, QUARTILES[0])), found.get((m, QUARTILES[1]))) for m in measures]
+    return rows.sparkSession.createDataFrame(data, QUARTILE_SCHEMA)
+
+
+def quartiles_exact_by(
+    rows: DataFrame, group: str, spec: SeriesSpec = TURBINES, measures: list[str] | None = None
+) -> DataFrame:
+    """Exact Q1 and Q3 of each measure within each value of ``group`` (a string column).
+
+    One row per (group, measure) that has values. The selection state kept on the
+    driver is a few numbers per (group, measure), so the number of groups should be
+    modest (days of a delivery, sites of a fleet), not one per series.
+    """
+    measures = list(measures or spec.measures)
+    sep = "\u0001"
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(F.concat_ws(sep, F.col(group).cast("string"), F.lit(m)).alias("measure"), F.col(m).cast("double").alias("value"))
+                for m in measures
+            ]
+        )
+    )
+    labelled = rows.filter(F.col(group).isNotNull()).select(pairs.alias("p")).select("p.measure", "p.value")
+    found = _exact_quartiles(labelled.filter(F.col("value").isNotNull()))
+    labels = sorted({label for label, _ in found})
+    data = [(*label.split(sep, 1), found.get((label, QUARTILES[0])), found.get((label, QUARTILES[1]))) for label in labels]
+    schema = T.StructType([T.StructField(group, T.StringType())] + QUARTILE_SCHEMA.fields)
+    return rows.sparkSession.createDataFrame(data, schema)
+
+
+def _exact_quartiles(values: DataFrame) -> dict:
+    """{(label, quantile): value} for (measure, value) rows, labels being measure names."""
     counts = (
-        long_values(rows, measures)
+        values
         .groupBy("measure", "value")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -110,9 +145,7 @@ def quartiles_exact(rows: DataFrame, spec: SeriesSpec = TURBINES, measures: list
         _select(counts, [t for t in targets if t.value is None])
     finally:
         counts.unpersist()
-    found = {(t.measure, t.q): t.value for t in targets}
-    data = [(m, found.get((m, QUARTILES[0])), found.get((m, QUARTILES[1]))) for m in measures]
-    return spark.createDataFrame(data, QUARTILE_SCHEMA)
+    return {(t.measure, t.q): t.value for t in targets}
 
 
 def _candidates(counts: DataFrame, targets: list["_Target"]) -> DataFrame:
@@ -226,6 +259,17 @@ def iqr_bounds(quartiles: DataFrame, factor: float = 1.5) -> DataFrame:
     )
 
 
+def iqr_bounds_by(quartiles: DataFrame, group: str, factor: float = 1.5) -> DataFrame:
+    """Tukey fences (group, measure, lower, upper) from grouped quartiles."""
+    iqr = F.col("q3") - F.col("q1")
+    return quartiles.select(
+        group,
+        "measure",
+        (F.col("q1") - F.lit(factor) * iqr).alias("lower"),
+        (F.col("q3") + F.lit(factor) * iqr).alias("upper"),
+    )
+
+
 def fence_values(fences: DataFrame) -> dict[str, tuple[float | None, float | None]]:
     """The fences as {measure: (lower, upper)}; one row per measure, so bounded."""
     return {r["measure"]: (r["lower"], r["upper"]) for r in fences.select("measure", "lower", "upper").collect()}

@@ -119,3 +119,17 @@ def test_approximate_quartiles_respect_rank_error(spark):
         hi = sum(1 for v in ordered if v <= q)
         assert lo - 0.05 * n <= p * n <= hi + 0.05 * n
         assert not math.isnan(q)
+
+
+def test_grouped_exact_quartiles_match_brute_force(spark):
+    rnd = random.Random(5)
+    groups = {"a": [round(rnd.uniform(0, 100), 2) for _ in range(200)], "b": [1.0, 2.0, 2.0, 9.0], "c": [None, None]}
+    rows = series_frame(spark, [(i, ts(1, 0), v) for i, v in enumerate(v for g in groups.values() for v in g)])
+    labels = [g for g, vs in groups.items() for _ in vs]
+    from pyspark.sql import functions as F
+
+    labelled = rows.withColumn("grp", F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("turbine_id").cast("int") + 1))
+    got = {r["grp"]: (r["q1"], r["q3"]) for r in outliers.quartiles_exact_by(labelled, "grp", measures=["power_output"]).collect()}
+    assert set(got) == {"a", "b"}
+    for g in ("a", "b"):
+        assert got[g] == (_brute_quartile(groups[g], 0.25), _brute_quartile(groups[g], 0.75))
