@@ -316,3 +316,37 @@ def fence_drift(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("day_masked", F.lit(0)).alias("day_masked"),
         F.coalesce("store_masked", F.lit(0)).alias("store_masked"),
     )
+
+
+def cross_batch_fill(spark: SparkSession, folder: str) -> DataFrame:
+    """The incremental batch's gridded power filled two ways: from the batch alone (a
+    leading gap copies the next value) and with each turbine's last stored reading as
+    the left anchor. Shows how much batch boundaries change filled values."""
+    marks = incremental.latest_timestamps(tables.stored_readings(spark, folder))
+    batch = series_rows(incremental.newer_than(tables.raw_readings(spark, folder), marks))
+    gridded = grid.fill_time_gaps(batch).withColumn("__anchor", F.lit(False))
+    stored = tables.stored_readings(spark, folder)
+    last = stored.join(
+        marks.withColumnRenamed("latest_timestamp", TIMESTAMP), [TURBINE_ID, TIMESTAMP], "left_semi"
+    ).join(gridded.select(TURBINE_ID).distinct(), TURBINE_ID, "left_semi")
+    anchors = last.select(
+        TIMESTAMP, TURBINE_ID, *[F.col(m).cast("double").alias(m) for m in MEASURES], F.lit(True).alias("__anchor")
+    )
+    alone = impute.interpolate(gridded, measures=["power_output"]).withColumnRenamed("power_output", "batch_fill")
+    with_history = (
+        impute.interpolate(gridded.unionByName(anchors), measures=["power_output"])
+        .filter(~F.col("__anchor"))
+        .withColumnRenamed("power_output", "history_fill")
+    )
+    observed = gridded.select(TURBINE_ID, TIMESTAMP, "power_output")
+    # Repeated readings at one grid hour would make the join ambiguous, so each side
+    # is reduced to one row per hour first (the hour's rows are then equal anyway
+    # when observed, and imputed hours have a single row).
+    key = [TURBINE_ID, TIMESTAMP]
+    per_hour = lambda df, c: df.groupBy(*key).agg(F.min(c).alias(c))
+    return (
+        per_hour(observed, "power_output")
+        .join(per_hour(alone, "batch_fill"), key)
+        .join(per_hour(with_history, "history_fill"), key)
+        .select(*key, F.col("power_output").alias("observed"), "batch_fill", "history_fill")
+    )

@@ -222,3 +222,25 @@ def test_ordered_outputs(spark):
     assert [(r["turbine_id"], r["date"].day) for r in s] == [(1, 1), (1, 2), (2, 1), (2, 2)]
     f = stats.flag_anomalies(rows, ordered=True).collect()
     assert [(r["turbine_id"], r["timestamp"].day) for r in f] == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_cross_batch_fill_uses_the_stored_anchor(spark, tmp_path):
+    import datetime as _dt
+    import os
+
+    from anemo import jobs
+    from anemo.sources.tables import STORED_READINGS_SCHEMA, STORED_SUMMARIES_SCHEMA
+    from decimal import Decimal
+    from tests.helpers import raw_frame
+
+    folder = str(tmp_path)
+    stored = spark.createDataFrame([(1, _dt.datetime(2025, 1, 1, 0), None, None, Decimal("10.00"), False)], STORED_READINGS_SCHEMA)
+    stored.write.parquet(os.path.join(folder, "stored_readings.parquet"))
+    spark.createDataFrame([], STORED_SUMMARIES_SCHEMA).write.parquet(os.path.join(folder, "stored_summaries.parquet"))
+    raw_frame(spark, [(ts(1, 1), 1, 1.0, 1.0, None), (ts(1, 2), 1, 1.0, 1.0, 30.0)]).write.parquet(
+        os.path.join(folder, "raw_readings.parquet")
+    )
+    got = {r["timestamp"].hour: r for r in jobs.cross_batch_fill(spark, folder).collect()}
+    assert (got[1]["observed"], got[1]["batch_fill"], got[1]["history_fill"]) == (None, 30.0, 20.0)
+    assert (got[2]["batch_fill"], got[2]["history_fill"]) == (30.0, 30.0)
+    assert 0 not in got
