@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from anemo.functions.columns import to_cents
 from anemo.operators import grid, impute, incremental, outliers, quality, stats
-from anemo.operators.readings import invalid_key_rows, series_rows
+from anemo.operators.readings import invalid_key_rows, select_columns, series_rows
 from anemo.plans import cleaning, store_audit
 from anemo.plans.store_maintenance import read_by_date, write_by_date
 from anemo.session import work_dir
@@ -350,3 +350,9 @@ def cross_batch_fill(spark: SparkSession, folder: str) -> DataFrame:
         .join(per_hour(with_history, "history_fill"), key)
         .select(*key, F.col("power_output").alias("observed"), "batch_fill", "history_fill")
     )
+
+
+def reading_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw readings with only the five reading columns, in file order (what the
+    readings store receives before its own columns are added)."""
+    return select_columns(tables.raw_readings(spark, folder))
