@@ -20,7 +20,6 @@ stopped between its two appends converges when retried.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +33,7 @@ from anemo.operators.outliers import mask_outliers, masked_cells
 from anemo.operators.readings import has_series_key, series_rows
 from anemo.operators.stats import DATE, daily_summary, flag_anomalies, stat_names
 from anemo.plans.cleaning import fences
-from anemo.session import checkpoint_dir
+from anemo.session import checkpoint_dir, path_exists
 from anemo.sources import jdbc
 from anemo.sources.jdbc import JdbcTable
 from anemo.sources.tables import STORED_READINGS_SCHEMA, STORED_SUMMARIES_SCHEMA
@@ -81,20 +80,12 @@ QUARANTINING = RunOptions()
 AS_CODED = RunOptions(mask="none", side="upper", store_flag=False)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_store(spark: SparkSession, store: "str | JdbcTable", schema) -> DataFrame:
     """A store: a Parquet folder (one that does not exist yet reads as empty) or a
     database table."""
     if isinstance(store, JdbcTable):
         return jdbc.read_table(spark, store, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields))
-    if not _path_exists(spark, store):
+    if not path_exists(spark, store):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(store)
 

@@ -1,17 +1,16 @@
 """Session settings and the shared work folder.
 
 Jobs that write intermediate tables or checkpoints put them under the folder that the
-cluster names in ``spark.checkpoint.dir``, which every executor can reach. A session
-without one gets a fresh folder of its own (as in tests and on a single machine).
+cluster names in ``spark.checkpoint.dir``, which every executor can reach.
 """
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the package relies on: UTC days, adaptive execution (runtime broadcast
 # decisions, partition coalescing and skew-join splitting).
@@ -32,21 +31,37 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; a fresh local one only when none is set."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.removeprefix("file:")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="anemo-checkpoint-")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    """The session's shared checkpoint folder.
+
+    Read from ``spark.checkpoint.dir``. Only a session that runs on one machine may
+    leave it unset and gets a fresh local folder; on a cluster that is an error,
+    because executors could not see a folder of the driver's machine."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            configured = tempfile.mkdtemp(prefix="anemo-checkpoint-")
+        context.setCheckpointDir(configured)
+    return context.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one job's tables, inside the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    path = os.path.join(base, "work", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """Path of a new folder for one job's tables, inside the shared checkpoint folder.
+    Spark's writers create it."""
+    return f"{checkpoint_dir(spark)}/work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the file system that Spark resolves it to."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to the shared work folder and read it back, which cuts its lineage
+    and lets several later jobs read it without computing it again."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
