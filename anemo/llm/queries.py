@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anemo.llm import fingerprints, line_dedup, mixing, sharding
+from anemo.llm import fingerprints, line_dedup, mixing, sharding, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +36,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprints_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all texts, with their likeness to an edited text and to the next."""
     return fingerprints.fingerprint_documents(_documents(spark, folder))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from three quarters of the labels."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    model = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    scored = toxicity.with_scores(docs, model, threshold=0.3)
+    return scored.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", "predicted")
