@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anemo.llm import fingerprints, line_dedup, mixing, sharding, toxicity
+from anemo.llm import fingerprints, line_dedup, mixing, near_duplicates, sharding, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +44,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     scored = toxicity.with_scores(docs, model, threshold=0.3)
     return scored.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return near_duplicates.near_duplicates(_documents(spark, folder), words=3, percent=85)
