@@ -3,10 +3,12 @@ table and returns one row per document, or per query and neighbour."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anemo.llm import fingerprints, line_dedup, mixing, near_duplicates, sharding, toxicity
+from anemo.llm import fingerprints, line_dedup, mixing, near_duplicates, neighbours, sharding, tokens, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +51,16 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_duplicates.near_duplicates(_documents(spark, folder), words=3, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest embeddings of every twentieth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, top=20)
+
+
+def tokenized_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Token ids of every document under merge dropout, with the checksum of what they
+    decode to. The model defaults to ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR."""
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return tokens.with_tokens(_documents(spark, folder), model_path, dropout=0.1)

@@ -27,9 +27,9 @@ from anemo.llm.text import whole
 PARTS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 SPACE = "▁"
 #: Characters that are encoded together.
-TOGETHER_CHARS = 4 << 20
+TOGETHER_CHARS = 8 << 20
 #: Different segmentations that a seed gives one word, among documents.
-VARIANTS = 8
+VARIANTS = 4
 NONE = np.int64(1) << 40
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -49,7 +49,9 @@ class Codec:
         if len(self.bytes) != 256:
             raise ValueError("the model has no byte fallback")
         ids = {p: i for i, p in enumerate(pieces) if normal[i]}
-        self.chars = {p: i for p, i in ids.items() if len(p) == 1 and p != SPACE} | {" ": ids[SPACE]}
+        single = {ord(p): i for p, i in ids.items() if len(p) == 1 and p != SPACE} | {32: ids[SPACE]}
+        self.chars = np.full(max(single) + 1, -1, np.int64)
+        self.chars[list(single)] = list(single.values())
         pairs = {
             ids[p[:k]] * n + ids[p[k:]]: i for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids
         }
@@ -63,25 +65,32 @@ class Codec:
         self.raw_start = np.cumsum(self.raw_length) - self.raw_length
         self.raw = np.frombuffer(b"".join(raw), np.uint8)
 
-    def _symbols(self, part: str) -> list[int]:
-        """A piece for each character, or its bytes."""
-        out = []
-        for c in part:
-            i = self.chars.get(c)
-            if i is None:
-                out += self.bytes[list(c.encode("utf-8", "replace"))].tolist()
-            else:
-                out.append(i)
-        return out
+    def _symbols(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A piece for each character, or one for each of its bytes; how many each part
+        has; and a hash of each part."""
+        points = np.frombuffer("".join(parts).encode("utf-32-le", "replace"), np.uint32)
+        length = np.array([len(p) for p in parts], np.int64)
+        first = np.cumsum(length) - length
+        place = np.arange(len(points)) - np.repeat(first, length)
+        mixed = (points.astype(np.uint64) + np.uint64(1)) * _M1 ^ (place.astype(np.uint64) + np.uint64(1)) * _M2
+        hashes = np.add.reduceat((mixed ^ (mixed >> np.uint64(29))) * _M2, first) if len(parts) else np.empty(0, np.uint64)
+        piece = np.where(points < len(self.chars), self.chars[np.minimum(points, len(self.chars) - 1)], -1)
+        unknown = np.flatnonzero(piece < 0)
+        if len(unknown):
+            raw = [chr(c).encode("utf-8", "replace") for c in points[unknown].tolist()]
+            width = np.ones(len(points), np.int64)
+            width[unknown] = [len(r) for r in raw]
+            length = np.add.reduceat(width, first)
+            piece = np.repeat(piece, width)
+            piece[piece < 0] = self.bytes[np.frombuffer(b"".join(raw), np.uint8)]
+        return piece, length, hashes
 
     def _merge(self, parts: list[str], salts: list[int], dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of every part, one after the other, and the number of each part's."""
-        symbols = [self._symbols(p) for p in parts]
-        length = np.array([len(s) for s in symbols], np.int64)
-        piece = np.array([i for s in symbols for i in s], np.int64)
+        piece, length, salt = self._symbols(parts)
         owner = np.repeat(np.arange(len(parts)), length)
         place = np.arange(len(piece)) - np.repeat(np.cumsum(length) - length, length)
-        salt = np.array(salts, np.uint64)
+        salt = (salt ^ np.array(salts, np.uint64)) * _M2
         limit = np.uint64(int(dropout * (1 << 32)))
 
         def candidates(left, right, own, at):
@@ -120,7 +129,7 @@ class Codec:
             keep[hits + 1] = False
             at = hits - np.arange(len(hits))
             piece, owner, place, order, makes = (x[keep] for x in (piece, owner, place, order, makes))
-            changed = np.unique(np.concatenate((at, at[at > 0] - 1)))
+            changed = np.concatenate((at, at[at > 0] - 1))
             order[changed] = NONE
             changed = changed[changed < len(piece) - 1]
             changed = changed[owner[changed] == owner[changed + 1]]
@@ -147,6 +156,7 @@ class Codec:
     def _encode(self, texts: list[str], keys: list[int], dropout: float, seed: int) -> list[np.ndarray]:
         known: list[dict[str, int]] = [{} for _ in range(VARIANTS)]
         parts, salts, used = [], [], []
+        draws = [_draw(seed, f"variant {v}") for v in range(VARIANTS)]
         for text, key in zip(texts, keys):
             variant = _draw(seed, str(key)) % VARIANTS if dropout else 0
             seen, own = known[variant], []
@@ -155,11 +165,9 @@ class Codec:
                 if number is None:
                     number = seen[part] = len(parts)
                     parts.append(part)
-                    salts.append(variant)
+                    salts.append(draws[variant])
                 own.append(number)
             used.append(np.array(own, np.int64))
-        if dropout:
-            salts = [_draw(seed + v, p) for v, p in zip(salts, parts)]
         pieces, count = self._merge(parts, salts, dropout)
         start = np.cumsum(count) - count
         return [pieces[_spans(start[u], count[u])] for u in used]
