@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anemo.llm import fingerprints, line_dedup, mixing, near_duplicates, neighbours, sharding, tokens, toxicity
+from anemo.llm import fingerprints, licenses, line_dedup, mixing, near_duplicates, neighbours, sharding, tokens, toxicity
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +64,8 @@ def tokenized_documents(spark: SparkSession, folder: str, model_path: str | None
     decode to. The model defaults to ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR."""
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return tokens.with_tokens(_documents(spark, folder), model_path, dropout=0.1)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence families that each document's notices name."""
+    return licenses.find_notices(_documents(spark, folder))
