@@ -8,7 +8,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anemo.llm import fingerprints, licenses, line_dedup, mixing, near_duplicates, neighbours, sharding, tokens, toxicity
+from anemo.llm import (
+    fingerprints,
+    licenses,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    neighbours,
+    repeats,
+    sharding,
+    tokens,
+    toxicity,
+)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +80,9 @@ def tokenized_documents(spark: SparkSession, folder: str, model_path: str | None
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence families that each document's notices name."""
     return licenses.find_notices(_documents(spark, folder))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the 400-byte passages that occur elsewhere."""
+    out = repeats.remove_repeats(_documents(spark, folder), length=400)
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

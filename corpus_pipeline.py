@@ -6,10 +6,12 @@ it keeps, written as Parquet in between.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anemo.llm import line_dedup, mixing, near_duplicates, toxicity
+from anemo.llm import line_dedup, mixing, near_duplicates, tokens, toxicity
 from anemo.session import saved
 
 
@@ -36,11 +38,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mixed(docs, weights=(5, 2, 1), max_repeat=3.0)
 
 
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of the mix under merge dropout, by the SentencePiece model in the folder
+    that TOKENIZER_DIR names."""
+    return tokens.with_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), dropout=0.1)
+
+
 STAGES = [
     ("toxicity", remove_toxic),
     ("line_dedup", remove_common_lines),
     ("near_dedup", remove_near_duplicates),
     ("mixing", mix_sources),
+    ("tokens", tokenize),
 ]
 
 
