@@ -173,17 +173,17 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
         ),
         "contexts",
     )
-    ranges = contexts.select("*", F.explode(_ranges(RANGE, length)).alias("r")).select(
-        "id", "copy", "from", "left", "times", "r.*", F.substring("context", F.col("r.low") + 1, F.col("r.high") - F.col("r.low") + length).alias("context")
-    )
-    ranges = saved(ranges, "ranges")
+    # Only hashes of the ranges are kept and shuffled, not the bytes that they overlap in.
+    place = ["id", "copy", "from", "left"]
+    ranges = saved(contexts.select(*place, "times", F.explode(_ranges(RANGE, length)).alias("r")).select(*place, "times", "r.*"), "ranges")
     covered, undecided = _settle(ranges)
     begin = F.col("from") + F.col("low")
     covered = covered.select("id", "copy", begin.alias("begin"), (F.col("from") + F.col("high") + length).alias("end"))
-    single = undecided.select(
-        "id", "copy", begin.alias("begin"), "times",
-        F.posexplode(F.transform(F.sequence(F.lit(0), F.col("high") - F.col("low")), lambda i: F.xxhash64(F.substring("context", i + 1, F.lit(length))))).alias("i", "window"),
-    )
+    window = lambda i: F.xxhash64(F.substring("context", i + 1, F.lit(length)))
+    single = undecided.select(*place, "low", "high").join(contexts, place).select(
+        "id", "copy", F.col("from").alias("begin"), "times",
+        F.explode(F.transform(F.sequence("low", "high"), lambda i: F.struct(i.alias("i"), window(i).alias("window")))).alias("w"),
+    ).select("id", "copy", "begin", "times", "w.i", "w.window")
     # The same place can come from two anchors, so places are counted once.
     single = saved(single.groupBy("id", "copy", (F.col("begin") + F.col("i")).alias("begin"), "window").agg(F.max("times").alias("times")), "windows")
     twice = single.groupBy("window").agg(F.sum("times").alias("n")).filter("n > 1").select("window")
