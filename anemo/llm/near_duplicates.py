@@ -8,8 +8,9 @@ coordinates, and the ranks that a shingle contributes lie side by side in memory
 Equal sets are one class from the start. Classes whose signatures agree in a band of
 coordinates meet in a bucket. There everyone is compared with the bucket's smallest id
 first; what this links needs no further comparison. Members of a bucket that still belong
-to different components are then compared with each other. Every link is confirmed on the
-full sets.
+to different components are then compared with each other, once for each pair and unless
+one bit of every coordinate already tells them apart. Every link is confirmed on the full
+sets.
 """
 
 from __future__ import annotations
@@ -35,6 +36,11 @@ TOGETHER_BYTES = 1 << 20
 _ODD, _MIX = 0x9E3779B97F4A7C15, 0xFF51AFD7ED558CCD
 
 
+#: How many standard deviations the bits of a pair may fall short of what they are expected
+#: to agree in at the wanted similarity.
+SLACK = 4.5
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(_MIX)
     return x ^ (x >> np.uint64(29))
@@ -103,21 +109,25 @@ def _signatures(k: int):
         weights = np.random.default_rng(21).integers(1, 1 << 63, ROWS).astype(np.uint64) | np.uint64(1)
         salt = np.arange(BANDS, dtype=np.uint64) * np.uint64(_ODD)
         for batch in batches:
-            sizes, low, high, bands = [], [], [], []
+            sizes, low, high, bands, bits = [], [], [], [], []
             for s in shingle_sets(batch.column("text").to_pylist(), k):
                 sizes.append(len(s))
                 low.append(int(s.sum(dtype=np.uint64).view(np.int64)) if len(s) else 0)
                 high.append(int(_mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0)
+                bits.append([0, 0])
                 if len(s):
                     coordinates = signature(s, circle).reshape(BANDS, ROWS).astype(np.uint64)
+                    packed = np.zeros(128, np.uint8)
+                    packed[: BANDS * ROWS] = _mix(coordinates.ravel()) & np.uint64(1)
+                    bits[-1] = np.packbits(packed).view(np.int64).tolist()
                     bands.append(_mix((_mix(coordinates + np.uint64(1)) * weights).sum(axis=1, dtype=np.uint64) + salt).view(np.int64))
                 else:
                     bands.append(np.empty(0, np.int64))
             offsets = np.cumsum([0] + [len(b) for b in bands]).astype(np.int32)
             flat = pa.array(np.concatenate(bands) if bands else np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.ListArray.from_arrays(offsets, flat)],
-                ["id", "n_shingles", "set_low", "set_high", "bands"],
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.ListArray.from_arrays(offsets, flat), pa.array(bits, pa.list_(pa.int64()))],
+                ["id", "n_shingles", "set_low", "set_high", "bands", "bits"],
             )
 
     return run
@@ -162,7 +172,7 @@ def near_duplicates(
     count as one document; a row without id belongs to the group of its copies.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), whole(text_col).alias("text"))
-    signed = saved(rows.mapInArrow(_signatures(words), "id bigint, n_shingles bigint, set_low bigint, set_high bigint, bands array<bigint>"), "signatures")
+    signed = saved(rows.mapInArrow(_signatures(words), "id bigint, n_shingles bigint, set_low bigint, set_high bigint, bands array<bigint>, bits array<bigint>"), "signatures")
     content = ["n_shingles", "set_low", "set_high"]
     classes = saved(
         signed.filter("n_shingles > 0 and id is not null").groupBy(*content).agg(F.min("id").alias("class")), "classes"
@@ -182,11 +192,17 @@ def near_duplicates(
         "bucket", "id", "first", F.coalesce("component", "id").alias("component")
     )
     open_buckets = named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("bucket")
-    rest = saved(named.join(open_buckets, "bucket"), "open-buckets")
-    side = lambda s: rest.select("bucket", "first", F.col("id").alias(s), F.col("component").alias(f"component_{s}"))
-    across = (
-        side("a").join(side("b").drop("first"), "bucket").filter("a > b and component_a <> component_b and b <> first").select("a", "b").distinct()
-    )
+    rest = saved(named.join(open_buckets, "bucket").join(first.select("id", "bands", "bits"), "id"), "open-buckets")
+    side = lambda s: rest.select("bucket", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "bands", "bits", "first")])
+    differing = sum(F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in (0, 1))
+    # A bit differs in half of the coordinates that do.
+    odds, n = (1 - percent / 100) / 2, BANDS * ROWS
+    most = n * odds + SLACK * (n * odds * (1 - odds)) ** 0.5
+    met = F.get(F.array_compact(F.zip_with("bands_a", "bands_b", lambda x, y: F.when(x == y, x))), F.lit(0))
+    apart = (F.col("id_a") > F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & (F.col("id_b") != F.col("first_b"))
+    a, b = side("a"), side("b").withColumnRenamed("bucket", "bucket_b")
+    pairs = a.join(b, (F.col("bucket") == F.col("bucket_b")) & apart & (differing <= most) & (met == F.col("bucket")))
+    across = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     more = saved(_links(across, texts, words, percent), "links")
     if not more.isEmpty():
         grouped = components(links.unionByName(more))
