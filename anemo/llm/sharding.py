@@ -12,7 +12,9 @@ the heaviest first; the tree then fills what room each shard has left.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anemo.llm.text import whole
@@ -69,11 +71,19 @@ def _place_heavy(weights: list[int], light: int, n_shards: int) -> tuple[list[in
     return places, [max(0.0, level - x) for x in loads]
 
 
+def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table from a literal, which needs no Python on the executors."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    data = json.dumps([dict(zip(names, row)) for row in rows])
+    fields = ", ".join(f"{n}: {field.split()[1]}" for n, field in zip(names, schema.split(", ")))
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(data), f"array<struct<{fields}>>")))
+
+
 def _with(points: DataFrame, cells: list[dict], *fields: str) -> DataFrame:
     """Rows of the given cells, with the named numbers of their cell; at most one cell for
     each shard, so the join's small side is bounded."""
     rows = [(c["id"], *[float(c[f]) for f in fields]) for c in cells]
-    table = points.sparkSession.createDataFrame(rows, "__cell int, " + ", ".join(f"__{f} double" for f in fields))
+    table = _table(points.sparkSession, rows, "__cell int, " + ", ".join(f"__{f} double" for f in fields))
     return points.join(F.broadcast(table), "__cell", "left")
 
 
@@ -158,8 +168,8 @@ def assign_shards(
     heavy = by_text.filter(F.col("w") >= HEAVY * total / n_shards).collect()
     heavy.sort(key=lambda r: (-r["w"], r["__text"], r["text_crc32"]))
     places, room = _place_heavy([r["w"] for r in heavy], total - sum(r["w"] for r in heavy), n_shards)
-    placed = docs.sparkSession.createDataFrame(
-        [(r["__text"], r["text_crc32"], k) for r, k in zip(heavy, places)], "__text long, text_crc32 long, __placed int"
+    placed = _table(
+        docs.sparkSession, [(r["__text"], r["text_crc32"], k) for r, k in zip(heavy, places)], "__text bigint, text_crc32 bigint, __placed int"
     )
     points = points.join(F.broadcast(placed), ["__text", "text_crc32"], "left")
     light = _grow(points.filter("__placed is null"), room)
