@@ -238,17 +238,23 @@ def train(texts: list[str], toxic: list[int], n_landmarks: int = 384, rounds: in
         w = _machine(x, target, cost)
         model = Model(folded(whiten @ w[:-1]), float(w[-1]), 1.0, 0.0)
 
-    decision = model.decisions(texts)
+    # Log odds that are a line of the decision, fitted with labels a little short of 0 and 1.
+    design = np.column_stack([model.decisions(texts), np.ones(len(y))])
     weight = np.where(y == 1, 1.0, class_ratio)
-    design = np.column_stack([decision, np.ones(len(y))])
-    beta = np.array([1.0, 0.0])
     soft = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / (len(y) - y.sum() + 2))
-    for _ in range(50):
+
+    def loss(line: np.ndarray) -> float:
+        odds = design @ line
+        return float((weight * (np.logaddexp(0, odds) - soft * odds)).sum() + 5e-4 * (line**2).sum())
+
+    beta, now = np.array([1.0, 0.0]), np.inf
+    while loss(beta) < now - 1e-6:
+        now = loss(beta)
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        step = np.linalg.solve((design.T * (weight * p * (1 - p) + 1e-9)) @ design + 1e-3 * np.eye(2), design.T @ (weight * (soft - p)) - 1e-3 * (beta - [1, 0]))
-        beta += np.clip(step, -2, 2)
-        if abs(step).max() < 1e-6:
-            break
+        step = np.linalg.solve((design.T * (weight * p * (1 - p))) @ design + 1e-3 * np.eye(2), design.T @ (weight * (soft - p)) - 1e-3 * beta)
+        while loss(beta + step) > now and abs(step).max() > 1e-9:
+            step = step / 2
+        beta = beta + step
     return Model(model.weights, model.bias, float(max(beta[0], 1e-3)), float(beta[1]))
 
 
