@@ -33,6 +33,7 @@ from anemo.operators.quality import null_counts
 from anemo.operators.readings import has_series_key, series_rows
 from anemo.operators.stats import DATE, flag_anomalies, stat_names
 from anemo.plans.ingest_run import QUARANTINING, IngestRun, RunOptions, Stores
+from anemo.session import path_exists
 from anemo.sources.tables import RAW_READINGS_SCHEMA
 from anemo.spec import TURBINES, SeriesSpec
 
@@ -92,7 +93,7 @@ def incremental_ingest_stream(
     so they do not move while the stream runs.
     """
     marks_path = os.path.join(out_dir, "marks")
-    if not os.path.exists(marks_path.removeprefix("file:")):
+    if not path_exists(spark, marks_path):
         marks.select(*spec.keys, MARK).write.parquet(marks_path)
     fixed = spark.read.parquet(marks_path).withColumnRenamed(MARK, "__mark")
     stream = reading_stream(spark, source_dir, files_per_batch)
@@ -110,7 +111,7 @@ def latest_marks_stream(
     maxima = stream.groupBy(*spec.keys).agg(F.max(spec.ts).alias(MARK))
     updates = os.path.join(out_dir, "updates")
     _run(maxima.writeStream.outputMode("update").foreachBatch(_per_batch_writer(updates)), os.path.join(out_dir, "checkpoint"))
-    streamed = spark.read.parquet(updates).select(*spec.keys, MARK) if os.path.exists(updates) else None
+    streamed = spark.read.parquet(updates).select(*spec.keys, MARK) if path_exists(spark, updates) else None
     both = latest_timestamps(stored, spec)
     if streamed is not None:
         both = both.unionByName(streamed)
@@ -191,7 +192,7 @@ def anomaly_flags_stream(
         return F.date_from_unix_date(F.lit(watermark // _DAY_MICROS).cast("int"))
 
     def previous_watermark(batch_id: int):
-        if not os.path.exists(marks.removeprefix("file:")):
+        if not path_exists(spark, marks):
             return None
         return spark.read.parquet(marks).filter(F.col(BATCH) < batch_id).agg(F.max("watermark")).first()[0]
 
@@ -225,12 +226,12 @@ def anomaly_flags_stream(
     stream = reading_stream(spark, source_dir, files_per_batch)
     _run(stream.writeStream.foreachBatch(run_batch), os.path.join(out_dir, "checkpoint"))
 
-    if os.path.exists(landing.removeprefix("file:")):
+    if path_exists(spark, landing):
         last = spark.read.parquet(marks).agg(F.max(BATCH), F.max("watermark")).first()
         landed = spark.read.schema(_LANDED_SCHEMA).parquet(landing)
         still_open = landed if last[1] is None else landed.filter(F.col(DATE) >= day_of(int(last[1])))
         flag_days(still_open.select(*spec.keys, DATE).distinct(), int(last[0]) + 1)
-    if not os.path.exists(flagged.removeprefix("file:")):
+    if not path_exists(spark, flagged):
         return spark.createDataFrame([], _FLAGGED_SCHEMA)
     out = spark.read.parquet(flagged)
     latest = out.groupBy(*spec.keys, DATE).agg(F.max(BATCH).alias(BATCH))
