@@ -7,10 +7,11 @@ coordinates, and the ranks that a shingle contributes lie side by side in memory
 
 Equal sets are one class from the start. Classes whose signatures agree in a band of
 coordinates meet in a bucket. There everyone is compared with the bucket's smallest id
-first; what this links needs no further comparison. Members of a bucket that still belong
-to different components are then compared with each other, once for each pair and unless
-one bit of every coordinate already tells them apart. Every link is confirmed on the full
-sets.
+first; what this links needs no further comparison. Where a bucket still holds several
+components, its members are described by what sets them apart from the most linked text
+around. Two of them can only be similar if they share enough of these differences, so members meet only
+in a difference that they share, early in the order of both. Every link is confirmed on the
+full sets.
 """
 
 from __future__ import annotations
@@ -33,13 +34,10 @@ BANDS, ROWS = 25, 5
 CIRCLE = 1 << 22
 #: Bytes that are shingled together.
 TOGETHER_BYTES = 1 << 20
+DIFFERENCES = "a bigint, b bigint, size bigint, apart bigint, linked boolean, parts array<bigint>"
 _ODD, _MIX = 0x9E3779B97F4A7C15, 0xFF51AFD7ED558CCD
 
 
-#: How many standard deviations the bits of a pair may fall short of what they are expected
-#: to agree in at the wanted similarity.
-SLACK = 4.5
-
 
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(_MIX)
@@ -109,25 +107,21 @@ def _signatures(k: int):
         weights = np.random.default_rng(21).integers(1, 1 << 63, ROWS).astype(np.uint64) | np.uint64(1)
         salt = np.arange(BANDS, dtype=np.uint64) * np.uint64(_ODD)
         for batch in batches:
-            sizes, low, high, bands, bits = [], [], [], [], []
+            sizes, low, high, bands = [], [], [], []
             for s in shingle_sets(batch.column("text").to_pylist(), k):
                 sizes.append(len(s))
                 low.append(int(s.sum(dtype=np.uint64).view(np.int64)) if len(s) else 0)
                 high.append(int(_mix(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0)
-                bits.append([0, 0])
                 if len(s):
                     coordinates = signature(s, circle).reshape(BANDS, ROWS).astype(np.uint64)
-                    packed = np.zeros(128, np.uint8)
-                    packed[: BANDS * ROWS] = _mix(coordinates.ravel()) & np.uint64(1)
-                    bits[-1] = np.packbits(packed).view(np.int64).tolist()
                     bands.append(_mix((_mix(coordinates + np.uint64(1)) * weights).sum(axis=1, dtype=np.uint64) + salt).view(np.int64))
                 else:
                     bands.append(np.empty(0, np.int64))
             offsets = np.cumsum([0] + [len(b) for b in bands]).astype(np.int32)
             flat = pa.array(np.concatenate(bands) if bands else np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.ListArray.from_arrays(offsets, flat), pa.array(bits, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "set_low", "set_high", "bands", "bits"],
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(low, pa.int64()), pa.array(high, pa.int64()), pa.ListArray.from_arrays(offsets, flat)],
+                ["id", "n_shingles", "set_low", "set_high", "bands"],
             )
 
     return run
@@ -154,10 +148,70 @@ def _confirm(k: int, percent: int):
     return run
 
 
+def _differences(k: int, percent: int):
+    """Describe each text a by the shingles that only one of a and b has: those of a
+    first, then those of b, both in order of their hashes. Only as many are returned as
+    can hold the first one that a shares with a similar text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()
+            distinct = list(dict.fromkeys(one + other))
+            sets = dict(zip(distinct, shingle_sets(distinct, k)))
+            sizes, apart, linked, parts = [], [], [], []
+            for x, y in zip(one, other):
+                a, b = sets[x], sets[y]
+                both = np.concatenate((np.setdiff1d(a, b, assume_unique=True), np.setdiff1d(b, a, assume_unique=True)))
+                sizes.append(len(a))
+                apart.append(len(both))
+                linked.append((100 + percent) * len(both) <= (100 - percent) * (len(a) + len(b)))
+                parts.append(both[: len(a) * (100 - percent) // percent + 1].view(np.int64))
+            offsets = pa.array(np.cumsum([0] + [len(p) for p in parts]).astype(np.int32))
+            flat = pa.array(np.concatenate(parts) if parts else np.empty(0, np.int64))
+            columns = [pa.array(sizes, pa.int64()), pa.array(apart, pa.int64()), pa.array(linked, pa.bool_()), pa.ListArray.from_arrays(offsets, flat)]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns], ["a", "b", "size", "apart", "linked", "parts"])
+
+    return run
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    text = lambda side: texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
+    return pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b")
+
+
+def _hubs(links: DataFrame) -> DataFrame:
+    """(id, hub) for every linked id: the id with most links among itself and those that
+    it is linked to, with their number."""
+    hubs = links.groupBy("b").agg(F.count(F.lit(1)).alias("links"))
+    near = links.join(hubs, "b").select(F.col("a").alias("id"), "links", "b")
+    return near.unionByName(hubs.select(F.col("b").alias("id"), "links", "b")).groupBy("id").agg(F.max(F.struct("links", "b")).alias("hub"))
+
+
+def _across(seen: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may be similar, among the ids a whose
+    differences from the same b are given.
+
+    With d(x, y) the number of shingles that only one of x and y has, x and y are similar
+    if d(x, y) is at most (100 - percent) / (100 + percent) of their sizes' sum. Seen from
+    a common b, d(x, y) is d(x, b) + d(y, b) less twice the differences that x and y
+    share, which says how many they must share. That is at least one unless both are
+    similar to b, and the first one shared has as many behind it in both lists.
+    """
+    seen = seen.join(grouped.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
+    each = seen.select("a", "b", "size", "apart", "linked", "component", F.posexplode("parts").alias("at", "part"))
+    side = lambda s: each.select("b", "part", *[F.col(c).alias(f"{c}_{s}") for c in ("a", "size", "apart", "linked", "component", "at")])
+    shared = (100 + percent) * (F.col("apart_x") + F.col("apart_y")) - (100 - percent) * (F.col("size_x") + F.col("size_y"))
+    reach = lambda s: 2 * (100 + percent) * (F.col(f"apart_{s}") - F.col(f"at_{s}")) >= shared
+    once = F.col("linked_y") | (F.col("a_x") > F.col("a_y"))
+    y = side("y").withColumnsRenamed({"b": "b_y", "part": "part_y"})
+    met = (F.col("b") == F.col("b_y")) & (F.col("part") == F.col("part_y")) & (F.col("component_x") != F.col("component_y"))
+    pairs = side("x").filter("not linked_x").join(y, met & once & reach("x") & reach("y"))
+    return pairs.select(F.greatest("a_x", "a_y").alias("a"), F.least("a_x", "a_y").alias("b")).distinct()
+
+
 def _links(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (a, b) of ids that are near duplicates by their full sets."""
-    text = lambda side: texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
-    return pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm(k, percent), "a bigint, b bigint")
+    return _with_texts(pairs, texts).mapInArrow(_confirm(k, percent), "a bigint, b bigint")
 
 
 def near_duplicates(
@@ -172,7 +226,7 @@ def near_duplicates(
     count as one document; a row without id belongs to the group of its copies.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), whole(text_col).alias("text"))
-    signed = saved(rows.mapInArrow(_signatures(words), "id bigint, n_shingles bigint, set_low bigint, set_high bigint, bands array<bigint>, bits array<bigint>"), "signatures")
+    signed = saved(rows.mapInArrow(_signatures(words), "id bigint, n_shingles bigint, set_low bigint, set_high bigint, bands array<bigint>"), "signatures")
     content = ["n_shingles", "set_low", "set_high"]
     classes = saved(
         signed.filter("n_shingles > 0 and id is not null").groupBy(*content).agg(F.min("id").alias("class")), "classes"
@@ -192,18 +246,11 @@ def near_duplicates(
         "bucket", "id", "first", F.coalesce("component", "id").alias("component")
     )
     open_buckets = named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("bucket")
-    rest = saved(named.join(open_buckets, "bucket").join(first.select("id", "bands", "bits"), "id"), "open-buckets")
-    side = lambda s: rest.select("bucket", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "bands", "bits", "first")])
-    differing = sum(F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in (0, 1))
-    # A bit differs in half of the coordinates that do.
-    odds, n = (1 - percent / 100) / 2, BANDS * ROWS
-    most = n * odds + SLACK * (n * odds * (1 - odds)) ** 0.5
-    met = F.get(F.array_compact(F.zip_with("bands_a", "bands_b", lambda x, y: F.when(x == y, x))), F.lit(0))
-    apart = (F.col("id_a") > F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & (F.col("id_b") != F.col("first_b"))
-    a, b = side("a"), side("b").withColumnRenamed("bucket", "bucket_b")
-    pairs = a.join(b, (F.col("bucket") == F.col("bucket_b")) & apart & (differing <= most) & (met == F.col("bucket")))
-    across = pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-    more = saved(_links(across, texts, words, percent), "links")
+    still_open = named.join(open_buckets, "bucket").join(_hubs(links), "id", "left").withColumn("hub", F.coalesce("hub", F.struct(F.lit(0).cast("bigint").alias("links"), F.col("first").alias("b"))))
+    centres = still_open.groupBy("bucket").agg(F.max("hub").alias("hub")).select("bucket", F.col("hub.b").alias("b"))
+    stars = still_open.select("bucket", F.col("id").alias("a")).join(centres, "bucket").filter("a != b").select("a", "b").distinct()
+    seen = saved(_with_texts(stars, texts).mapInArrow(_differences(words, percent), DIFFERENCES), "differences")
+    more = saved(_links(_across(seen, grouped, percent), texts, words, percent).unionByName(seen.filter("linked").select("a", "b")), "links")
     if not more.isEmpty():
         grouped = components(links.unionByName(more))
 

@@ -4,6 +4,7 @@ that include nulls, empty and long texts, repeated rows and clashing column name
 import collections
 import hashlib
 import os
+import random
 import re
 
 import pytest
@@ -161,3 +162,27 @@ def test_tokens_decode_to_the_text(docs, rows):
         assert plain[i]["token_ids"] == library.encode(text or "")
         assert dropped[i] == again[i] and dropped[i]["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
     assert dropped[52]["n_tokens"] > plain[52]["n_tokens"]
+
+
+def test_near_duplicates_in_a_large_group_of_edited_copies(spark):
+    """Made-up copies of one text, some edited so much that only other copies are near."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(160):
+        words = list(rows[rng.randrange(len(rows))][1].split() if rows and i % 3 == 0 else base)
+        for _ in range(rng.randrange(1, 9)):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    sets = {i: {tuple(t.split()[j : j + 3]) for j in range(len(t.split()) - 2)} for i, t in rows}
+    want = {i: i for i in sets}
+    changed = True
+    while changed:
+        changed = False
+        for a in sets:
+            for b in sets:
+                if want[b] < want[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                    want[a], changed = want[b], True
+    assert 1 < len(set(want.values())) < len(rows)
+    out = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), words=3, percent=85)
+    assert {r["doc_id"]: r["component_id"] for r in out.collect()} == want
