@@ -137,8 +137,8 @@ def _ranges(width: int, length: int) -> Column:
     def one(grid: Column) -> Column:
         low, high = F.greatest(grid + left, F.lit(0)), F.least(grid + left + width, starts) - 1
         part = lambda begin, end: F.xxhash64(F.substring("context", begin + 1, end - begin))
-        core = F.struct(part(grid + left + width - 1, grid + left + length), grid)
-        whole_range = F.struct(part(low, high + length), low - left, high - left)
+        core = F.xxhash64(part(grid + left + width - 1, grid + left + length), grid)
+        whole_range = F.xxhash64(part(low, high + length), low - left, high - left)
         return F.struct(low.cast("int").alias("low"), high.cast("int").alias("high"), core.alias("core"), whole_range.alias("whole"))
 
     first = (F.floor(-left / width) * width).cast("int")
@@ -184,9 +184,11 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
         "id", "copy", F.col("from").alias("begin"), "times",
         F.explode(F.transform(F.sequence("low", "high"), lambda i: F.struct(i.alias("i"), window(i).alias("window")))).alias("w"),
     ).select("id", "copy", "begin", "times", "w.i", "w.window")
-    # The same place can come from two anchors, so places are counted once.
-    single = saved(single.groupBy("id", "copy", (F.col("begin") + F.col("i")).alias("begin"), "window").agg(F.max("times").alias("times")), "windows")
-    twice = single.groupBy("window").agg(F.sum("times").alias("n")).filter("n > 1").select("window")
+    single = saved(single.select("id", "copy", (F.col("begin") + F.col("i")).alias("begin"), "window", "times"), "windows")
+    # The same place can come from two anchors, so places are told apart, not counted.
+    place = F.xxhash64("id", "copy", "begin")
+    counted = single.groupBy("window").agg(F.min(place).alias("x"), F.max(place).alias("y"), F.max("times").alias("most"))
+    twice = counted.filter("x != y or most > 1").select("window")
     alone = single.join(twice, "window").select("id", "copy", "begin", (F.col("begin") + length).alias("end"))
     spans = again.unionByName(covered).unionByName(alone)
     return spans.groupBy("id", "copy").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
