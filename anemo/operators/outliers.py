@@ -10,16 +10,17 @@ percentile aggregates keep every distinct value of a group in one buffer, so ins
 this is a distributed selection by rank:
 
 1. distinct (measure, value) pairs are counted (map-side combined) and persisted;
-2. in each round, the candidate values of every (measure, quartile) are spread over
-   ``BUCKETS`` equal-width buckets by one aggregate; its result has at most
-   ``BUCKETS`` rows per target, and a running sum over it tells which bucket holds the
-   wanted rank; only that bucket's values go on to the next round;
+2. in each round, ``SPLITS`` approximate quantiles of the candidate values of every
+   (measure, quartile) divide them into buckets of similar numbers of distinct values; a
+   running sum over the buckets' counts tells which one holds the wanted rank, and only
+   that bucket's values go on to the next round;
 3. once a target's bucket (or the whole measure) holds at most ``FINAL_CANDIDATES``
    distinct values, those are ranked directly.
 
-Bucket indexes are monotone in the value, so ranks are exact; what reaches the
-driver is bounded by the constants above, never by the data. The fences come back as
-literals, so masking is a plain projection.
+Counts are exact, so ranks are too. The number of rounds depends on how many distinct
+values there are, not on how far apart they lie. What reaches the driver is bounded by the
+constants above for each target. The fences come back as literals, so masking is a plain
+projection.
 
 Approximate quartiles use Spark's mergeable quantile sketch (``percentile_approx``)
 at a given relative rank error.
@@ -37,10 +38,8 @@ from pyspark.sql import types as T
 from anemo.spec import TURBINES, SeriesSpec
 
 QUARTILES = (0.25, 0.75)
-BUCKETS = 4096
+SPLITS = 128
 FINAL_CANDIDATES = 4096
-MAX_ROUNDS = 12
-_INF = float("inf")
 
 QUARTILE_SCHEMA = T.StructType(
     [T.StructField("measure", T.StringType()), T.StructField("q1", T.DoubleType()), T.StructField("q3", T.DoubleType())]
@@ -57,21 +56,14 @@ def long_values(rows: DataFrame, measures: list[str], keep: list[str] | None = N
     return rows.select(*keep, pairs.alias("p")).select(*keep, "p.measure", "p.value").filter(F.col("value").isNotNull())
 
 
-def _bucket_expr(value, lo, width):
-    """Bucket index of a value for columns or literals lo and width (0 when width <= 0)."""
-    scaled = F.when(width > 0, (value - lo) / width).otherwise(F.lit(0.0))
-    return F.floor(F.least(F.greatest(scaled, F.lit(0.0)), F.lit(float(BUCKETS - 1)))).cast("int")
-
-
 class _Target:
-    """Selection state of one (measure, quartile): rank k, values already below, and the
-    chain of bucket choices that defines the current candidates."""
+    """Selection state of one (measure, quartile): rank k, the number of values below the
+    current candidates, and the smallest and largest candidate."""
 
-    def __init__(self, measure: str, q: float, k: int, lo: float, width: float):
+    def __init__(self, measure: str, q: float, k: int, lo: float, hi: float):
         self.measure, self.q, self.k = measure, q, k
         self.below = 0
-        self.lo, self.width = lo, width
-        self.chain: list[tuple[float, float, int]] = []
+        self.lo, self.hi = lo, hi
         self.value: float | None = None
 
 
@@ -123,20 +115,17 @@ def _exact_quartiles(values: DataFrame) -> dict:
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        finite = F.abs(F.col("value")) != F.lit(_INF)
         sizes = counts.groupBy("measure").agg(
             F.sum("cnt").alias("n"),
             F.count(F.lit(1)).alias("distinct"),
-            F.min(F.when(finite, F.col("value"))).alias("lo"),
-            F.max(F.when(finite, F.col("value"))).alias("hi"),
+            F.min("value").alias("lo"),
+            F.max("value").alias("hi"),
         ).collect()
         targets: list[_Target] = []
         few: list[_Target] = []
         for r in sizes:
-            lo = r["lo"] if r["lo"] is not None else 0.0
-            width = (r["hi"] - r["lo"]) / BUCKETS if r["lo"] is not None else 0.0
             for q in QUARTILES:
-                t = _Target(r["measure"], q, math.ceil(q * r["n"]), lo, width)
+                t = _Target(r["measure"], q, math.ceil(q * r["n"]), r["lo"], r["hi"])
                 targets.append(t)
                 if r["distinct"] <= FINAL_CANDIDATES:
                     few.append(t)
@@ -149,37 +138,23 @@ def _exact_quartiles(values: DataFrame) -> dict:
 
 
 def _candidates(counts: DataFrame, targets: list["_Target"]) -> DataFrame:
-    """counts joined to the open targets (a broadcast table of at most two rows per
-    measure), keeping each target's current candidates; adds ``t``, ``lo``, ``width``."""
-    depth = max((len(t.chain) for t in targets), default=0)
-    fields = [T.StructField("t", T.IntegerType()), T.StructField("measure", T.StringType()),
-              T.StructField("lo", T.DoubleType()), T.StructField("width", T.DoubleType())]
-    for j in range(depth):
-        fields += [T.StructField(f"lo{j}", T.DoubleType()), T.StructField(f"w{j}", T.DoubleType()),
-                   T.StructField(f"b{j}", T.IntegerType())]
-    data = []
-    for i, t in enumerate(targets):
-        row = [i, t.measure, float(t.lo), float(t.width)]
-        for j in range(depth):
-            row += list(t.chain[j]) if j < len(t.chain) else [None, None, None]
-        data.append(tuple(row))
-    table = counts.sparkSession.createDataFrame(data, T.StructType(fields))
-    joined = counts.join(F.broadcast(table), "measure")
-    for j in range(depth):
-        level = _bucket_expr(F.col("value"), F.col(f"lo{j}"), F.col(f"w{j}")) == F.col(f"b{j}")
-        joined = joined.filter(F.col(f"b{j}").isNull() | level)
-    return joined
+    """counts joined to the open targets, keeping each target's current candidates; adds
+    ``t``, the target's position in the list."""
+    data = [(i, t.measure, t.lo, t.hi) for i, t in enumerate(targets)]
+    table = counts.sparkSession.createDataFrame(data, "t int, measure string, lo double, hi double")
+    return counts.join(table, "measure").filter(F.col("value").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
 
 
 def _select(counts: DataFrame, targets: list["_Target"]) -> None:
-    for _ in range(MAX_ROUNDS):
-        open_ = [t for t in targets if t.value is None]
-        if not open_:
-            return
+    fractions = [i / SPLITS for i in range(1, SPLITS)]
+    open_ = targets
+    while open_:
         cand = _candidates(counts, open_)
+        splits = cand.groupBy("t").agg(F.percentile_approx("value", fractions, 10 * SPLITS).alias("splits"))
+        bucket = F.size(F.filter("splits", lambda s: s < F.col("value")))
         buckets = (
-            cand.withColumn("b", _bucket_expr(F.col("value"), F.col("lo"), F.col("width")))
-            .groupBy("t", "b")
+            cand.join(splits, "t")
+            .groupBy("t", bucket.alias("b"))
             .agg(F.sum("cnt").alias("c"), F.count(F.lit(1)).alias("d"), F.min("value").alias("vmin"), F.max("value").alias("vmax"))
             .collect()
         )
@@ -188,21 +163,18 @@ def _select(counts: DataFrame, targets: list["_Target"]) -> None:
             by_target.setdefault(r["t"], []).append(r)
         finals = []
         for i, t in enumerate(open_):
-            acc = t.below
-            for r in sorted(by_target.get(i, []), key=lambda r: r["b"]):
-                if acc + r["c"] >= t.k:
-                    t.chain.append((float(t.lo), float(t.width), int(r["b"])))
-                    t.below = acc
-                    if r["vmin"] == r["vmax"]:
-                        t.value = r["vmin"]
+            for r in sorted(by_target[i], key=lambda r: r["b"]):
+                if t.below + r["c"] >= t.k:
+                    t.lo, t.hi = r["vmin"], r["vmax"]
+                    if t.lo == t.hi:
+                        t.value = t.lo
                     elif r["d"] <= FINAL_CANDIDATES:
                         finals.append(t)
-                    t.lo, t.width = t.lo + r["b"] * t.width, t.width / BUCKETS
                     break
-                acc += r["c"]
+                t.below += r["c"]
         if finals:
             _rank_final(counts, finals)
-    raise RuntimeError("exact quartile selection did not converge")
+        open_ = [t for t in open_ if t.value is None]
 
 
 def _rank_final(counts: DataFrame, finals: list["_Target"]) -> None:

@@ -8,8 +8,11 @@ otherwise splits skewed join partitions.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from anemo.functions.columns import exceeds, utc_date
 from anemo.spec import TURBINES, SeriesSpec
@@ -114,7 +117,7 @@ def _join_stats(rows: DataFrame, stats: DataFrame, spec: SeriesSpec) -> tuple[Da
     s = stats.select(
         *spec.keys,
         F.col(DATE).alias("__date"),
-        *[F.col(n[w]).cast("double").alias(f"__{w}") for w in wanted],
+        *[F.col(n[w]).alias(f"__{w}") for w in wanted],
     )
     joined = rows.withColumn("__date", utc_date(spec.ts)).join(s, [*spec.keys, "__date"], "left")
     return joined, {w: F.col(f"__{w}") for w in wanted}
@@ -133,13 +136,18 @@ def flag_anomalies(
 
     ``stats`` are daily statistics with the columns of :func:`daily_summary` (min and
     max optional); by default they are the rows' own. A row without a statistics row
-    is not an anomaly. ``ordered`` sorts by (keys, ts) for reports.
+    is not an anomaly. Statistics stored as decimals are compared as decimals, so a value
+    exactly on the threshold is not flagged. ``ordered`` sorts by (keys, ts) for reports.
     """
     if stats is None:
         stats = daily_summary(rows, spec)
     joined, st = _join_stats(rows, stats, spec)
     value = F.col(spec.target).cast("double")
     flag = anomaly_flag(value, st["avg"], st["stddev"], st.get("min"), st.get("max"), k, side)
+    n = stat_names(spec.target)
+    if all(isinstance(stats.schema[n[w]].dataType, T.DecimalType) for w in ("avg", "stddev")):
+        # Values too large for the decimal keep the floating comparison.
+        flag = F.coalesce(flag & exceeds(value.try_cast("decimal(24,6)"), st["avg"], st["stddev"], Decimal(str(k)), side), flag)
     out = joined.select(*rows.columns, flag.alias(flag_col))
     return out.orderBy(*spec.keys, spec.ts) if ordered else out
 

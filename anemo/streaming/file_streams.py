@@ -9,10 +9,9 @@ repeating a file.
 Results are kept in one of two exactly-once forms:
 
 * a file sink (appends are committed through its metadata log), or
-* per-batch folders written from ``foreachBatch``: a replayed batch id carries the
-  same files, so a folder that an earlier attempt already committed is kept as it is
-  (write mode ``ignore``); the current result is the latest version of each key
-  across those folders.
+* per-batch folders written from ``foreachBatch``, one for each attempt: a replayed
+  batch id carries the same files and is written again beside what a stopped attempt
+  left; readers take the latest attempt of each batch, or the latest version of each key.
 
 Stateful aggregations keep one small row per key in the state store. No watermark
 is set where the result must include arbitrarily late rows (such as readings stamped
@@ -22,6 +21,7 @@ by a reset clock years in the past), so such state is kept for good.
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ from anemo.session import path_exists
 from anemo.sources.tables import RAW_READINGS_SCHEMA
 from anemo.spec import TURBINES, SeriesSpec
 
-BATCH = "batch_id"
+BATCH, ATTEMPT = "batch_id", "attempt"
 _LANDED_SCHEMA = T.StructType(RAW_READINGS_SCHEMA.fields + [T.StructField(DATE, T.DateType())])
 _FLAGGED_SCHEMA = T.StructType(RAW_READINGS_SCHEMA.fields + [T.StructField("is_anomaly", T.BooleanType())])
 _DAY_MICROS = 86_400_000_000
@@ -60,11 +60,22 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _attempt_folder(path: str, batch_id: int) -> str:
+    """A new folder for one attempt at a batch; later attempts have larger numbers."""
+    return os.path.join(path, f"{BATCH}={batch_id}", f"{ATTEMPT}={time.time_ns()}")
+
+
+def _last_attempts(rows: DataFrame) -> DataFrame:
+    """The rows that the latest attempt at each batch wrote."""
+    last = rows.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    return rows.join(last, [BATCH, ATTEMPT], "left_semi")
+
+
 def _per_batch_writer(path: str):
-    """foreachBatch function writing each micro-batch to ``path/batch_id=N`` once."""
+    """foreachBatch function writing each attempt at a micro-batch to its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("ignore").parquet(os.path.join(path, f"{BATCH}={batch_id}"))
+        batch.write.parquet(_attempt_folder(path, batch_id))
 
     return write
 
@@ -72,7 +83,7 @@ def _per_batch_writer(path: str):
 def _latest_versions(spark: SparkSession, path: str, keys: list[str], value_cols: list[str]) -> DataFrame:
     """Per key, the values written by the latest batch (from per-batch folders)."""
     updates = spark.read.parquet(path)
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col(BATCH)).alias("__v"))
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.struct(BATCH, ATTEMPT)).alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in value_cols])
 
 
@@ -157,7 +168,7 @@ def null_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, files
     updates = os.path.join(out_dir, "updates")
     _run(counts.writeStream.outputMode("update").foreachBatch(_per_batch_writer(updates)), os.path.join(out_dir, "checkpoint"))
     cols = RAW_READINGS_SCHEMA.fieldNames()
-    latest = spark.read.parquet(updates).agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("__v"))
+    latest = spark.read.parquet(updates).agg(F.max_by(F.struct(*cols), F.struct(BATCH, ATTEMPT)).alias("__v"))
     return latest.select(*[F.col(f"__v.{c}").alias(c) for c in cols])
 
 
@@ -196,28 +207,28 @@ def anomaly_flags_stream(
             return None
         return spark.read.parquet(marks).filter(F.col(BATCH) < batch_id).agg(F.max("watermark")).first()[0]
 
+    def landed_rows() -> DataFrame:
+        return _last_attempts(spark.read.schema(_LANDED_SCHEMA).parquet(landing)).select(*_LANDED_SCHEMA.fieldNames())
+
     def flag_days(days: DataFrame, batch_id: int) -> None:
-        landed = spark.read.schema(_LANDED_SCHEMA).parquet(landing)
         dates = [r[0] for r in days.select(DATE).distinct().collect()]
         if not dates:
             return
-        rows = landed.filter(F.col(DATE).isin(dates)).join(days, [*spec.keys, DATE], "left_semi").drop(DATE)
+        rows = landed_rows().filter(F.col(DATE).isin(dates)).join(days, [*spec.keys, DATE], "left_semi").drop(DATE)
         out = flag_anomalies(rows, None, spec, k, "both").withColumn(DATE, utc_date(spec.ts))
-        out.write.mode("ignore").parquet(os.path.join(flagged, f"{BATCH}={batch_id}"))
+        out.write.parquet(_attempt_folder(flagged, batch_id))
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         rows = series_rows(batch, spec).withColumn(DATE, utc_date(spec.ts)).persist()
-        rows.write.mode("ignore").partitionBy(DATE).parquet(os.path.join(landing, f"{BATCH}={batch_id}"))
+        rows.write.partitionBy(DATE).parquet(_attempt_folder(landing, batch_id))
         prev = previous_watermark(batch_id)
         top = rows.agg(F.max(micros(spec.ts))).first()[0]
         watermark = max(w for w in (prev, None if top is None else top - allowance) if w is not None) if (prev or top) else None
-        spark.createDataFrame([(batch_id, watermark)], f"{BATCH} bigint, watermark bigint").write.mode("ignore").parquet(
-            os.path.join(marks, f"part={batch_id}")
-        )
+        spark.createDataFrame([(batch_id, watermark)], f"{BATCH} bigint, watermark bigint").write.mode("append").parquet(marks)
         if watermark is not None:
             closed = F.col(DATE) < day_of(watermark)
             touched = rows.filter(closed).select(*spec.keys, DATE).distinct()
-            newly = spark.read.schema(_LANDED_SCHEMA).parquet(landing).filter(closed)
+            newly = landed_rows().filter(closed)
             if prev is not None:
                 newly = newly.filter(F.col(DATE) >= day_of(prev))
             flag_days(touched.unionByName(newly.select(*spec.keys, DATE)).distinct(), batch_id)
@@ -228,14 +239,15 @@ def anomaly_flags_stream(
 
     if path_exists(spark, landing):
         last = spark.read.parquet(marks).agg(F.max(BATCH), F.max("watermark")).first()
-        landed = spark.read.schema(_LANDED_SCHEMA).parquet(landing)
+        landed = landed_rows()
         still_open = landed if last[1] is None else landed.filter(F.col(DATE) >= day_of(int(last[1])))
-        flag_days(still_open.select(*spec.keys, DATE).distinct(), int(last[0]) + 1)
+        flag_days(still_open.select(*spec.keys, DATE).distinct(), int(last[0]))
     if not path_exists(spark, flagged):
         return spark.createDataFrame([], _FLAGGED_SCHEMA)
     out = spark.read.parquet(flagged)
-    latest = out.groupBy(*spec.keys, DATE).agg(F.max(BATCH).alias(BATCH))
-    return out.join(latest, [*spec.keys, DATE, BATCH], "left_semi").select(*RAW_READINGS_SCHEMA.fieldNames(), "is_anomaly")
+    latest = out.groupBy(*spec.keys, DATE).agg(F.max(F.struct(BATCH, ATTEMPT)).alias("__last"))
+    latest = latest.select(*spec.keys, DATE, f"__last.{BATCH}", f"__last.{ATTEMPT}")
+    return out.join(latest, [*spec.keys, DATE, BATCH, ATTEMPT], "left_semi").select(*RAW_READINGS_SCHEMA.fieldNames(), "is_anomaly")
 
 
 def ingest_stream(

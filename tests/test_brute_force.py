@@ -6,7 +6,7 @@ import datetime as dt
 import math
 import random
 
-from anemo.operators import impute, outliers
+from anemo.operators import impute, outliers, stats
 from anemo.spec import TURBINES
 
 from tests.helpers import close, series_frame, ts
@@ -133,3 +133,21 @@ def test_grouped_exact_quartiles_match_brute_force(spark):
     assert set(got) == {"a", "b"}
     for g in ("a", "b"):
         assert got[g] == (_brute_quartile(groups[g], 0.25), _brute_quartile(groups[g], 0.75))
+
+
+def test_exact_quartiles_with_extreme_values(spark):
+    rnd = random.Random(11)
+    values = [round(rnd.uniform(0, 1e5), 3) for _ in range(30_000)] + [1e60, 1e300, -1e300, 1e-300, float("inf")]
+    frame = spark.createDataFrame([(v,) for v in values], "power_output double")
+    got = outliers.quartiles_exact(frame, measures=["power_output"]).first()
+    ordered = sorted(values)
+    assert (got["q1"], got["q3"]) == tuple(ordered[math.ceil(q * len(values)) - 1] for q in (0.25, 0.75))
+
+
+def test_value_exactly_on_a_stored_threshold_is_not_flagged(spark):
+    rows = series_frame(spark, [(1, ts(1, h), v) for h, v in enumerate([243.46, 243.47, 156.54, 156.53, 1e200])])
+    stored = spark.sql(
+        "select k.*, date'2025-01-01' as date, 200.00bd as avg_{0}, 21.73bd as stddev_{0} from (select 1 as {1}) k".format(TURBINES.target, TURBINES.keys[0])
+    )
+    flags = {r[TURBINES.target]: r["is_anomaly"] for r in stats.flag_anomalies(rows, stored).collect()}
+    assert flags == {243.46: False, 243.47: True, 156.54: False, 156.53: True, 1e200: True}

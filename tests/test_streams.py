@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from anemo.operators import stats
 from anemo.operators.readings import series_rows
 from anemo.streaming import file_streams
@@ -51,3 +53,29 @@ def test_incremental_stream_restart_resumes(spark, tmp_path):
     assert file_streams.incremental_ingest_stream(spark, src, marks, out).count() == 2
     raw_frame(spark, second).coalesce(1).write.parquet(os.path.join(src, "wave=1"))
     assert file_streams.incremental_ingest_stream(spark, src, marks, out).count() == 5
+
+
+def test_flags_after_a_restart_and_a_stopped_batch(spark, tmp_path):
+    src, out = str(tmp_path / "files"), str(tmp_path / "out")
+    # Made-up deliveries: day 1, then more of day 1.
+    waves = [_day(1, [10.0, 11.0, 9.0, 10.0, 10.5, 9.5]), [(ts(1, 10 + h), 1, 1.0, 1.0, v, "late.csv") for h, v in enumerate([10.0, 90.0, 9.0])]]
+    raw_frame(spark, waves[0]).coalesce(1).write.parquet(os.path.join(src, "wave=0"))
+    assert file_streams.anomaly_flags_stream(spark, src, out).count() == 6
+    raw_frame(spark, waves[1]).coalesce(1).write.parquet(os.path.join(src, "wave=1"))
+    # What an attempt at the second batch leaves that stopped half way.
+    left = series_rows(raw_frame(spark, waves[1][:1])).withColumn("date", F.to_date("timestamp"))
+    left.write.partitionBy("date").parquet(os.path.join(out, "landing", "batch_id=1", "attempt=1"))
+    want = stats.flag_anomalies(series_rows(raw_frame(spark, waves[0] + waves[1])))
+    key = lambda r: (r["timestamp"], r["power_output"], r["is_anomaly"])
+    assert sorted(map(key, file_streams.anomaly_flags_stream(spark, src, out).collect())) == sorted(map(key, want.collect()))
+
+
+def test_summary_stream_replays_a_batch_whose_commit_is_missing(spark, tmp_path):
+    src, out = str(tmp_path / "files"), str(tmp_path / "out")
+    raw_frame(spark, _day(1, [1.0, 2.0, 3.0])).coalesce(1).write.parquet(os.path.join(src, "wave=0"))
+    first = file_streams.daily_summary_stream(spark, src, out).collect()
+    for name in ("0", ".0.crc"):
+        commit = os.path.join(out, "checkpoint", "commits", name)
+        if os.path.exists(commit):
+            os.remove(commit)
+    assert file_streams.daily_summary_stream(spark, src, out).collect() == first
