@@ -9,9 +9,11 @@ Equal sets are one class from the start. Classes whose signatures agree in a ban
 coordinates meet in a bucket. There everyone is compared with the bucket's smallest id
 first; what this links needs no further comparison. Where a bucket still holds several
 components, its members are described by what sets them apart from the most linked text
-around. Two of them can only be similar if they share enough of these differences, so members meet only
-in a difference that they share, early in the order of both. Every link is confirmed on the
-full sets.
+around. Two of them can only be similar if they share enough of these differences, so
+members meet only in a difference that they share, early in the order of both. Where they
+meet, the parity of their sets in a few hundred cells bounds how far apart they are from
+below and rules out nearly all that are not similar, without losing one that is. Every link
+is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -34,11 +36,12 @@ BANDS, ROWS = 25, 5
 CIRCLE = 1 << 22
 #: Bytes that are shingled together.
 TOGETHER_BYTES = 1 << 20
-DIFFERENCES = "a bigint, b bigint, size bigint, apart bigint, linked boolean, parts array<bigint>"
+#: 64-bit words in the parity sketch of a set.
+PARITY_WORDS = 8
+DIFFERENCES = "a bigint, b bigint, size bigint, apart bigint, linked boolean, parts array<bigint>, parity array<bigint>"
 _ODD, _MIX = 0x9E3779B97F4A7C15, 0xFF51AFD7ED558CCD
 
 
-
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(_MIX)
     return x ^ (x >> np.uint64(29))
@@ -101,6 +104,15 @@ def signature(shingles: np.ndarray, circle: np.ndarray) -> np.ndarray:
     return low
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of 64 * PARITY_WORDS cells holds an odd number of the set's shingles.
+    Shingles that two sets share cancel out, so the sketches differ in no more cells than
+    there are shingles that only one of the sets has."""
+    cells = (shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64)
+    odd = (np.bincount(cells, minlength=64 * PARITY_WORDS) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64)
+
+
 def _signatures(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         circle = ranks()
@@ -158,6 +170,7 @@ def _differences(k: int, percent: int):
             one, other = batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()
             distinct = list(dict.fromkeys(one + other))
             sets = dict(zip(distinct, shingle_sets(distinct, k)))
+            sketches = {text: parity(s) for text, s in sets.items()}
             sizes, apart, linked, parts = [], [], [], []
             for x, y in zip(one, other):
                 a, b = sets[x], sets[y]
@@ -169,7 +182,8 @@ def _differences(k: int, percent: int):
             offsets = pa.array(np.cumsum([0] + [len(p) for p in parts]).astype(np.int32))
             flat = pa.array(np.concatenate(parts) if parts else np.empty(0, np.int64))
             columns = [pa.array(sizes, pa.int64()), pa.array(apart, pa.int64()), pa.array(linked, pa.bool_()), pa.ListArray.from_arrays(offsets, flat)]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns], ["a", "b", "size", "apart", "linked", "parts"])
+            columns.append(pa.array([sketches[x] for x in one], pa.list_(pa.int64())))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *columns], ["a", "b", "size", "apart", "linked", "parts", "parity"])
 
     return run
 
@@ -195,17 +209,23 @@ def _across(seen: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
     if d(x, y) is at most (100 - percent) / (100 + percent) of their sizes' sum. Seen from
     a common b, d(x, y) is d(x, b) + d(y, b) less twice the differences that x and y
     share, which says how many they must share. That is at least one unless both are
-    similar to b, and the first one shared has as many behind it in both lists.
+    similar to b, and the first one shared has as many behind it in both lists. Their
+    parity sketches differ in at most d(x, y) cells.
     """
     seen = seen.join(grouped.withColumnRenamed("node", "a"), "a", "left").withColumn("component", F.coalesce("component", "a"))
-    each = seen.select("a", "b", "size", "apart", "linked", "component", F.posexplode("parts").alias("at", "part"))
-    side = lambda s: each.select("b", "part", *[F.col(c).alias(f"{c}_{s}") for c in ("a", "size", "apart", "linked", "component", "at")])
+    cells = [f"cells{i}" for i in range(PARITY_WORDS)]
+    known = ["a", "size", "apart", "linked", "component", *cells]
+    seen = seen.select("*", *[F.col("parity")[i].alias(c) for i, c in enumerate(cells)])
+    each = seen.select("b", *known, F.posexplode("parts").alias("at", "part"))
+    side = lambda s: each.select("b", "part", *[F.col(c).alias(f"{c}_{s}") for c in (*known, "at")])
     shared = (100 + percent) * (F.col("apart_x") + F.col("apart_y")) - (100 - percent) * (F.col("size_x") + F.col("size_y"))
     reach = lambda s: 2 * (100 + percent) * (F.col(f"apart_{s}") - F.col(f"at_{s}")) >= shared
+    differ = sum(F.bit_count(F.col(f"{c}_x").bitwiseXOR(F.col(f"{c}_y"))) for c in cells)
+    close = (100 + percent) * differ <= (100 - percent) * (F.col("size_x") + F.col("size_y"))
     once = F.col("linked_y") | (F.col("a_x") > F.col("a_y"))
     y = side("y").withColumnsRenamed({"b": "b_y", "part": "part_y"})
     met = (F.col("b") == F.col("b_y")) & (F.col("part") == F.col("part_y")) & (F.col("component_x") != F.col("component_y"))
-    pairs = side("x").filter("not linked_x").join(y, met & once & reach("x") & reach("y"))
+    pairs = side("x").filter("not linked_x").join(y, met & once & reach("x") & reach("y") & close)
     return pairs.select(F.greatest("a_x", "a_y").alias("a"), F.least("a_x", "a_y").alias("b")).distinct()
 
 
