@@ -242,8 +242,14 @@ def iqr_bounds_by(quartiles: DataFrame, group: str, factor: float = 1.5) -> Data
     )
 
 
-def fence_values(fences: DataFrame) -> dict[str, tuple[float | None, float | None]]:
+#: Fences by measure, as (lower, upper).
+FenceValues = dict[str, tuple[float | None, float | None]]
+
+
+def fence_values(fences: DataFrame | FenceValues) -> FenceValues:
     """The fences as {measure: (lower, upper)}; one row per measure, so bounded."""
+    if isinstance(fences, dict):
+        return fences
     return {r["measure"]: (r["lower"], r["upper"]) for r in fences.select("measure", "lower", "upper").collect()}
 
 
@@ -255,7 +261,7 @@ def _outside(m: str, bounds: dict):
     return v.isNotNull() & ((v < F.lit(lo)) | (v > F.lit(hi)))
 
 
-def mask_outliers(rows: DataFrame, fences: DataFrame, measures: list[str] | None = None, spec: SeriesSpec = TURBINES) -> DataFrame:
+def mask_outliers(rows: DataFrame, fences: DataFrame | FenceValues, measures: list[str] | None = None, spec: SeriesSpec = TURBINES) -> DataFrame:
     """Null every measure value strictly outside its fences; rows and other columns stay.
 
     The fences become literals, so masking is a projection that keeps the rows'
@@ -283,7 +289,7 @@ def masked_values(rows: DataFrame, fences: DataFrame, measures: list[str] | None
     return out.filter(any_masked)
 
 
-def masked_cells(rows: DataFrame, fences: DataFrame, measures: list[str] | None = None, spec: SeriesSpec = TURBINES) -> DataFrame:
+def masked_cells(rows: DataFrame, fences: DataFrame | FenceValues, measures: list[str] | None = None, spec: SeriesSpec = TURBINES) -> DataFrame:
     """One row: the number of measure values the fences would mask (``masked``)."""
     measures = list(measures or spec.measures)
     bounds = fence_values(fences)

@@ -22,14 +22,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anemo.functions.columns import to_cents, utc_date
 from anemo.operators.grid import gridded_chunks, on_grid, on_grid_readings, series_span
 from anemo.operators.impute import interpolate
 from anemo.operators.incremental import MARK, latest_timestamps, newer_than
-from anemo.operators.outliers import mask_outliers, masked_cells
+from anemo.operators.outliers import fence_values, mask_outliers, masked_cells
 from anemo.operators.readings import has_series_key, series_rows
 from anemo.operators.stats import DATE, daily_summary, flag_anomalies, stat_names
 from anemo.plans.cleaning import fences
@@ -103,7 +103,9 @@ class IngestRun:
     """One run over a delivery ``raw`` (columns of the raw readings) into ``stores``.
 
     Build it, then call :meth:`run`, or the steps :meth:`prepare`,
-    :meth:`append_summaries` and :meth:`append_readings` in that order.
+    :meth:`append_summaries` and :meth:`append_readings` in that order. ``marks`` are the
+    latest stored times when the caller knows them, as after an earlier run
+    (:meth:`marks_after`); otherwise they are read from the readings store.
     """
 
     def __init__(
@@ -113,7 +115,9 @@ class IngestRun:
         stores: Stores,
         options: RunOptions = QUARANTINING,
         spec: SeriesSpec = TURBINES,
+        marks: DataFrame | None = None,
     ):
+        self.known_marks = marks
         self.spark, self.raw, self.stores, self.options, self.spec = spark, raw, stores, options, spec
         self.prepared = False
         self.empty = False
@@ -132,7 +136,9 @@ class IngestRun:
     def prepare(self) -> "IngestRun":
         """Fix the marks, build and check the batch, clean and flag it (checkpointed)."""
         spec, opts = self.spec, self.options
-        if isinstance(self.stores.readings, JdbcTable):
+        if self.known_marks is not None:
+            marks = self.known_marks
+        elif isinstance(self.stores.readings, JdbcTable):
             marks = jdbc.read_marks(self.spark, self.stores.readings, spec)
         else:
             marks = latest_timestamps(self.stored_readings(), spec)
@@ -155,8 +161,7 @@ class IngestRun:
 
         self.fences = None
         if opts.mask != "none":
-            self.fences = fences(on_grid_readings(self.series.select(*readings_cols), spec), spec, opts.mask)
-            self.fences = self.spark.createDataFrame(self.fences.collect(), self.fences.schema)
+            self.fences = fence_values(fences(on_grid_readings(self.series.select(*readings_cols), spec), spec, opts.mask))
         grid = gridded_chunks(self.series.select(*readings_cols), spec)
         if self.fences is not None:
             grid = mask_outliers(grid, self.fences, spec=spec)
@@ -187,19 +192,14 @@ class IngestRun:
 
     def _tag_repeats(self, rows: DataFrame) -> DataFrame:
         """Identical rows once; ``__repeated`` set on every row of a key that still
-        occurs more than once (those rows are quarantined)."""
+        occurs more than once (those rows are quarantined). One shuffle by key serves both."""
         spec = self.spec
         key = [*spec.keys, spec.ts]
         reading = [spec.ts, *spec.keys, *spec.measures]
         other = [c for c in rows.columns if c not in reading]
-        distinct = rows.groupBy(*reading).agg(*[F.min(c).alias(c) for c in other])
-        repeated = (
-            distinct.groupBy(*key)
-            .agg(F.count(F.lit(1)).alias("__versions"))
-            .filter(F.col("__versions") > 1)
-            .select(*key, F.lit(True).alias("__repeated"))
-        )
-        return distinct.join(repeated, key, "left").select(*rows.columns, "__repeated")
+        distinct = rows.repartition(*key).groupBy(*reading).agg(*[F.min(c).alias(c) for c in other])
+        versions = F.count(F.lit(1)).over(Window.partitionBy(*key))
+        return distinct.select(*rows.columns, F.when(versions > 1, F.lit(True)).alias("__repeated"))
 
     def _summaries(self, cleaned: DataFrame) -> DataFrame:
         spec = self.spec
@@ -245,6 +245,13 @@ class IngestRun:
         self.append_summaries()
         return self.append_readings()
 
+    def marks_after(self) -> DataFrame:
+        """The latest stored time of every series once this run has appended its readings."""
+        if self.empty:
+            return self.marks
+        appended = latest_timestamps(self.cleaned, self.spec)
+        return self.marks.unionByName(appended).groupBy(*self.spec.keys).agg(F.max(MARK).alias(MARK))
+
     # -- monitoring ----------------------------------------------------------------
 
     def audit(self, appended: DataFrame) -> DataFrame:
