@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,3 +187,16 @@ def test_near_duplicates_in_a_large_group_of_edited_copies(spark):
     assert 1 < len(set(want.values())) < len(rows)
     out = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), words=3, percent=85)
     assert {r["doc_id"]: r["component_id"] for r in out.collect()} == want
+
+
+def test_parity_sketches_never_overstate_a_difference():
+    draw = np.random.default_rng(3)
+    for size in (0, 1, 40, 5000):
+        common = draw.integers(0, 1 << 63, size).astype(np.uint64)
+        for apart in (0, 1, 30, 900):
+            one = np.unique(np.concatenate((common, draw.integers(0, 1 << 63, apart).astype(np.uint64))))
+            other = np.unique(common)
+            cells = near_duplicates.parity(one) ^ near_duplicates.parity(other)
+            differ = int(np.unpackbits(cells.view(np.uint8)).sum())
+            assert differ <= len(np.setxor1d(one, other))
+            assert (differ == 0) or apart
