@@ -150,9 +150,14 @@ def _balance(rows: DataFrame, counts: DataFrame, seed: int, balance) -> DataFram
     return dealt.groupBy("source", "deal").applyInPandas(balance, dealt.schema).drop("deal", "dice")
 
 
-def mixed(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed(docs: DataFrame, id_col: str = "doc_id", copy_col: str | None = None, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as :func:`mix_sources` takes
-    it. Rows that share an id are taken equally often, as the most taken of them."""
+    it. Rows that share an id are taken equally often, as the most taken of them. With
+    ``copy_col``, a last column of that name numbers the copies of a row from 1; it
+    replaces one that ``docs`` has."""
     copies = mix_sources(docs, id_col=id_col, **options).groupBy(F.col(id_col).alias("__id")).agg(F.max("copies").alias("__copies"))
     joined = docs.join(copies.filter("__copies > 0"), docs[id_col].eqNullSafe(F.col("__id")))
-    return joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*[docs[c] for c in docs.columns])
+    number = [F.col("__copy").alias(copy_col)] if copy_col else []
+    return joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(
+        *[docs[c] for c in docs.columns if c != copy_col], *number
+    )

@@ -1,18 +1,22 @@
 """SentencePiece BPE encoding with seeded merge dropout, and decoding.
 
 Encoding merges the best pair of neighbouring pieces first, word by word. With dropout, a
-candidate merge is skipped when a keyed hash of the seed, the word, the place and the two
-pieces falls below the dropout rate. The same seed always gives the same pieces, other
-seeds give other segmentations, and each decodes to the text exactly. Without dropout the
-ids are those of the SentencePiece library.
+candidate merge is skipped when a keyed hash falls below the dropout rate. The hash takes
+in the seed, the document, the number of the repeated row, the place of the word in the
+text, and the candidate, so every occurrence of a word is drawn anew. The same seed always
+gives the same pieces, other seeds give other segmentations, and each decodes to the text
+exactly. Without dropout the ids are those of the SentencePiece library.
 
 All different words of a batch are merged side by side, one merge of each word at a time.
+Occurrences for which no merge made that way is skipped share the result; the others are
+merged again, each with its own draws.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anemo.llm.text import whole
+from anemo.session import saved
 
 #: No piece joins a word to the space after it or to a line end, so these parts of a text
 #: are encoded on their own.
@@ -28,10 +33,12 @@ PARTS = re.compile(r"\n| +[^ \n]*|[^ \n]+")
 SPACE = "▁"
 #: Characters that are encoded together.
 TOGETHER_CHARS = 8 << 20
-#: Different segmentations that a seed gives one word, among documents.
-VARIANTS = 4
+#: Symbols that are merged side by side, about; few enough to stay in the processor's cache.
+TOGETHER_SYMBOLS = 1 << 16
+#: Words whose merges are drawn side by side.
+TOGETHER_WORDS = 1 << 15
 NONE = np.int64(1) << 40
-_M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_M1, _M2, _M3 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 class Codec:
@@ -65,51 +72,46 @@ class Codec:
         self.raw_start = np.cumsum(self.raw_length) - self.raw_length
         self.raw = np.frombuffer(b"".join(raw), np.uint8)
 
-    def _symbols(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A piece for each character, or one for each of its bytes; how many each part
-        has; and a hash of each part."""
+    def _symbols(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A piece for each character, or one for each of its bytes, and how many each
+        part has."""
         points = np.frombuffer("".join(parts).encode("utf-32-le", "replace"), np.uint32)
         length = np.array([len(p) for p in parts], np.int64)
-        first = np.cumsum(length) - length
-        place = np.arange(len(points)) - np.repeat(first, length)
-        mixed = (points.astype(np.uint64) + np.uint64(1)) * _M1 ^ (place.astype(np.uint64) + np.uint64(1)) * _M2
-        hashes = np.add.reduceat((mixed ^ (mixed >> np.uint64(29))) * _M2, first) if len(parts) else np.empty(0, np.uint64)
         piece = np.where(points < len(self.chars), self.chars[np.minimum(points, len(self.chars) - 1)], -1)
         unknown = np.flatnonzero(piece < 0)
         if len(unknown):
             raw = [chr(c).encode("utf-8", "replace") for c in points[unknown].tolist()]
             width = np.ones(len(points), np.int64)
             width[unknown] = [len(r) for r in raw]
-            length = np.add.reduceat(width, first)
+            length = np.add.reduceat(width, np.cumsum(length) - length)
             piece = np.repeat(piece, width)
             piece[piece < 0] = self.bytes[np.frombuffer(b"".join(raw), np.uint8)]
-        return piece, length, hashes
+        return piece, length
 
-    def _merge(self, parts: list[str], salts: list[int], dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of every part, one after the other, and the number of each part's."""
-        piece, length, salt = self._symbols(parts)
-        owner = np.repeat(np.arange(len(parts)), length)
+    def _merge(self, piece: np.ndarray, length: np.ndarray, salt: np.ndarray | None, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Merge words of ``length`` symbols each, which lie one after the other. Returns
+        their pieces, the number of each word's, and the marks of the merges made. With
+        ``salt``, one number for each word, candidates are skipped."""
+        words = len(length)
+        owner = np.repeat(np.arange(words), length)
         place = np.arange(len(piece)) - np.repeat(np.cumsum(length) - length, length)
-        salt = (salt ^ np.array(salts, np.uint64)) * _M2
-        limit = np.uint64(int(dropout * (1 << 32)))
 
-        def candidates(left, right, own, at):
-            """Order of merging each pair, lowest first, and the piece it makes."""
-            key = left * self.size + right
+        def candidates(at):
+            """Order of merging the pieces at ``at`` with the next, lowest first, and the
+            piece that makes."""
+            key = piece[at] * self.size + piece[at + 1]
             slot = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             makes = self.merged[slot]
             good = self.keys[slot] == key
-            if dropout:
-                draw = (salt[own] ^ key.astype(np.uint64) * _M1) + at.astype(np.uint64) * _M2
-                draw = (draw ^ (draw >> np.uint64(31))) * _M2
-                good &= (draw >> np.uint64(32)) >= limit
+            if salt is not None:
+                good &= ~_skipped(salt[owner[at]], _mark(key, place[at]), limit)
             return np.where(good, self.rank[makes], NONE), makes
 
         order = np.full(len(piece), NONE)
         makes = np.zeros(len(piece), np.int64)
         pairs = np.flatnonzero(owner[:-1] == owner[1:])
-        order[pairs], makes[pairs] = candidates(piece[pairs], piece[pairs + 1], owner[pairs], place[pairs])
-        done = []
+        order[pairs], makes[pairs] = candidates(pairs)
+        done, made = [], []
         while len(piece):
             start = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
             best = np.minimum.reduceat(order, start)
@@ -119,11 +121,12 @@ class Codec:
                 done.append((owner[~live], piece[~live]))
                 piece, owner, place, order, makes = (x[live] for x in (piece, owner, place, order, makes))
                 size, best = size[best < NONE], best[best < NONE]
-                start = np.cumsum(size) - size
                 if not len(piece):
                     break
             hits = np.flatnonzero(order == np.repeat(best, size))  # the leftmost of equals
             hits = hits[np.concatenate(([True], owner[hits][1:] != owner[hits][:-1]))]
+            if salt is None:
+                made.append((owner[hits], _mark(piece[hits] * self.size + piece[hits + 1], place[hits])))
             piece[hits] = makes[hits]
             keep = np.ones(len(piece), bool)
             keep[hits + 1] = False
@@ -133,16 +136,33 @@ class Codec:
             order[changed] = NONE
             changed = changed[changed < len(piece) - 1]
             changed = changed[owner[changed] == owner[changed + 1]]
-            order[changed], makes[changed] = candidates(piece[changed], piece[changed + 1], owner[changed], place[changed])
-        owner = np.concatenate([o for o, _ in done]) if done else np.empty(0, np.int64)
-        piece = np.concatenate([p for _, p in done]) if done else np.empty(0, np.int64)
-        return piece[np.argsort(owner, kind="stable")].astype(np.int32), np.bincount(owner, minlength=len(parts))
-
-    def encode(self, texts: list[str], keys: list[int] | None = None, dropout: float = 0.0, seed: int = 0) -> list[np.ndarray]:
-        """The piece ids of each text. ``keys`` tell texts apart that are to be segmented
-        in different ways."""
+            order[changed], makes[changed] = candidates(changed)
+        owner, piece = _by_owner(done, np.int64)
+        return piece.astype(np.int32), np.bincount(owner, minlength=words), _by_owner(made, np.uint64)[1]
+
+    def _merge_all(self, piece: np.ndarray, length: np.ndarray, words: np.ndarray, salt: np.ndarray | None = None, limit: int = 0):
+        """Merge each of ``words``, numbers of words that lie one after the other in
+        ``piece``, a few of similar length at a time. Returns all pieces, where each word's
+        start and how many it has, then all marks and where each word's start."""
+        first = np.cumsum(length) - length
+        order = np.argsort(length[words], kind="stable")
+        ends = np.flatnonzero(np.diff(np.cumsum(length[words[order]]) // TOGETHER_SYMBOLS)) + 1
+        pieces, counts, marks = [np.empty(0, np.int32)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for some in np.split(order, ends):
+            own = words[some]
+            p, c, m = self._merge(piece[_spans(first[own], length[own])], length[own], None if salt is None else salt[some], limit)
+            pieces.append(p), counts.append(c), marks.append(m)
+        count, start, start_marks = (np.empty(len(words), np.int64) for _ in range(3))
+        sizes = np.concatenate(counts)
+        merges = length[words[order]] - sizes
+        count[order], start[order], start_marks[order] = sizes, np.cumsum(sizes) - sizes, np.cumsum(merges) - merges
+        return np.concatenate(pieces), start, count, np.concatenate(marks), start_marks
+
+    def encode(self, texts: list[str], keys: list[str] | None = None, dropout: float = 0.0, seed: int = 0) -> list[np.ndarray]:
+        """The piece ids of each text. ``keys`` tell equal texts apart that are to be
+        segmented in different ways."""
         out: list[np.ndarray] = []
-        keys = keys or [0] * len(texts)
+        keys = keys or [""] * len(texts)
         first = 0
         while first < len(texts):
             last, total = first, 0
@@ -153,24 +173,30 @@ class Codec:
             first = last
         return out
 
-    def _encode(self, texts: list[str], keys: list[int], dropout: float, seed: int) -> list[np.ndarray]:
-        known: list[dict[str, int]] = [{} for _ in range(VARIANTS)]
-        parts, salts, used = [], [], []
-        draws = [_draw(seed, f"variant {v}") for v in range(VARIANTS)]
-        for text, key in zip(texts, keys):
-            variant = _draw(seed, str(key)) % VARIANTS if dropout else 0
-            seen, own = known[variant], []
-            for part in PARTS.findall(" " + text) if text else []:
-                number = seen.get(part)
-                if number is None:
-                    number = seen[part] = len(parts)
-                    parts.append(part)
-                    salts.append(draws[variant])
-                own.append(number)
-            used.append(np.array(own, np.int64))
-        pieces, count = self._merge(parts, salts, dropout)
-        start = np.cumsum(count) - count
-        return [pieces[_spans(start[u], count[u])] for u in used]
+    def _encode(self, texts: list[str], keys: list[str], dropout: float, seed: int) -> list[np.ndarray]:
+        known: defaultdict[str, int] = defaultdict()
+        known.default_factory = known.__len__
+        used = [np.array([known[p] for p in PARTS.findall(" " + text)] if text else [], np.int64) for text in texts]
+        if not known:
+            return [np.empty(0, np.int32) for _ in texts]
+        symbols, length = self._symbols(list(known))
+        pieces, start, count, marks, start_marks = self._merge_all(symbols, length, np.arange(len(known)))
+        words = np.concatenate(used)
+        first, many = start[words], count[words]
+        if dropout:
+            limit = int(dropout * (1 << 32))
+            salt = np.concatenate([_salts(_draw(seed, f"{key}\n{text}"), len(u)) for key, text, u in zip(keys, texts, used)])
+            merges = length - count
+            again = np.concatenate([
+                at + _any_skipped(salt[at : at + TOGETHER_WORDS], marks, start_marks[some], merges[some], limit)
+                for at in range(0, len(words), TOGETHER_WORDS)
+                for some in [words[at : at + TOGETHER_WORDS]]
+            ])
+            other, other_start, many[again], _, _ = self._merge_all(symbols, length, words[again], salt[again], limit)
+            first[again] = other_start + len(pieces)
+            pieces = np.concatenate((pieces, other))
+        ends = np.cumsum([len(u) for u in used])
+        return [pieces[_spans(first[e - len(u) : e], many[e - len(u) : e])] for u, e in zip(used, ends)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids were made from."""
@@ -181,20 +207,73 @@ def _draw(seed: int, text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8, key=str(seed).encode()).digest(), "little")
 
 
+def _salts(draw: int, n: int) -> np.ndarray:
+    """A number for each of the ``n`` words of a text."""
+    return _mixed(np.uint64(draw) ^ np.arange(1, n + 1, dtype=np.uint64) * _M1)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(30))) * _M2
+    return (x ^ (x >> np.uint64(27))) * _M3
+
+
+def _mark(key: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Tells a candidate merge from all others in its word."""
+    return key.astype(np.uint64) * _M1 + place.astype(np.uint64) * _M3
+
+
+def _skipped(salt: np.ndarray, mark: np.ndarray, limit: int) -> np.ndarray:
+    """Whether dropout skips the candidates with these marks."""
+    return (_mixed(salt ^ mark) >> np.uint64(32)) < np.uint64(limit)
+
+
+def _any_skipped(salt: np.ndarray, marks: np.ndarray, start: np.ndarray, merges: np.ndarray, limit: int) -> np.ndarray:
+    """The words of which dropout skips at least one of the merges made without it. All
+    others come out as without dropout."""
+    owner = np.repeat(np.arange(len(salt)), merges)
+    return np.unique(owner[_skipped(salt[owner], marks[_spans(start, merges)], limit)])
+
+
+def _by_owner(parts: list[tuple[np.ndarray, np.ndarray]], dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """All owners and values, those of one owner next to each other and in their order."""
+    owner = np.concatenate([np.empty(0, np.int64), *(o for o, _ in parts)])
+    order = np.argsort(owner, kind="stable")
+    return owner[order], np.concatenate([np.empty(0, dtype), *(v for _, v in parts)])[order]
+
+
 def _spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """All places of several spans, one span after the other."""
     total = int(length.sum())
     return np.repeat(start - np.cumsum(length) + length, length) + np.arange(total)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` (id, copy, text) with ``number``, which counts equal rows from 0."""
+    keys = rows.select("id", "copy", F.xxhash64("text").alias("hash"))
+    repeated = saved(keys.groupBy("id", "copy", "hash").count().filter("count > 1").select(*[F.col(c).alias(f"__{c}") for c in keys.columns]), "repeated-rows")
+    if repeated.isEmpty():
+        return rows.withColumn("number", F.lit(0))
+    match = F.col("id").eqNullSafe(F.col("__id")) & F.col("copy").eqNullSafe(F.col("__copy")) & (F.xxhash64("text") == F.col("__hash"))
+    counted = rows.join(repeated, match, "left_semi").groupBy("id", "copy", "text").count()
+    each = counted.select("id", "copy", "text", F.explode(F.sequence(F.lit(0), F.col("count").cast("int") - 1)).alias("number"))
+    return rows.join(repeated, match, "left_anti").withColumn("number", F.lit(0)).unionByName(each.repartition("id", "copy", "number"))
+
+
 def with_tokens(
-    docs: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    model_path: str,
+    dropout: float = 0.1,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    copy_col: str | None = None,
 ) -> DataFrame:
     """Token ids of every whole text, checked by decoding them.
 
     Returns ``id_col``, ``token_ids``, ``n_tokens`` and ``decoded_sha256``, the checksum of
-    the text that the ids decode to. Null and empty texts have no tokens. Rows that share
-    an id are segmented alike.
+    the text that the ids decode to. Null and empty texts have no tokens. Repeated rows
+    are segmented each in its own way. Where ``docs`` already numbers them, ``copy_col``
+    names that column, which saves telling them apart.
     """
     with open(model_path, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -203,7 +282,8 @@ def with_tokens(
         codec = Codec(model.value)
         for batch in batches:
             ids, texts = batch.column("id"), batch.column("text").to_pylist()
-            tokens = codec.encode(texts, ids.to_pylist(), dropout, seed)
+            keys = [f"{i} {c} {n}" for i, c, n in zip(*(batch.column(k).to_pylist() for k in ("id", "copy", "number")))]
+            tokens = codec.encode(texts, keys, dropout, seed)
             digests = [hashlib.sha256(codec.decode(t).encode()).hexdigest() for t in tokens]
             length = np.array([len(t) for t in tokens], np.int64)
             offsets = np.concatenate(([0], np.cumsum(length))).astype(np.int32)
@@ -213,5 +293,7 @@ def with_tokens(
                 ["id", "token_ids", "n_tokens", "decoded_sha256"],
             )
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), whole(text_col).alias("text"))
+    copy = (F.col(copy_col) if copy_col else F.lit(0)).cast("bigint").alias("copy")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), copy, whole(text_col).alias("text"))
+    rows = _numbered(rows) if dropout else rows.withColumn("number", F.lit(0))
     return rows.mapInArrow(run, "id bigint, token_ids array<int>, n_tokens bigint, decoded_sha256 string").withColumnRenamed("id", id_col)

@@ -34,14 +34,16 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix of sources at their target weights; a document taken twice is there twice."""
-    return mixing.mixed(docs, weights=(5, 2, 1), max_repeat=3.0)
+    """The mix of sources at their target weights; a document taken twice is there twice,
+    as copy 1 and 2."""
+    return mixing.mixed(docs, weights=(5, 2, 1), max_repeat=3.0, copy_col="copy")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of the mix under merge dropout, by the SentencePiece model in the folder
-    that TOKENIZER_DIR names."""
-    return tokens.with_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), dropout=0.1)
+    that TOKENIZER_DIR names. Copies of a document are segmented each in its own way."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return tokens.with_tokens(docs, model, dropout=0.1, copy_col="copy")
 
 
 STAGES = [

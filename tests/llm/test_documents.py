@@ -165,6 +165,28 @@ def test_tokens_decode_to_the_text(docs, rows):
     assert dropped[52]["n_tokens"] > plain[52]["n_tokens"]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a SentencePiece model")
+def test_dropout_is_drawn_for_every_occurrence(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        codec = tokens.Codec(file.read())
+    whole, split = codec.encode(["of"])[0], codec.encode(["of " * 20_000], dropout=0.1)[0]
+    assert len(whole) == 1
+    assert 0.08 < 1 - np.mean(split == whole[0]) * len(split) / 20_000 < 0.2
+    text = made_up("repeated", 200)
+    table = spark.createDataFrame([(1, text)] * 3 + [(None, text)] * 2 + [(2, "one")], "doc_id bigint, text string")
+    first, again = ([(r[0], tuple(r[1])) for r in tokens.with_tokens(table.repartition(n), path).collect()] for n in (1, 4))
+    assert len(first) == 6 and len(set(first)) == 6 and len({ids for _, ids in first}) == 6
+    assert set(first) == set(again)
+
+
+def test_the_mix_numbers_its_copies(docs):
+    plain, numbered = mixing.mixed(docs), mixing.mixed(docs, copy_col="copy")
+    assert numbered.columns == [*docs.columns, "copy"]
+    assert sorted(r[0] for r in numbered.collect()) == sorted(r[0] for r in plain.collect())
+    assert numbered.groupBy("doc_id").agg(F.max("copy").alias("last"), F.count_distinct("copy").alias("n")).filter("last <> n").isEmpty()
+
+
 def test_near_duplicates_in_a_large_group_of_edited_copies(spark):
     """Made-up copies of one text, some edited so much that only other copies are near."""
     rng = random.Random(5)
