@@ -5,7 +5,8 @@ ordinary text apart. It learns from notices in their usual wording, alone and ne
 ordinary paragraphs of the corpus, and from a bounded sample of such paragraphs. A
 paragraph counts as a notice when it looks less like ordinary text than nearly all
 paragraphs of a second sample did. Its family is named only when the wording of that
-family's notices confirms it; otherwise it is ``unknown``.
+family's notices confirms it, with the words that tell it from its relatives; otherwise it
+is ``unknown``.
 
 Everything runs as Spark expressions and Spark ML stages inside the JVM.
 """
@@ -61,6 +62,18 @@ SAMPLE = 4_000
 FALSE_ALARMS = 0.0005
 #: Part of a notice's word pairs that must occur in a paragraph to confirm its family.
 CONFIRMED = 0.75
+#: Words that tell a family from its relatives, such as its name with the version or the
+#: number of clauses. All phrases of one group must occur besides.
+TELLING = {
+    "apache-2.0": [("apache license version 2 0",), ("apache 2 0",), ("apache license 2 0",)],
+    "bsd-3-clause": [("bsd 3 clause",), ("neither the name",)],
+    "cc-by-4.0": [("cc by 4 0",), ("creative commons attribution 4 0",)],
+    "cc-by-nc-4.0": [("cc by nc 4 0",), ("creative commons attribution noncommercial 4 0",)],
+    "gpl-3.0": [("gnu general public license", "version 3")],
+    "mit": [("mit license",), ("permission is hereby granted free of charge", "software and associated documentation files")],
+    "mpl-2.0": [("mozilla public license v 2 0",), ("mozilla public license version 2 0",)],
+    "reserved": [("all rights reserved",)],
+}
 
 
 def _words(text: Column) -> Column:
@@ -118,6 +131,13 @@ def _likeness(family: str) -> Column:
     return reduce(F.greatest, parts) if len(parts) > 1 else parts[0]
 
 
+def _told(family: str) -> Column:
+    """Whether the paragraph has the words that tell the family from its relatives."""
+    text = F.concat(F.lit(" "), F.concat_ws(" ", "words"), F.lit(" "))
+    groups = [reduce(lambda a, b: a & b, [F.contains(text, F.lit(f" {phrase} ")) for phrase in group]) for group in TELLING[family]]
+    return reduce(lambda a, b: a | b, groups)
+
+
 def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence notices of every document.
 
@@ -136,7 +156,7 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     best = F.slice(vector_to_array("hit.probability"), 1, len(FAMILIES))
     family = F.get(F.array(*[F.lit(f) for f in FAMILIES]), F.array_position(best, F.array_max(best)).cast("int") - 1)
     named = scored.select("id", F.explode(hits).alias("hit")).select("id", "hit.chance", "hit.words", family.alias("family"))
-    confirmed = reduce(lambda c, f: c.when(F.col("family") == f, _likeness(f)), FAMILIES, F.when(F.lit(False), F.lit(0.0)))
+    confirmed = reduce(lambda c, f: c.when((F.col("family") == f) & _told(f), _likeness(f)), FAMILIES, F.when(F.lit(False), F.lit(0.0)))
     found = (
         named.withColumn("family", F.when(confirmed >= CONFIRMED, F.col("family")).otherwise("unknown"))
         .groupBy("id")

@@ -139,6 +139,19 @@ def test_licences(spark, docs, empty):
     assert got[100]["families"] == ["mit"] and got[101]["families"] == ["cc-by-nc-4.0"] and got[40]["families"] == []
 
 
+def test_relatives_of_a_licence_are_not_taken_for_it(spark, docs):
+    # Notices made up for the test.
+    notices = {
+        100: "This work is licensed under the GNU General Public License, version 2.",
+        101: "This software is released under the BSD 2-Clause License.",
+        102: "This work is licensed under the GNU General Public License, version 3.",
+        103: "This software is released under the BSD 3-Clause License.",
+    }
+    table = docs.select("doc_id", "text").union(spark.createDataFrame(list(notices.items()), "doc_id bigint, text string"))
+    got = by_id(licenses.find_notices(table))
+    assert [got[i]["families"] for i in notices] == [["unknown"], ["unknown"], ["gpl-3.0"], ["bsd-3-clause"]]
+
+
 def test_neighbours_reach_the_wanted_recall(spark):
     import numpy as np
 
