@@ -4,9 +4,11 @@ A sparse logistic regression over words and word pairs tells the licence familie
 ordinary text apart. It learns from notices in their usual wording, alone and next to
 ordinary paragraphs of the corpus, and from a bounded sample of such paragraphs. A
 paragraph counts as a notice when it looks less like ordinary text than nearly all
-paragraphs of a second sample did. Its family is named only when the wording of that
-family's notices confirms it, with the words that tell it from its relatives; otherwise it
-is ``unknown``.
+paragraphs of a second sample did, or when its wording is that of a family's notices. It
+names every family whose wording confirms it, with the words that tell the family from its
+relatives; a notice without any is ``unknown``.
+
+Each line is a paragraph, and so are the lines together over which a sentence is wrapped.
 
 Everything runs as Spark expressions and Spark ML stages inside the JVM.
 """
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anemo.llm.line_dedup import lines_of
+from anemo.llm.text import whole
 from anemo.session import saved
 
 #: Usual wordings of the notices of each licence family.
@@ -66,7 +69,7 @@ CONFIRMED = 0.75
 #: number of clauses. All phrases of one group must occur besides.
 TELLING = {
     "apache-2.0": [("apache license version 2 0",), ("apache 2 0",), ("apache license 2 0",)],
-    "bsd-3-clause": [("bsd 3 clause",), ("neither the name",)],
+    "bsd-3-clause": [("bsd 3 clause",)],
     "cc-by-4.0": [("cc by 4 0",), ("creative commons attribution 4 0",)],
     "cc-by-nc-4.0": [("cc by nc 4 0",), ("creative commons attribution noncommercial 4 0",)],
     "gpl-3.0": [("gnu general public license", "version 3")],
@@ -75,6 +78,14 @@ TELLING = {
     "reserved": [("all rights reserved",)],
 }
 
+#: The clause that only the longer BSD text has. It stands in a later paragraph than the
+#: first sentence, which both texts share.
+THIRD_CLAUSE = r"(?i)neither\W+the\W+names?\W+of"
+BSD_START = "redistribution and use in source and binary forms"
+#: Line ends at which no sentence goes on: after its last mark, but not after "v.", and at
+#: an empty line.
+SENTENCE_END = r"(?<=[.!?:;])(?<!\b[vV]\.)[ \t\r]*\n|\n(?=[ \t\r]*\n)"
+
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
@@ -133,9 +144,22 @@ def _likeness(family: str) -> Column:
 
 def _told(family: str) -> Column:
     """Whether the paragraph has the words that tell the family from its relatives."""
-    text = F.concat(F.lit(" "), F.concat_ws(" ", "words"), F.lit(" "))
-    groups = [reduce(lambda a, b: a & b, [F.contains(text, F.lit(f" {phrase} ")) for phrase in group]) for group in TELLING[family]]
-    return reduce(lambda a, b: a | b, groups)
+    has = lambda phrase: F.contains(F.col("plain"), F.lit(f" {phrase} "))
+    told = reduce(lambda a, b: a | b, [reduce(lambda a, b: a & b, map(has, group)) for group in TELLING[family]])
+    return told | (F.col("third_clause") & has(BSD_START)) if family == "bsd-3-clause" else told
+
+
+def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every line that is not blank, and the lines of each wrapped sentence together:
+    (id, third_clause, run, single, paragraph). A run is the lines of one sentence."""
+    runs = docs.select(
+        F.col(id_col).alias("id"), F.col(text_col).rlike(THIRD_CLAUSE).alias("third_clause"), F.explode(F.split(whole(text_col), SENTENCE_END, -1)).alias("text")
+    ).withColumn("run", F.monotonically_increasing_id())
+    lines = runs.withColumn("lines", F.filter(lines_of("text"), lambda line: F.trim(line) != ""))
+    each = F.transform("lines", lambda line: F.struct(F.lit(True).alias("single"), line.alias("paragraph")))
+    joined = F.struct(F.lit(False).alias("single"), F.concat_ws(" ", "lines").alias("paragraph"))
+    units = F.when(F.size("lines") > 1, F.concat(each, F.array(joined))).otherwise(each)
+    return lines.select("id", "third_clause", "run", F.explode(units).alias("unit")).select("id", "third_clause", "run", "unit.*")
 
 
 def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -143,27 +167,45 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns one row per row of ``docs``: ``id_col``, ``families`` (sorted, without
     repeats, empty when there is no notice; ``unknown`` for notices that no wording
-    confirms), ``n_notices`` (paragraphs that are notices) and ``confidence`` (the largest
-    chance of being one among them, else null). Paragraphs are lines. Rows that share an
-    id get the notices of all of them.
+    confirms), ``n_notices`` (paragraphs that are notices; a wrapped one counts once) and
+    ``confidence`` (the largest chance of being one among them, else null). Rows that
+    share an id get the notices of all of them.
     """
-    lines = docs.select(F.col(id_col).alias("id"), F.explode(lines_of(text_col)).alias("paragraph")).filter("paragraph <> ''")
-    model, threshold = fit(lines)
-    scored = model.transform(_with_features(lines)).withColumn("chance", _chance_of_notice())
+    paragraphs = _paragraphs(docs, id_col, text_col)
+    model, threshold = fit(paragraphs.select("paragraph"))
+    scored = model.transform(_with_features(paragraphs)).withColumn("chance", _chance_of_notice())
+    scored = scored.withColumn("plain", F.concat(F.lit(" "), F.concat_ws(" ", "words"), F.lit(" ")))
+    confirmed = [F.when(_told(f), F.when(_likeness(f) >= CONFIRMED, F.lit(f))) for f in FAMILIES]
+    named = scored.select("id", "run", "single", "chance", F.array_compact(F.array(*confirmed)).alias("named"))
     # As elements of an array, the reported paragraphs are picked after the classifier ran;
     # a plain filter would be moved below it and run it twice.
-    hits = F.filter(F.array(F.struct("chance", "words", "probability")), lambda hit: hit["chance"] >= threshold)
-    best = F.slice(vector_to_array("hit.probability"), 1, len(FAMILIES))
-    family = F.get(F.array(*[F.lit(f) for f in FAMILIES]), F.array_position(best, F.array_max(best)).cast("int") - 1)
-    named = scored.select("id", F.explode(hits).alias("hit")).select("id", "hit.chance", "hit.words", family.alias("family"))
-    confirmed = reduce(lambda c, f: c.when((F.col("family") == f) & _told(f), _likeness(f)), FAMILIES, F.when(F.lit(False), F.lit(0.0)))
+    hits = F.filter(F.array(F.struct("single", "chance", "named")), lambda hit: (hit["chance"] >= threshold) | (F.size(hit["named"]) > 0))
+    none = F.array().cast("array<string>")
+    runs = (
+        named.select("id", "run", F.explode(hits).alias("hit")).select("id", "run", "hit.*")
+        .groupBy("id", "run")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list(F.when(F.col("single"), F.col("named"))))).alias("in_lines"),
+            F.coalesce(F.max(F.when(~F.col("single"), F.col("named"))), none).alias("in_all"),
+            F.count_if(F.col("single") & (F.size("named") > 0)).alias("known"),
+            F.count_if(F.col("single") & (F.size("named") == 0)).alias("unknown"),
+            F.max("chance").alias("chance"),
+        )
+        .withColumn("wrapped", F.array_except("in_all", "in_lines"))
+    )
+    # Lines without a family of their own belong to the wrapped notice, if there is one.
+    is_wrapped, nameless = F.size("wrapped") > 0, (F.col("unknown") > 0) | (F.col("known") == 0)
     found = (
-        named.withColumn("family", F.when(confirmed >= CONFIRMED, F.col("family")).otherwise("unknown"))
+        runs.select(
+            "id", "chance",
+            F.when(is_wrapped, F.concat("in_lines", "wrapped")).when(nameless, F.concat("in_lines", F.array(F.lit("unknown")))).otherwise(F.col("in_lines")).alias("families"),
+            F.when(is_wrapped, F.col("known") + F.size("wrapped")).otherwise(F.greatest(F.col("known") + F.col("unknown"), F.lit(1))).alias("notices"),
+        )
         .groupBy("id")
-        .agg(F.array_sort(F.collect_set("family")).alias("families"), F.count(F.lit(1)).alias("n_notices"), F.max("chance").alias("confidence"))
+        .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("families")))).alias("families"), F.sum("notices").alias("n_notices"), F.max("chance").alias("confidence"))
         .withColumnRenamed("id", "__id")
     )
     ids = docs.select(id_col)
     return ids.join(found, ids[id_col].eqNullSafe(F.col("__id")), "left").select(
-        id_col, F.coalesce("families", F.array().cast("array<string>")).alias("families"), F.coalesce("n_notices", F.lit(0)).alias("n_notices"), "confidence"
+        id_col, F.coalesce("families", none).alias("families"), F.coalesce("n_notices", F.lit(0)).alias("n_notices"), "confidence"
     )

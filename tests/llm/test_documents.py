@@ -152,6 +152,22 @@ def test_relatives_of_a_licence_are_not_taken_for_it(spark, docs):
     assert [got[i]["families"] for i in notices] == [["unknown"], ["unknown"], ["gpl-3.0"], ["bsd-3-clause"]]
 
 
+def test_wrapped_and_double_notices(spark, docs):
+    # Documents made up for the test, with the usual notices.
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files, to deal in it."
+    gpl = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    )
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+    both = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
+    texts = {100: mit, 101: made_up(3, 30) + ".\n" + gpl, 102: both, 103: bsd, 104: bsd + "\n3. Neither the name of the holder may be used."}
+    table = docs.select("doc_id", "text").union(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"))
+    got = by_id(licenses.find_notices(table))
+    assert [got[i]["families"] for i in texts] == [["mit"], ["gpl-3.0"], ["apache-2.0", "mit"], ["unknown"], ["bsd-3-clause"]]
+    assert [got[i]["n_notices"] for i in (100, 101)] == [1, 1]
+
+
 def test_neighbours_reach_the_wanted_recall(spark):
     import numpy as np
 
