@@ -84,7 +84,8 @@ def read_store(spark: SparkSession, store: "str | JdbcTable", schema) -> DataFra
     """A store: a Parquet folder (one that does not exist yet reads as empty) or a
     database table."""
     if isinstance(store, JdbcTable):
-        return jdbc.read_table(spark, store, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields))
+        types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        return jdbc.read_table(spark, store, types, store.partition_column, store.lower_bound, store.upper_bound, store.num_partitions)
     if not path_exists(spark, store):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(store)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from unittest.mock import MagicMock
+
 import pytest
 
 from anemo.operators.readings import select_columns
+from anemo.plans.ingest_run import read_store
 from anemo.sources import jdbc
+from anemo.sources.tables import STORED_READINGS_SCHEMA
 from anemo.spec import TURBINES
 
 from tests.helpers import raw_frame, ts
@@ -32,6 +36,19 @@ def test_partitioned_read_needs_bounds(spark):
         jdbc.read_table(spark, table, partition_column="turbine_id")
 
 
+def test_database_stores_are_read_in_parallel():
+    table = jdbc.JdbcTable(
+        "jdbc:postgresql://db.example/telemetry", "turbine_data", partition_column="turbine_id", lower_bound=1, upper_bound=16, num_partitions=4
+    )
+    spark = MagicMock()
+    reader = spark.read.format.return_value.options.return_value
+    reader.option.return_value = reader
+    read_store(spark, table, STORED_READINGS_SCHEMA)
+    options = dict(call.args for call in reader.option.call_args_list)
+    wanted = {"partitionColumn": "turbine_id", "lowerBound": "1", "upperBound": "16", "numPartitions": "4"}
+    assert wanted.items() <= options.items()
+
+
 def test_select_columns_keeps_order(spark):
     raw = raw_frame(spark, [(ts(1, 0), 1, 1.0, 2.0, 3.0)])
     assert select_columns(raw).columns == ["timestamp", "turbine_id", "wind_speed", "wind_direction", "power_output"]
