@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from anemo.llm import (
     fingerprints,
+    languages,
     licenses,
     line_dedup,
     mixing,
@@ -86,3 +87,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without the 400-byte passages that occur elsewhere."""
     out = repeats.remove_repeats(_documents(spark, folder), length=400)
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of those whose language is known."""
+    docs = _documents(spark, folder).select("doc_id", "text", "lang")
+    model = languages.fit(docs.filter(~toxicity.held_out("doc_id")))
+    found = languages.with_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "lang_pred", "score", "ambiguous")
