@@ -38,6 +38,8 @@ TABLE = 1 << 20
 WITNESSES = 6
 #: Characters scored at a time; longer texts are read in overlapping pieces.
 PIECE = 1 << 19
+#: Strings whose kernel values or products are computed at a time.
+BLOCK = 1024
 
 
 def _letters() -> np.ndarray:
@@ -175,13 +177,31 @@ def _kernel(strings: list[np.ndarray], landmarks: tuple[np.ndarray, np.ndarray,
     return np.bincount(cell, np.repeat(weight, count) * gains[match], len(strings) * n).reshape(-1, n)
 
 
+def _witnesses(decisions: np.ndarray, most: int) -> list[tuple[float, int]]:
+    """The largest windows of a text that do not overlap, at most ``most``: (decision, start)."""
+    found = []
+    while len(found) < most and len(decisions):
+        at = int(np.argmax(decisions))
+        if decisions[at] == -np.inf:
+            break
+        found.append((float(decisions[at]), at))
+        decisions[max(0, at - WINDOW) : at + WINDOW] = -np.inf
+    return found
+
+
 def _machine(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """A linear support vector machine with squared hinge loss, by Newton steps."""
+    """A linear support vector machine with squared hinge loss, by Newton steps. Products are
+    summed over blocks of rows, so they need little memory beside ``x``."""
     w = np.zeros(x.shape[1])
     active = np.ones(len(y), bool)
     for _ in range(30):
-        a = x[active]
-        new = np.linalg.solve(np.eye(len(w)) + (a.T * cost[active]) @ a, a.T @ (cost[active] * y[active]))
+        products, sums = np.eye(len(w)), np.zeros(len(w))
+        for at in range(0, len(y), BLOCK):
+            now = active[at : at + BLOCK]
+            a, c = x[at : at + BLOCK][now].astype(float), cost[at : at + BLOCK][now]
+            products += (a.T * c) @ a
+            sums += a.T @ (c * y[at : at + BLOCK][now])
+        new = np.linalg.solve(products, sums)
         active, before = y * (x @ new) < 1, active
         w = new
         if (active == before).all():
@@ -220,19 +240,17 @@ def train(texts: list[str], toxic: list[int], n_landmarks: int = 384, rounds: in
     strings: list[np.ndarray] = []
     labels: list[float] = []
     for _ in range(rounds):
-        decisions = [model.windows(c) for c in padded]
-        clean = [d.max() for d, label in zip(decisions, y) if label == 0 and len(d)]
+        found = [_witnesses(model.windows(c), WITNESSES if label else 1) for c, label in zip(padded, y)]
+        clean = [f[0][0] for f, label in zip(found, y) if label == 0 and f]
         least = np.quantile(clean, 0.98) if clean else 0.0
-        for c, d, label in zip(padded, decisions, y):
-            for turn in range(WITNESSES if label else 1):
-                at = int(np.argmax(d)) if len(d) else 0
-                if not len(d) or d[at] == -np.inf or turn and d[at] <= least:
-                    break
-                strings.append(c[at : at + WINDOW])
-                labels.append(2 * label - 1)
-                d[max(0, at - WINDOW) : at + WINDOW] = -np.inf
-        x = _kernel(strings, profile, len(marks)) @ whiten
-        x = np.hstack([x, np.ones((len(x), 1))])
+        for c, windows, label in zip(padded, found, y):
+            for turn, (decision, at) in enumerate(windows):
+                if turn == 0 or decision > least:
+                    strings.append(c[at : at + WINDOW].copy())
+                    labels.append(2 * label - 1)
+        x = np.ones((len(strings), whiten.shape[1] + 1), np.float32)
+        for at in range(0, len(strings), BLOCK):
+            x[at : at + BLOCK, :-1] = _kernel(strings[at : at + BLOCK], profile, len(marks)) @ whiten
         target = np.array(labels)
         cost = np.where(target > 0, 0.5 / (target > 0).mean(), 0.5 / max((target < 0).mean(), 1e-9))
         w = _machine(x, target, cost)
@@ -263,16 +281,21 @@ def held_out(id_col: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string") if isinstance(id_col, str) else id_col) % 4 == 2, F.lit(False))
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2_500, max_chars: int = 4_000) -> Model:
-    """Train on a bounded sample: at most ``per_class`` labelled texts of each class, of
-    at most ``max_chars`` characters, none of them held out. ``docs`` has doc_id and
-    text, ``labels`` doc_id and toxic."""
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2_500, max_chars: int = 20_000) -> Model:
+    """Train on a bounded sample: about ``per_class`` labelled texts of each class, chosen by a
+    hash of their id, none of them held out. A text above ``max_chars`` characters gives a
+    stretch of that length, at a place that depends on its id. ``docs`` has doc_id and text,
+    ``labels`` doc_id and toxic."""
     known = labels.filter(F.col("toxic").isin(0, 1) & ~held_out("doc_id")).select("doc_id", "toxic")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    texts = docs.select("doc_id", "text").filter(F.char_length("text").between(1, max_chars)).join(known, "doc_id")
-    rows = []
-    for label in (0, 1):
-        rows += texts.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class).collect()
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
+    share = F.when(F.col("toxic") == 1, per_class / max(sizes.get(1, 0), 1)).otherwise(per_class / max(sizes.get(0, 0), 1))
+    # The sample is chosen before its texts are read, so its size bounds what is broadcast.
+    chosen = F.broadcast(known.filter(draw < share))
+    texts = docs.select("doc_id", "text").filter(F.char_length("text") > 0).join(chosen, "doc_id")
+    start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.char_length("text") - max_chars, F.lit(0)) + 1)
+    stretch = F.substring(F.col("text"), start.cast("int") + 1, F.lit(max_chars))
+    rows = sorted(texts.select("doc_id", "toxic", stretch.alias("text")).collect(), key=lambda r: (r["doc_id"], r["toxic"], r["text"]))
     picked = Counter(r["toxic"] for r in rows)
     ratio = (sizes.get(0, 0) / max(picked[0], 1)) / max(sizes.get(1, 0) / max(picked[1], 1), 1e-9) if picked[1] else 1.0
     return train([r["text"] for r in rows], [r["toxic"] for r in rows], class_ratio=max(ratio, 1e-3))

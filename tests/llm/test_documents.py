@@ -251,3 +251,31 @@ def test_parity_sketches_never_overstate_a_difference():
             differ = int(np.unpackbits(cells.view(np.uint8)).sum())
             assert differ <= len(np.setxor1d(one, other))
             assert (differ == 0) or apart
+
+
+def test_kernel_sums_shared_subsequences():
+    letters = toxicity._letters()
+    strings = [toxicity.codes(t, letters) for t in ("abcde", "ab-cde", "a.b cd", "xyz")]
+
+    def plain(c):
+        """Weight of every subsequence of four characters with at most three left out."""
+        found = collections.Counter()
+        for i in range(len(c)):
+            for spread in range(3, 7):
+                for a, b in ((a, b) for a in range(1, spread) for b in range(a + 1, spread)):
+                    if i + spread < len(c) and c[i : i + spread + 1].all():
+                        found[tuple(c[[i, i + a, i + b, i + spread]])] += toxicity.DISCOUNT ** (spread - 3)
+        return found
+
+    profiles = [plain(c) for c in strings]
+    want = [[sum(w * q[k] for k, w in p.items()) for q in profiles] for p in profiles]
+    assert np.allclose(toxicity._kernel(strings, toxicity._profile(strings), len(strings)), want)
+
+
+def test_long_labelled_texts_train(spark):
+    # Made-up insult, hidden in texts longer than a training stretch allows whole.
+    rows = [(i, made_up(i, 300) + (" grobflegel" * 30 + " " + made_up(-i, 100) if i % 2 else "")) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels, max_chars=len(rows[0][1]))
+    assert model.scores(["grobflegel"])[0] > model.scores([made_up(99, 50)])[0]
