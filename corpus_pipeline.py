@@ -27,10 +27,12 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and all that have none."""
-    groups = near_duplicates.near_duplicates(docs, words=5, percent=80)
-    dropped = groups.filter("not kept").select(F.col("doc_id").alias("__dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("__dropped"), "left_anti")
+    """One row of each group of near duplicates, and all rows that have none. Every row has
+    a number of its own here, so rows that share an id, or have none, are told apart."""
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), words=5, percent=80)
+    dropped = groups.filter("not kept").select(F.col("doc_id").alias("__row"))
+    return rows.join(dropped, "__row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
