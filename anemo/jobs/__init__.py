@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from anemo.functions.columns import to_cents
 from anemo.operators import grid, impute, incremental, outliers, quality, stats
+from anemo.operators.episodes import episodes
+from anemo.operators.power_curve import power_curve_drift
 from anemo.operators.readings import invalid_key_rows, select_columns, series_rows
 from anemo.plans import cleaning, store_audit
 from anemo.plans.store_maintenance import read_by_date, write_by_date
@@ -352,6 +354,20 @@ def cross_batch_fill(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def turbine_power_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Median power of each turbine at each wind speed, in new readings and in its stored
+    history, to spot turbines that lose output."""
+    new = new_readings(spark, folder).filter("turbine_id IS NOT NULL AND timestamp IS NOT NULL")
+    return power_curve_drift(new, tables.stored_readings(spark, folder))
+
+
+def stored_anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken spells of anomalous hours in the readings store, as a work list for
+    maintenance. Readings that were stored without a flag get one first."""
+    flagged = store_audit.with_flags(tables.stored_readings(spark, folder))
+    return episodes(flagged.filter("is_anomaly"))
+
+
 def reading_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The raw readings with only the five reading columns, in file order (what the
     readings store receives before its own columns are added)."""

@@ -5,22 +5,10 @@ Fences are pooled over all series: one (lower, upper) pair per measure,
 to null; the row stays.
 
 Exact quartiles. The first quartile is the smallest value v with at least n/4 values
-<= v (a value that occurs in the data); the third likewise for 3n/4. Spark's exact
-percentile aggregates keep every distinct value of a group in one buffer, so instead
-this is a distributed selection by rank:
-
-1. distinct (measure, value) pairs are counted (map-side combined) and persisted;
-2. in each round, ``SPLITS`` approximate quantiles of the candidate values of every
-   (measure, quartile) divide them into buckets of similar numbers of distinct values; a
-   running sum over the buckets' counts tells which one holds the wanted rank, and only
-   that bucket's values go on to the next round;
-3. once a target's bucket (or the whole measure) holds at most ``FINAL_CANDIDATES``
-   distinct values, those are ranked directly.
-
-Counts are exact, so ranks are too. The number of rounds depends on how many distinct
-values there are, not on how far apart they lie. What reaches the driver is bounded by the
-constants above for each target. The fences come back as literals, so masking is a plain
-projection.
+<= v (a value that occurs in the data); the third likewise for 3n/4. Equal values are counted
+first. As long as few different ones are left, these counts are ranked on the driver, which
+saves a small batch most of its jobs; more are ranked by :mod:`anemo.operators.quantiles`,
+spread over all tasks. The fences come back as literals, so masking is a plain projection.
 
 Approximate quartiles use Spark's mergeable quantile sketch (``percentile_approx``)
 at a given relative rank error.
@@ -31,15 +19,16 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from anemo.operators.quantiles import quantiles_by, quantiles_of_counts, value_counts
 from anemo.spec import TURBINES, SeriesSpec
 
-QUARTILES = (0.25, 0.75)
-SPLITS = 128
-FINAL_CANDIDATES = 4096
+QUARTILES = {"q1": 0.25, "q3": 0.75}
+#: Different values of all measures together that are ranked on the driver.
+FEW_VALUES = 16_384
 
 QUARTILE_SCHEMA = T.StructType(
     [T.StructField("measure", T.StringType()), T.StructField("q1", T.DoubleType()), T.StructField("q3", T.DoubleType())]
@@ -56,17 +45,6 @@ def long_values(rows: DataFrame, measures: list[str], keep: list[str] | None = N
     return rows.select(*keep, pairs.alias("p")).select(*keep, "p.measure", "p.value").filter(F.col("value").isNotNull())
 
 
-class _Target:
-    """Selection state of one (measure, quartile): rank k, the number of values below the
-    current candidates, and the smallest and largest candidate."""
-
-    def __init__(self, measure: str, q: float, k: int, lo: float, hi: float):
-        self.measure, self.q, self.k = measure, q, k
-        self.below = 0
-        self.lo, self.hi = lo, hi
-        self.value: float | None = None
-
-
 def quartiles_exact(rows: DataFrame, spec: SeriesSpec = TURBINES, measures: list[str] | None = None) -> DataFrame:
     """Exact discrete Q1 and Q3 of each measure, pooled over all rows (NaN must be null).
 
@@ -74,121 +52,40 @@ def quartiles_exact(rows: DataFrame, spec: SeriesSpec = TURBINES, measures: list
     Runs a few bounded Spark jobs and returns the result as a small literal frame.
     """
     measures = list(measures or spec.measures)
-    found = _exact_quartiles(long_values(rows, measures))
-    data = [(m, found.get((m, QUARTILES[0])), found.get((m, QUARTILES[1]))) for m in measures]
-    return rows.sparkSession.createDataFrame(data, QUARTILE_SCHEMA)
+    counts = value_counts(long_values(rows, measures), ["measure"], "value").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        few = counts.limit(FEW_VALUES + 1).collect()
+        if len(few) <= FEW_VALUES:
+            found = {m: _quartiles_of_few([(r["value"], r["n_equal"]) for r in few if r["measure"] == m]) for m in measures}
+        else:
+            ranked = quantiles_of_counts(counts, ["measure"], "value", QUARTILES).collect()
+            found = {r["measure"]: [r[q] for q in QUARTILES] for r in ranked}
+    finally:
+        counts.unpersist()
+    return rows.sparkSession.createDataFrame([(m, *found.get(m, [None, None])) for m in measures], QUARTILE_SCHEMA)
+
+
+def _quartiles_of_few(counts: list[tuple[float, int]]) -> list[float | None]:
+    """Quartiles of values given with how often each occurs."""
+    n, out = sum(c for _, c in counts), []
+    for q in QUARTILES.values():
+        below = 0
+        out.append(None)
+        for value, count in sorted(counts):
+            below += count
+            if below >= math.ceil(q * n):
+                out[-1] = value
+                break
+    return out
 
 
 def quartiles_exact_by(
     rows: DataFrame, group: str, spec: SeriesSpec = TURBINES, measures: list[str] | None = None
 ) -> DataFrame:
-    """Exact Q1 and Q3 of each measure within each value of ``group`` (a string column).
-
-    One row per (group, measure) that has values. The selection state kept on the
-    driver is a few numbers per (group, measure), so the number of groups should be
-    modest (days of a delivery, sites of a fleet), not one per series.
-    """
-    measures = list(measures or spec.measures)
-    sep = "\u0001"
-    pairs = F.explode(
-        F.array(
-            *[
-                F.struct(F.concat_ws(sep, F.col(group).cast("string"), F.lit(m)).alias("measure"), F.col(m).cast("double").alias("value"))
-                for m in measures
-            ]
-        )
-    )
-    labelled = rows.filter(F.col(group).isNotNull()).select(pairs.alias("p")).select("p.measure", "p.value")
-    found = _exact_quartiles(labelled.filter(F.col("value").isNotNull()))
-    labels = sorted({label for label, _ in found})
-    data = [(*label.split(sep, 1), found.get((label, QUARTILES[0])), found.get((label, QUARTILES[1]))) for label in labels]
-    schema = T.StructType([T.StructField(group, T.StringType())] + QUARTILE_SCHEMA.fields)
-    return rows.sparkSession.createDataFrame(data, schema)
-
-
-def _exact_quartiles(values: DataFrame) -> dict:
-    """{(label, quantile): value} for (measure, value) rows, labels being measure names."""
-    counts = (
-        values
-        .groupBy("measure", "value")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        sizes = counts.groupBy("measure").agg(
-            F.sum("cnt").alias("n"),
-            F.count(F.lit(1)).alias("distinct"),
-            F.min("value").alias("lo"),
-            F.max("value").alias("hi"),
-        ).collect()
-        targets: list[_Target] = []
-        few: list[_Target] = []
-        for r in sizes:
-            for q in QUARTILES:
-                t = _Target(r["measure"], q, math.ceil(q * r["n"]), r["lo"], r["hi"])
-                targets.append(t)
-                if r["distinct"] <= FINAL_CANDIDATES:
-                    few.append(t)
-        if few:
-            _rank_final(counts, few)
-        _select(counts, [t for t in targets if t.value is None])
-    finally:
-        counts.unpersist()
-    return {(t.measure, t.q): t.value for t in targets}
-
-
-def _candidates(counts: DataFrame, targets: list["_Target"]) -> DataFrame:
-    """counts joined to the open targets, keeping each target's current candidates; adds
-    ``t``, the target's position in the list."""
-    data = [(i, t.measure, t.lo, t.hi) for i, t in enumerate(targets)]
-    table = counts.sparkSession.createDataFrame(data, "t int, measure string, lo double, hi double")
-    return counts.join(table, "measure").filter(F.col("value").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
-
-
-def _select(counts: DataFrame, targets: list["_Target"]) -> None:
-    fractions = [i / SPLITS for i in range(1, SPLITS)]
-    open_ = targets
-    while open_:
-        cand = _candidates(counts, open_)
-        splits = cand.groupBy("t").agg(F.percentile_approx("value", fractions, 10 * SPLITS).alias("splits"))
-        bucket = F.size(F.filter("splits", lambda s: s < F.col("value")))
-        buckets = (
-            cand.join(splits, "t")
-            .groupBy("t", bucket.alias("b"))
-            .agg(F.sum("cnt").alias("c"), F.count(F.lit(1)).alias("d"), F.min("value").alias("vmin"), F.max("value").alias("vmax"))
-            .collect()
-        )
-        by_target: dict[int, list] = {}
-        for r in buckets:
-            by_target.setdefault(r["t"], []).append(r)
-        finals = []
-        for i, t in enumerate(open_):
-            for r in sorted(by_target[i], key=lambda r: r["b"]):
-                if t.below + r["c"] >= t.k:
-                    t.lo, t.hi = r["vmin"], r["vmax"]
-                    if t.lo == t.hi:
-                        t.value = t.lo
-                    elif r["d"] <= FINAL_CANDIDATES:
-                        finals.append(t)
-                    break
-                t.below += r["c"]
-        if finals:
-            _rank_final(counts, finals)
-        open_ = [t for t in open_ if t.value is None]
-
-
-def _rank_final(counts: DataFrame, finals: list["_Target"]) -> None:
-    """Rank the few remaining candidates of each target (at most FINAL_CANDIDATES each)."""
-    rows: dict[int, list] = {}
-    for r in _candidates(counts, finals).select("t", "value", "cnt").collect():
-        rows.setdefault(r["t"], []).append((r["value"], r["cnt"]))
-    for i, t in enumerate(finals):
-        acc = t.below
-        for value, cnt in sorted(rows.get(i, [])):
-            acc += cnt
-            if acc >= t.k:
-                t.value = value
-                break
+    """Exact Q1 and Q3 of each measure within each value of ``group``, for any number of
+    groups: one row per (group, measure) that has values. Rows without a group are left out."""
+    values = long_values(rows.filter(F.col(group).isNotNull()), list(measures or spec.measures), keep=[group])
+    return quantiles_by(values, [group, "measure"], "value", QUARTILES).drop("n")
 
 
 def quartiles_approx(
@@ -206,7 +103,7 @@ def quartiles_approx(
     accuracy = max(1, math.ceil(1.0 / relative_error))
     one = rows.agg(
         *[
-            F.percentile_approx(F.col(m).cast("double"), list(QUARTILES), accuracy).alias(m)
+            F.percentile_approx(F.col(m).cast("double"), list(QUARTILES.values()), accuracy).alias(m)
             for m in measures
         ]
     )
