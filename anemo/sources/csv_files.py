@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from anemo.sources.csv_tables import column_types, read_csv_table
+
 READING_FIELDS = ("timestamp", "turbine_id", "wind_speed", "wind_direction", "power_output")
 MEASURE_FIELDS = ("wind_speed", "wind_direction", "power_output")
 
@@ -173,6 +175,4 @@ def read_csv_directory(spark: SparkSession, root: str, quarantine_path: str | No
 def inferred_schema(spark: SparkSession, root: str) -> DataFrame:
     """Each column's type as Spark's CSV schema inference sees the directory
     (header from the first file, one inference pass over all lines)."""
-    df = spark.read.option("header", True).option("inferSchema", True).option("recursiveFileLookup", "true").csv(root)
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(rows, "position int, column string, type string")
+    return column_types(read_csv_table(spark, root, mode="PERMISSIVE"))

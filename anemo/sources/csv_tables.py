@@ -14,14 +14,16 @@ from pyspark.sql import types as T
 COLUMN_TYPES = "position int, column string, type string"
 
 
-def read_csv_table(spark: SparkSession, root: str, header: bool = True, infer: bool = True) -> DataFrame:
+def read_csv_table(spark: SparkSession, root: str, header: bool = True, infer: bool = True, mode: str = "FAILFAST") -> DataFrame:
     """All lines of all files under ``root`` as one table.
 
     With ``header``, the first line of every file names the columns; otherwise every line is a
     row and columns are called _c0, _c1 and so on. With ``infer``, a first pass over all lines
     finds each column's type; otherwise all are strings. An empty field is null, and ``NaN``
-    stays apart from it. A line of nothing but separators is a row of nulls."""
-    options = {"header": header, "inferSchema": infer, "recursiveFileLookup": True, "mode": "FAILFAST"}
+    stays apart from it. A line of nothing but separators is a row of nulls.
+    Lines with too few or too many fields make the job fail; with ``mode="PERMISSIVE"`` they
+    are filled up or cut instead."""
+    options = {"header": header, "inferSchema": infer, "recursiveFileLookup": True, "mode": mode}
     return spark.read.options(**options).csv(root)
 
 
