@@ -100,13 +100,45 @@ def append_store(df: DataFrame, store: "str | JdbcTable", spec: SeriesSpec = TUR
         df.write.mode("append").parquet(store)
 
 
+def tag_repeats(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
+    """Identical readings once, with ``__copies`` (how often each was delivered) and
+    ``__repeated``, true on every row of a key that still occurs more than once and null on
+    the others. One shuffle by key serves both."""
+    key = [*spec.keys, spec.ts]
+    reading = [spec.ts, *spec.keys, *spec.measures]
+    other = [c for c in rows.columns if c not in reading]
+    copies = F.count(F.lit(1)).alias("__copies")
+    distinct = rows.repartition(*key).groupBy(*reading).agg(*[F.min(c).alias(c) for c in other], copies)
+    versions = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    return distinct.select(*rows.columns, "__copies", F.when(versions > 1, F.lit(True)).alias("__repeated"))
+
+
+def quarantine(rows: DataFrame, path: str | None) -> None:
+    """Add rows to a quarantine folder, without those that a stopped run left there."""
+    if path:
+        spark = rows.sparkSession
+        new = rows.subtract(spark.read.schema(rows.schema).parquet(path)) if path_exists(spark, path) else rows
+        new.write.mode("append").parquet(path)
+
+
+def readings_to_store(cleaned: DataFrame, options: RunOptions, spec: SeriesSpec = TURBINES) -> DataFrame:
+    """Cleaned readings as the readings store keeps them: flagged, measures in cents."""
+    flagged = flag_anomalies(cleaned, None, spec, options.k, options.side, FLAG)
+    flag = F.col(FLAG) if options.store_flag else F.lit(None).cast("boolean")
+    return flagged.select(*spec.keys, spec.ts, *[to_cents(m, m) for m in spec.measures], flag.alias(FLAG))
+
+
+def summaries_to_store(cleaned: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
+    """Daily summaries of cleaned readings as the summary store keeps them."""
+    names = stat_names(spec.target)
+    return daily_summary(cleaned, spec).select(*spec.keys, DATE, *[to_cents(names[x], names[x]) for x in ("min", "max", "avg", "stddev")])
+
+
 class IngestRun:
     """One run over a delivery ``raw`` (columns of the raw readings) into ``stores``.
 
     Build it, then call :meth:`run`, or the steps :meth:`prepare`,
-    :meth:`append_summaries` and :meth:`append_readings` in that order. ``marks`` are the
-    latest stored times when the caller knows them, as after an earlier run
-    (:meth:`marks_after`); otherwise they are read from the readings store.
+    :meth:`append_summaries` and :meth:`append_readings` in that order.
     """
 
     def __init__(
@@ -116,9 +148,7 @@ class IngestRun:
         stores: Stores,
         options: RunOptions = QUARANTINING,
         spec: SeriesSpec = TURBINES,
-        marks: DataFrame | None = None,
     ):
-        self.known_marks = marks
         self.spark, self.raw, self.stores, self.options, self.spec = spark, raw, stores, options, spec
         self.prepared = False
         self.empty = False
@@ -137,9 +167,7 @@ class IngestRun:
     def prepare(self) -> "IngestRun":
         """Fix the marks, build and check the batch, clean and flag it (checkpointed)."""
         spec, opts = self.spec, self.options
-        if self.known_marks is not None:
-            marks = self.known_marks
-        elif isinstance(self.stores.readings, JdbcTable):
+        if isinstance(self.stores.readings, JdbcTable):
             marks = jdbc.read_marks(self.spark, self.stores.readings, spec)
         else:
             marks = latest_timestamps(self.stored_readings(), spec)
@@ -147,15 +175,14 @@ class IngestRun:
         self.batch = series_rows(newer_than(self.raw, self.marks, spec), spec)
 
         if opts.quarantine:
-            tagged = self._tag_repeats(self.batch).checkpoint()
+            tagged = tag_repeats(self.batch, spec).checkpoint()
             if tagged.isEmpty():
                 return self._end_empty()
             self.series = tagged.filter(F.col("__repeated").isNull()).drop("__repeated")
             self.quarantined = tagged.filter(F.col("__repeated")).drop("__repeated")
-            if self.stores.quarantine:
-                self.quarantined.write.mode("append").parquet(self.stores.quarantine)
+            quarantine(self.quarantined.drop("__copies"), self.stores.quarantine)
         else:
-            self.series = self.batch.checkpoint()
+            self.series = self.batch.withColumn("__copies", F.lit(1).cast("bigint")).checkpoint()
             if self.series.isEmpty():
                 return self._end_empty()
         readings_cols = [spec.ts, *spec.keys, *spec.measures]
@@ -167,16 +194,10 @@ class IngestRun:
         if self.fences is not None:
             grid = mask_outliers(grid, self.fences, spec=spec)
         self.cleaned = interpolate(grid, spec).checkpoint()
-        flagged = flag_anomalies(self.cleaned, None, spec, opts.k, opts.side, FLAG)
         # Derived from the checkpointed cleaned batch, so every evaluation gives the
         # same rows; no second checkpoint is needed.
-        self.readings_out = flagged.select(
-            *[F.col(k) for k in spec.keys],
-            F.col(spec.ts),
-            *[to_cents(m, m) for m in spec.measures],
-            (F.col(FLAG) if opts.store_flag else F.lit(None).cast("boolean")).alias(FLAG),
-        )
-        summaries = self._summaries(self.cleaned)
+        self.readings_out = readings_to_store(self.cleaned, opts, spec)
+        summaries = summaries_to_store(self.cleaned, spec)
         if opts.quarantine:
             stored_keys = self.stored_summaries().select(*spec.keys, DATE)
             summaries = summaries.join(stored_keys, [*spec.keys, DATE], "left_anti")
@@ -191,23 +212,6 @@ class IngestRun:
         self.prepared = True
         return self
 
-    def _tag_repeats(self, rows: DataFrame) -> DataFrame:
-        """Identical rows once; ``__repeated`` set on every row of a key that still
-        occurs more than once (those rows are quarantined). One shuffle by key serves both."""
-        spec = self.spec
-        key = [*spec.keys, spec.ts]
-        reading = [spec.ts, *spec.keys, *spec.measures]
-        other = [c for c in rows.columns if c not in reading]
-        distinct = rows.repartition(*key).groupBy(*reading).agg(*[F.min(c).alias(c) for c in other])
-        versions = F.count(F.lit(1)).over(Window.partitionBy(*key))
-        return distinct.select(*rows.columns, F.when(versions > 1, F.lit(True)).alias("__repeated"))
-
-    def _summaries(self, cleaned: DataFrame) -> DataFrame:
-        spec = self.spec
-        names = stat_names(spec.target)
-        s = daily_summary(cleaned, spec)
-        return s.select(*spec.keys, DATE, *[to_cents(names[x], names[x]) for x in ("min", "max", "avg", "stddev")])
-
     def _refuse_conflicts(self) -> None:
         spec = self.spec
         key = [*spec.keys, spec.ts]
@@ -246,17 +250,11 @@ class IngestRun:
         self.append_summaries()
         return self.append_readings()
 
-    def marks_after(self) -> DataFrame:
-        """The latest stored time of every series once this run has appended its readings."""
-        if self.empty:
-            return self.marks
-        appended = latest_timestamps(self.cleaned, self.spec)
-        return self.marks.unionByName(appended).groupBy(*self.spec.keys).agg(F.max(MARK).alias(MARK))
-
     # -- monitoring ----------------------------------------------------------------
 
     def audit(self, appended: DataFrame) -> DataFrame:
-        """Row counts of each step of the run, as (step, rows)."""
+        """Row counts of each step of the run, as (step, rows). Delivered rows count as often
+        as they were delivered."""
         spec = self.spec
         tmp = "__m"
         marked = self.raw.join(self.marks.select(*spec.keys, F.col(MARK).alias(tmp)), list(spec.keys), "left")
@@ -271,9 +269,10 @@ class IngestRun:
         if self.empty:
             counts.update(quarantined=0, off_grid=0, gridded=0, masked=0, appended=0)
         else:
-            counts["quarantined"] = self.quarantined.count() if self.options.quarantine else 0
+            delivered = lambda rows: rows.agg(F.coalesce(F.sum("__copies"), F.lit(0))).first()[0]
+            counts["quarantined"] = delivered(self.quarantined) if self.options.quarantine else 0
             spans = series_span(self.series, spec).select(*spec.keys, "first_timestamp")
-            counts["off_grid"] = self.series.join(spans, list(spec.keys)).filter(~on_grid(spec)).count()
+            counts["off_grid"] = delivered(self.series.join(spans, list(spec.keys)).filter(~on_grid(spec)))
             counts["gridded"] = self.cleaned.count()
             if self.fences is not None:
                 grid = gridded_chunks(self.series.select(spec.ts, *spec.keys, *spec.measures), spec)
