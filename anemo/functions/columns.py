@@ -57,8 +57,8 @@ def to_cents(c: str | Column, name: str | None = None) -> Column:
     value = nan_to_null(col_or(c).cast("double"))
     rounded = value.cast("decimal(38,2)")
     checked = F.when(
-        F.abs(rounded) >= F.lit(STORED_DECIMAL_LIMIT),
-        F.raise_error(F.concat(F.lit("value does not fit decimal(10,2): "), rounded.cast("string"))),
+        (F.abs(value) >= F.lit(STORED_DECIMAL_LIMIT)) | (F.abs(rounded) >= F.lit(STORED_DECIMAL_LIMIT)),
+        F.raise_error(F.concat(F.lit("value does not fit decimal(10,2): "), value.cast("string"))),
     ).otherwise(rounded)
     out = checked.cast(STORED_DECIMAL)
     return out.alias(name) if name else out

@@ -159,7 +159,7 @@ def cleaned_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleaned_anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per turbine and day of the cleaned series: rows, high and low anomalies."""
-    return stats.anomaly_counts(cleaning.clean_series(_series(spark, folder)))
+    return stats.anomaly_counts(cleaning.clean_series(_series(spark, folder), keep_chunk=True))
 
 
 def fleet_anomaly_rate(spark: SparkSession, folder: str) -> DataFrame:

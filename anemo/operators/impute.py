@@ -141,15 +141,18 @@ def linear_fill(m: str) -> Column:
     )
 
 
-def interpolate(g: DataFrame, spec: SeriesSpec = TURBINES, measures: list[str] | None = None) -> DataFrame:
+def interpolate(
+    g: DataFrame, spec: SeriesSpec = TURBINES, measures: list[str] | None = None, keep_chunk: bool = False
+) -> DataFrame:
     """Fill the given measures (default: all) of a gridded frame, each by its own nulls.
 
-    Other columns pass unchanged; filled measures are doubles.
+    Other columns pass unchanged; filled measures are doubles. ``keep_chunk`` keeps the time
+    chunk, by which the result is partitioned, for windows that follow.
     """
     measures = list(measures or spec.measures)
     a = anchored(g, spec, measures)
     cols = [linear_fill(c).alias(c) if c in measures else F.col(c) for c in g.columns if c != CHUNK]
-    return a.select(*cols)
+    return a.select(*cols, *([CHUNK] if keep_chunk else []))
 
 
 def forward_fill(g: DataFrame, spec: SeriesSpec = TURBINES, name: str = "prev_value") -> DataFrame:

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from anemo.functions.columns import exceeds, utc_date
+from anemo.operators.grid import CHUNK
 from anemo.spec import TURBINES, SeriesSpec
 
 DATE = "date"
@@ -157,18 +158,27 @@ def anomaly_counts(
 ) -> DataFrame:
     """Per series and day: rows, rows strictly above mean + k sd, rows strictly below.
 
-    Both counts are 0 on days whose deviation is null or whose min equals max.
+    Both counts are 0 on days whose deviation is null or whose min equals max. Without
+    ``stats``, the rows' own statistics are a window over each day, so the rows are computed
+    only once. Rows that still have the time chunk of their grid keep its partitioning.
     """
+    value, within = F.col(spec.target).cast("double"), list(spec.keys)
     if stats is None:
-        stats = daily_summary(rows, spec)
-    joined, st = _join_stats(rows, stats, spec)
-    value = F.col(spec.target).cast("double")
+        if CHUNK in rows.columns and spec.chunk_hours % 24 == 0:
+            within.append(CHUNK)  # whole days lie in one chunk
+        day = Window.partitionBy(*within, "__date")
+        st = {"avg": F.avg(value), "stddev": F.stddev_samp(value), "min": F.min(value), "max": F.max(value)}
+        joined = rows.withColumn("__date", utc_date(spec.ts)).select("*", *[c.over(day).alias(f"__{n}") for n, c in st.items()])
+        st = {n: F.col(f"__{n}") for n in st}
+    else:
+        joined, st = _join_stats(rows, stats, spec)
     args = (st["avg"], st["stddev"], st.get("min"), st.get("max"), k)
-    return joined.groupBy(*spec.keys, F.col("__date").alias(DATE)).agg(
+    counts = joined.groupBy(*within, F.col("__date").alias(DATE)).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(anomaly_flag(value, *args, side="upper")).alias("high"),
         F.count_if(anomaly_flag(value, *args, side="lower")).alias("low"),
     )
+    return counts.drop(CHUNK)
 
 
 def anomaly_rate_by_date(counts: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:

@@ -44,32 +44,31 @@ def masked_grid(
 
 
 def clean_series(
-    rows: DataFrame, spec: SeriesSpec = TURBINES, mask: str = "exact", relative_error: float = 0.05
+    rows: DataFrame, spec: SeriesSpec = TURBINES, mask: str = "exact", relative_error: float = 0.05, keep_chunk: bool = False
 ) -> DataFrame:
     """Grid every series, mask pooled outliers (``mask``: exact, approx or none) and fill
     every measure by positional linear interpolation.
 
     ``rows`` are series rows: complete keys, NaN already read as null
-    (:func:`anemo.operators.readings.series_rows`). Columns: ts, keys, measures.
+    (:func:`anemo.operators.readings.series_rows`). Columns: ts, keys, measures, and the time
+    chunk with ``keep_chunk`` (see :func:`~anemo.operators.impute.interpolate`).
     """
-    return interpolate(masked_grid(rows, spec, mask, relative_error), spec)
-
-
-def null_cells(df: DataFrame, columns: list[str]) -> DataFrame:
-    total = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("bigint") for c in columns])
-    return df.agg(F.coalesce(F.sum(total), F.lit(0)).cast("bigint").alias("nulls"))
+    return interpolate(masked_grid(rows, spec, mask, relative_error), spec, keep_chunk=keep_chunk)
 
 
 def null_audit(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
     """Null cells over ts, keys and measures at each cleaning stage.
 
     Stages: input (the series rows), gridded, masked (fences over the gridded rows)
-    and filled. Four one-row aggregates in one union.
+    and filled. Each row carries how many nulls it had before and after masking through the
+    fill, so one aggregate over the filled rows counts three stages.
     """
     cols = [spec.ts, *spec.keys, *spec.measures]
-    gridded = gridded_chunks(rows, spec)
-    masked = mask_outliers(gridded, fences(on_grid_readings(rows, spec), spec), spec=spec)
-    filled = interpolate(masked, spec)
-    stages = [("input", rows), ("gridded", gridded), ("masked", masked), ("filled", filled)]
-    parts = [null_cells(df, cols).select(F.lit(name).alias("stage"), "nulls") for name, df in stages]
-    return reduce(DataFrame.unionByName, parts)
+    nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("bigint") for c in cols])
+    total = lambda c, name: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name)
+    gridded = gridded_chunks(rows, spec).withColumn("__gridded", nulls)
+    masked = mask_outliers(gridded, fences(on_grid_readings(rows, spec), spec), spec=spec).withColumn("__masked", nulls)
+    stages = ["gridded", "masked", "filled"]
+    counts = interpolate(masked, spec).agg(total("__gridded", "gridded"), total("__masked", "masked"), total(nulls, "filled"))
+    each = F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("nulls")) for s in stages]))
+    return rows.agg(total(nulls, "nulls")).select(F.lit("input").alias("stage"), "nulls").unionByName(counts.select(each.alias("s")).select("s.*"))

@@ -80,8 +80,12 @@ def _per_batch_writer(path: str):
     return write
 
 
-def _latest_versions(spark: SparkSession, path: str, keys: list[str], value_cols: list[str]) -> DataFrame:
-    """Per key, the values written by the latest batch (from per-batch folders)."""
+def _latest_versions(like: DataFrame, path: str, keys: list[str], value_cols: list[str]) -> DataFrame:
+    """Per key, the values written by the latest batch (from per-batch folders). Where no batch
+    has been written yet, an empty frame with the columns of ``like``."""
+    spark = like.sparkSession
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], like.schema).select(*keys, *value_cols)
     updates = spark.read.parquet(path)
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.struct(BATCH, ATTEMPT)).alias("__v"))
     return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in value_cols])
@@ -144,20 +148,31 @@ def daily_summary_stream(
     )
     updates = os.path.join(out_dir, "updates")
     _run(agg.writeStream.outputMode("update").foreachBatch(_per_batch_writer(updates)), os.path.join(out_dir, "checkpoint"))
-    return _latest_versions(spark, updates, [*spec.keys, DATE], list(n.values()))
+    return _latest_versions(agg, updates, [*spec.keys, DATE], list(n.values()))
 
 
 def key_repeats_stream(
     spark: SparkSession, source_dir: str, out_dir: str, spec: SeriesSpec = TURBINES, source_col: str = "source_file", files_per_batch: int = 8
 ) -> DataFrame:
-    """Keys occurring in more than one streamed row: rows and distinct source files."""
+    """Keys occurring in more than one streamed row: rows and distinct source files.
+
+    Every batch writes its own counts, which are added up on reading. So the stream keeps no
+    state, and a re-send is found however much later it comes."""
     key = [*spec.keys, spec.ts]
-    rows = reading_stream(spark, source_dir, files_per_batch).filter(has_series_key(spec))
-    per_file = rows.groupBy(*key, source_col).agg(F.count(F.lit(1)).alias("__n"))
-    updates = os.path.join(out_dir, "updates")
-    _run(per_file.writeStream.outputMode("update").foreachBatch(_per_batch_writer(updates)), os.path.join(out_dir, "checkpoint"))
-    latest = _latest_versions(spark, updates, [*key, source_col], ["__n"])
-    out = latest.groupBy(*key).agg(F.sum("__n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("files"))
+    counted = os.path.join(out_dir, "counts")
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        per_file = batch.filter(has_series_key(spec)).groupBy(*key, source_col).agg(F.count(F.lit(1)).alias("__n"))
+        per_file.write.parquet(_attempt_folder(counted, batch_id))
+
+    stream = reading_stream(spark, source_dir, files_per_batch)
+    _run(stream.writeStream.foreachBatch(count_batch), os.path.join(out_dir, "checkpoint"))
+    if path_exists(spark, counted):
+        counts = _last_attempts(spark.read.parquet(counted))
+    else:
+        counts = spark.createDataFrame([], stream.schema).withColumn("__n", F.lit(0))
+    per_file = counts.groupBy(*key, source_col).agg(F.sum("__n").alias("__n"))
+    out = per_file.groupBy(*key).agg(F.sum("__n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("files"))
     return out.filter(F.col("rows") > 1)
 
 
@@ -168,6 +183,8 @@ def null_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, files
     updates = os.path.join(out_dir, "updates")
     _run(counts.writeStream.outputMode("update").foreachBatch(_per_batch_writer(updates)), os.path.join(out_dir, "checkpoint"))
     cols = RAW_READINGS_SCHEMA.fieldNames()
+    if not path_exists(spark, updates):
+        return null_counts(spark.createDataFrame([], RAW_READINGS_SCHEMA))
     latest = spark.read.parquet(updates).agg(F.max_by(F.struct(*cols), F.struct(BATCH, ATTEMPT)).alias("__v"))
     return latest.select(*[F.col(f"__v.{c}").alias(c) for c in cols])
 

@@ -98,3 +98,21 @@ def test_empty_batch_writes_nothing(spark, tmp_path):
     IngestRun(spark, raw, stores, QUARANTINING).run()
     old = raw.filter("timestamp < '2025-01-01 12:00:00'")
     assert IngestRun(spark, old, stores, QUARANTINING).run().count() == 0
+
+
+def test_audit_counts_repeated_rows(spark, tmp_path):
+    # One key in conflict, delivered three times in all; one off-grid reading delivered twice.
+    half = ts(1, 0) + dt.timedelta(hours=3, minutes=30)
+    raw = _delivery(spark, [(ts(1, 10), 1, 5.0, 90.0, 999.0)] * 2 + [(half, 1, 5.0, 90.0, 1.0)])
+    run = IngestRun(spark, raw, _stores(tmp_path), QUARANTINING)
+    steps = {r["step"]: r["rows"] for r in run.audit(run.run()).collect()}
+    assert steps["read"] == raw.count() and steps["null_key"] == 1 and steps["batch"] == raw.count() - 1
+    assert (steps["quarantined"], steps["off_grid"], steps["appended"]) == (3, 2, 96)
+
+
+def test_retried_run_quarantines_once(spark, tmp_path):
+    stores = _stores(tmp_path)
+    raw = _delivery(spark, [(ts(1, 10), 1, 5.0, 90.0, 999.0)])
+    IngestRun(spark, raw, stores, QUARANTINING).prepare()
+    IngestRun(spark, raw, stores, QUARANTINING).run()
+    assert spark.read.parquet(stores.quarantine).count() == 2

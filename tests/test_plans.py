@@ -36,3 +36,14 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     plan = _plan(jobs.daily_power_summary(spark, os.path.join(data_dir, "sf0.001")))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scan and all("source_file" not in line and "wind_speed" not in line for line in scan)
+
+
+def test_daily_counts_fill_the_series_once(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    once = _grid_steps(jobs.cleaned_readings(spark, folder))
+    assert _grid_steps(jobs.cleaned_anomaly_counts(spark, folder)) == _grid_steps(jobs.fleet_anomaly_rate(spark, folder)) == once
+
+
+def _grid_steps(df) -> int:
+    """How many times a plan builds the grid."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("Generate explode")

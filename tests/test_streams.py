@@ -79,3 +79,22 @@ def test_summary_stream_replays_a_batch_whose_commit_is_missing(spark, tmp_path)
         if os.path.exists(commit):
             os.remove(commit)
     assert file_streams.daily_summary_stream(spark, src, out).collect() == first
+
+
+def test_re_sends_are_found_batches_later_without_state(spark, tmp_path):
+    src, out = str(tmp_path / "files"), str(tmp_path / "out")
+    # Made-up deliveries, one file for each batch; the last re-sends readings of the first.
+    waves = [_day(d, [1.0, 2.0], name=f"f{d}") for d in (1, 2, 3, 4)] + [_day(1, [1.0], name="again") * 2]
+    for i, rows in enumerate(waves):
+        raw_frame(spark, rows).coalesce(1).write.mode("append").parquet(os.path.join(src, f"wave={i}"))
+    got = file_streams.key_repeats_stream(spark, src, out, files_per_batch=1).collect()
+    assert [(r["turbine_id"], r["rows"], r["files"]) for r in got] == [(1, 3, 2)]
+    assert not os.path.exists(os.path.join(out, "checkpoint", "state"))
+
+
+def test_streams_without_any_delivery(spark, tmp_path):
+    src = str(tmp_path / "files")
+    os.makedirs(src)
+    assert file_streams.daily_summary_stream(spark, src, str(tmp_path / "a")).isEmpty()
+    assert file_streams.key_repeats_stream(spark, src, str(tmp_path / "b")).isEmpty()
+    assert [set(r) for r in file_streams.null_counts_stream(spark, src, str(tmp_path / "c")).collect()] == [{0}]
