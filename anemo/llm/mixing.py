@@ -9,11 +9,13 @@ or 1. At most two documents of a group stay undecided.
 
 Each source is dealt into groups of bounded size, which Spark balances in parallel. The
 few undecided documents of all groups are dealt and balanced again, until one group for
-each source is left; there the last two documents land.
+each source is left. There a few documents of all sizes wait until the others are settled,
+and land together on the choice that comes nearest to the target.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from anemo.session import saved
 #: Documents that one task balances at a time, about.
 GROUP_ROWS = 5_000
 UNDECIDED = 1e-9
+#: Documents of a source that are decided together in the end.
+LANDING = 16
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat: float = 3.0) -> DataFrame:
@@ -78,16 +82,20 @@ def _flight(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _land(group: pd.DataFrame) -> pd.DataFrame:
-    """Balance a source's last group, then decide the two rows left so that the words
-    taken miss their expectation by as little as possible."""
-    group = _flight(group)
-    left = [k for k, p in zip(group.index, group["chance"]) if 0 < p < 1]
-    if left:
-        size, chance = group.loc[left, "size"].tolist(), group.loc[left, "chance"].tolist()
-        want = sum(s * p for s, p in zip(size, chance))
-        options = [[n >> k & 1 for k in range(len(left))] for n in range(1 << len(left))]
-        best = min(options, key=lambda o: (abs(sum(s * x for s, x in zip(size, o)) - want), o))
-        group.loc[left, "chance"] = [float(x) for x in best]
+    """Balance a source's last group, all but LANDING rows of all sizes. These and the two rows
+    still undecided are then taken so that the words miss their expectation by as little as
+    possible; among equally good choices, the number of documents decides."""
+    group = group.sort_values(["size", "dice", "id"], kind="stable")
+    kept = np.zeros(len(group), bool)
+    kept[np.linspace(0, len(group) - 1, LANDING).astype(int)] = True
+    group = pd.concat([group[kept], _flight(group[~kept])])
+    left = group.index[(group["chance"] > 0) & (group["chance"] < 1)]
+    size, chance = group.loc[left, "size"].to_numpy(float), group.loc[left, "chance"].to_numpy(float)
+    words, rows = np.zeros(1), np.zeros(1)
+    for s in size:
+        words, rows = np.concatenate((words, words + s)), np.concatenate((rows, rows + 1))
+    best = int(np.argmin(abs(words - size @ chance) + 1e-3 * abs(rows - chance.sum())))
+    group.loc[left, "chance"] = [float(best >> k & 1) for k in range(len(left))]
     return group
 
 

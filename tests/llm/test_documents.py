@@ -69,6 +69,20 @@ def test_mix_meets_its_targets(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_of_few_documents_takes_the_best_choice(docs):
+    """Against every choice of documents, each taken the rate's whole part or once more."""
+    by_source = collections.defaultdict(list)
+    for r in mixing.mix_sources(docs).collect():
+        by_source[r["source_size"], r["target"]].append(r)
+    for (total, target), of in by_source.items():
+        rate = min(target / total, 3) if total else 0
+        sums = {0}
+        for r in of:
+            whole = int(rate + 1e-12) * r["size"]
+            sums = {s + whole + extra for s in sums for extra in {0, r["size"] if rate % 1 > 1e-9 else 0}}
+        assert abs(sum(r["copies"] * r["size"] for r in of) - target) <= min(abs(s - target) for s in sums) + 1e-6
+
+
 def test_shards(docs, empty):
     got = sharding.assign_shards(docs.unionByName(docs.limit(3)), 4).collect()
     slots = collections.defaultdict(list)
