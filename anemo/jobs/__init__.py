@@ -341,16 +341,15 @@ def cross_batch_fill(spark: SparkSession, folder: str) -> DataFrame:
         .withColumnRenamed("power_output", "history_fill")
     )
     observed = gridded.select(TURBINE_ID, TIMESTAMP, "power_output")
-    # Repeated readings at one grid hour would make the join ambiguous, so each side
-    # is reduced to one row per hour first (the hour's rows are then equal anyway
-    # when observed, and imputed hours have a single row).
+    # Repeated readings at one grid hour would make the join ambiguous, so each side is
+    # reduced to one row per hour first. An hour that any of them observed is not filled.
     key = [TURBINE_ID, TIMESTAMP]
     per_hour = lambda df, c: df.groupBy(*key).agg(F.min(c).alias(c))
     return (
         per_hour(observed, "power_output")
         .join(per_hour(alone, "batch_fill"), key)
         .join(per_hour(with_history, "history_fill"), key)
-        .select(*key, F.col("power_output").alias("observed"), "batch_fill", "history_fill")
+        .select(*key, F.col("power_output").alias("observed"), *[F.coalesce("power_output", c).alias(c) for c in ("batch_fill", "history_fill")])
     )
 
 

@@ -72,5 +72,6 @@ hist AS (
 obs AS (SELECT turbine_id, timestamp, min(power_output) AS observed FROM g GROUP BY ALL),
 a AS (SELECT turbine_id, timestamp, min(filled) AS batch_fill FROM alone GROUP BY ALL),
 h AS (SELECT turbine_id, timestamp, min(filled) AS history_fill FROM hist WHERE NOT anchor GROUP BY ALL)
-SELECT obs.turbine_id, obs.timestamp, obs.observed, a.batch_fill, h.history_fill
+SELECT obs.turbine_id, obs.timestamp, obs.observed,
+       coalesce(obs.observed, a.batch_fill) AS batch_fill, coalesce(obs.observed, h.history_fill) AS history_fill
 FROM obs JOIN a USING (turbine_id, timestamp) JOIN h USING (turbine_id, timestamp)
