@@ -21,6 +21,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+#: Spark's switch for removing shuffle files as soon as the job that wrote them has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings above to a session and make sure it has a checkpoint folder."""
@@ -59,9 +62,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Write a frame to the shared work folder and read it back, which cuts its lineage
-    and lets several later jobs read it without computing it again."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    and lets several later jobs read it without computing it again. With
+    ``free_shuffles`` the write's shuffle files are removed at its end, so a chain of such
+    steps needs the disk of one."""
+    path, conf = work_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, str(free_shuffles).lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
