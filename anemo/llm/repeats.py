@@ -8,7 +8,8 @@ anchor with its surroundings stands for all windows around it:
 * surroundings that occur again as a whole make all those windows repeated;
 * an anchor that occurs nowhere else makes none of them repeated;
 * the rest, mostly where a repeated passage begins or ends, is split into ranges of
-  windows, which are settled in the same way, and at last into single windows.
+  windows, which are settled in the same way, then into shorter ones, and at last into
+  single windows.
 
 Each step counts hashes, combined before the shuffle, so a passage that a large part of
 all documents share costs no more than others and never meets in one task.
@@ -29,8 +30,8 @@ from anemo.session import saved
 
 #: Bytes that are searched for anchors together.
 TOGETHER_BYTES = 2 << 20
-#: Windows in a range of the middle step.
-RANGE = 25
+#: Windows in a range of each later step; each number divides the one before.
+RANGES = (25, 5, 1)
 _BASE = 0x9E3779B97F4A7C15
 _M1 = np.uint64(0xFF51AFD7ED558CCD)
 
@@ -119,19 +120,22 @@ def _anchors(length: int):
 
 
 def _settle(items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split items by whether their whole string occurs again: those that do, and those
-    that do not although their core does. ``items`` has core, whole and times (how many
-    places an item stands for)."""
-    classes = items.groupBy("core", "whole").agg(F.sum("times").alias("of_whole"))
-    cores = classes.groupBy("core").agg(F.count(F.lit(1)).alias("kinds"))
-    known = items.join(classes, ["core", "whole"]).join(cores, "core")
-    return known.filter("of_whole > 1"), known.filter("kinds > 1")
+    """Split ranges by whether their whole string occurs again: those that are covered by
+    that, and those that stay open because others share only their core. ``times`` is how
+    many places a range stands for; one above 1 is covered already. Of equal open ranges
+    one goes on for all."""
+    classes = items.groupBy("core", "whole").agg(F.sum("times").alias("of_whole"), *[F.min(c).alias(c) for c in ("context_no", "low", "high")])
+    cores = classes.groupBy("core").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
+    again = classes.filter("of_whole > 1").select("core", "whole")
+    covered = items.filter("times = 1").join(again, ["core", "whole"], "left_semi").select("context_no", "low", "high")
+    return covered, classes.join(cores, "core", "left_semi").select("context_no", "low", "high", F.col("of_whole").alias("times"))
 
 
 def _ranges(width: int, length: int) -> Column:
-    """The windows of ``context`` in ranges of ``width``, laid out from the anchor so that
-    equal windows fall into equal ranges. ``core`` hashes what all windows of a range
-    share, ``whole`` what they cover; a range at the end of a text may have fewer."""
+    """The windows of ``context`` from ``low`` to ``high``, counted from the anchor, in
+    ranges of ``width``, so that equal windows fall into equal ranges. ``core`` hashes what
+    all windows of a range share, ``whole`` what they cover; a range at the end of a text
+    may have fewer."""
     left, starts = F.col("left"), F.octet_length("context") - length + 1
 
     def one(grid: Column) -> Column:
@@ -139,57 +143,49 @@ def _ranges(width: int, length: int) -> Column:
         part = lambda begin, end: F.xxhash64(F.substring("context", begin + 1, end - begin))
         core = F.xxhash64(part(grid + left + width - 1, grid + left + length), grid)
         whole_range = F.xxhash64(part(low, high + length), low - left, high - left)
-        return F.struct(low.cast("int").alias("low"), high.cast("int").alias("high"), core.alias("core"), whole_range.alias("whole"))
+        return F.struct((low - left).cast("int").alias("low"), (high - left).cast("int").alias("high"), core.alias("core"), whole_range.alias("whole"))
 
-    first = (F.floor(-left / width) * width).cast("int")
-    return F.filter(F.transform(F.sequence(first, F.lit(0), F.lit(width)), one), lambda r: r["low"] <= r["high"])
+    first = (F.floor(F.col("low") / width) * width).cast("int")
+    return F.filter(F.transform(F.sequence(first, F.col("high"), F.lit(width)), one), lambda r: r["low"] <= r["high"])
 
 
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """(id, copy, spans) of every row of (id, copy, text) with repeated windows; a span is
     a stretch of bytes from ``begin`` to ``end`` that repeated windows cover."""
-    anchors = saved(
-        rows.mapInArrow(_anchors(length), "id bigint, copy bigint, at array<int>, key array<bigint>, around array<bigint>"), "anchors"
-    )
-    each = anchors.select("id", "copy", F.explode(F.arrays_zip("at", "key", "around")).alias("a")).select("id", "copy", "a.at", "a.key", "a.around")
-    classes = each.groupBy("key", "around").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "copy", "at")).alias("first"))
+    found = rows.mapInArrow(_anchors(length), "id bigint, copy bigint, at array<int>, key array<bigint>, around array<bigint>")
+    anchors = saved(found.withColumn("row", F.monotonically_increasing_id()), "anchors", True)
+    names = anchors.select("row", "id", "copy")
+    each = anchors.select("row", F.explode(F.arrays_zip("at", "key", "around")).alias("a")).select("row", "a.at", "a.key", "a.around")
+    classes = each.groupBy("key", "around").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "at")).alias("first"))
     kinds = classes.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.sum("times").alias("all"))
-    known = saved(classes.join(kinds.filter("all > 1"), "key"), "anchor-classes")
+    known = saved(classes.join(kinds.filter("all > 1"), "key"), "anchor-classes", True)
 
     reach = length - length // 2
     again = each.join(known.filter("times > 1").select("key", "around"), ["key", "around"])
-    again = again.select("id", "copy", F.greatest(F.col("at") - reach, F.lit(0)).alias("begin"), (F.col("at") + length).alias("end"))
+    spans = again.select("row", F.greatest(F.col("at") - reach, F.lit(0)).alias("begin"), (F.col("at") + length).alias("end"))
 
     # The surroundings of one anchor of each kind, where several kinds share an anchor.
-    wanted = known.filter("kinds > 1").select("first.id", "first.copy", "first.at", "times")
-    wanted = wanted.groupBy("id", "copy").agg(F.collect_list(F.struct("at", "times")).alias("anchors"))
+    wanted = known.filter("kinds > 1").select("first.row", "first.at", "times")
+    wanted = wanted.groupBy("row").agg(F.collect_list(F.struct("at", "times")).alias("anchors")).join(names, "row")
     data = F.encode("text", "UTF-8")
-    open_rows = rows.join(wanted, ["id", "copy"]).select("id", "copy", data.alias("data"), F.explode("anchors").alias("a"))
-    left = F.greatest(F.col("a.at") - reach, F.lit(0))
-    contexts = saved(
-        open_rows.select(
-            "id", "copy", left.alias("from"), (F.col("a.at") - left).alias("left"), "a.times",
-            F.substring("data", left + 1, F.col("a.at") + length - left).alias("context"),
-        ),
-        "contexts",
-    )
+    open_rows = rows.join(wanted, ["id", "copy"]).select("row", data.alias("data"), F.explode("anchors").alias("a"))
+    left = F.least(F.col("a.at"), F.lit(reach))
+    around = F.substring("data", F.col("a.at") - left + 1, left + length)
+    contexts = open_rows.select("row", "a.at", "a.times", left.alias("left"), around.alias("context")).filter(F.octet_length("context") >= length)
+    contexts = saved(contexts.withColumn("context_no", F.monotonically_increasing_id()), "contexts", True)
+
     # Only hashes of the ranges are kept and shuffled, not the bytes that they overlap in.
-    place = ["id", "copy", "from", "left"]
-    ranges = saved(contexts.select(*place, "times", F.explode(_ranges(RANGE, length)).alias("r")).select(*place, "times", "r.*"), "ranges")
-    covered, undecided = _settle(ranges)
-    begin = F.col("from") + F.col("low")
-    covered = covered.select("id", "copy", begin.alias("begin"), (F.col("from") + F.col("high") + length).alias("end"))
-    window = lambda i: F.xxhash64(F.substring("context", i + 1, F.lit(length)))
-    single = undecided.select(*place, "low", "high").join(contexts, place).select(
-        "id", "copy", F.col("from").alias("begin"), "times",
-        F.explode(F.transform(F.sequence("low", "high"), lambda i: F.struct(i.alias("i"), window(i).alias("window")))).alias("w"),
-    ).select("id", "copy", "begin", "times", "w.i", "w.window")
-    # The same place can come from two anchors, so places are counted once.
-    single = saved(single.groupBy("id", "copy", (F.col("begin") + F.col("i")).alias("begin"), "window").agg(F.max("times").alias("times")), "windows")
-    twice = single.groupBy("window").agg(F.sum("times").alias("n")).filter("n > 1").select("window")
-    alone = single.join(twice, "window").select("id", "copy", "begin", (F.col("begin") + length).alias("end"))
-    spans = again.unionByName(covered).unionByName(alone)
-    return spans.groupBy("id", "copy").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    last = F.least(F.lit(0), F.octet_length("context") - length - F.col("left"))
+    undecided = contexts.withColumn("low", -F.col("left")).withColumn("high", last)
+    for step, width in enumerate(RANGES):
+        if step:
+            undecided = undecided.join(contexts.select("context_no", "left", "context"), "context_no")
+        ranges = undecided.select("context_no", "times", F.explode(_ranges(width, length)).alias("r")).select("context_no", "times", "r.*")
+        covered, undecided = _settle(saved(ranges, f"ranges-of-{width}", True))
+        places = covered.join(contexts.select("context_no", "row", "at"), "context_no")
+        spans = spans.unionByName(places.select("row", (F.col("at") + F.col("low")).alias("begin"), (F.col("at") + F.col("high") + length).alias("end")))
+    spans = spans.join(names, "row").groupBy("id", "copy").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    return saved(spans, "spans", True)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

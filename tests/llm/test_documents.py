@@ -121,6 +121,26 @@ def test_repeated_passages(docs, empty, rows):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_passages_cut_at_any_place(spark):
+    pool, pick = [made_up(f"pool{i}", 60) for i in range(4)], random.Random(5)
+    texts = []
+    for i in range(80):
+        parts = [made_up(f"own{i}", pick.randrange(12))]
+        for _ in range(pick.randrange(4)):
+            source, begin = pick.choice(pool), pick.randrange(250)
+            parts += [source[begin : begin + pick.randrange(40, 200)], made_up(f"gap{i}", pick.randrange(3))]
+        texts.append("".join(parts))
+    length = 60
+    windows = collections.Counter(t[k : k + length] for t in texts for k in range(len(t) - length + 1))
+    got = by_id(repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), length))
+    removed = 0
+    for i, t in enumerate(texts):
+        gone = {k + j for k in range(len(t) - length + 1) if windows[t[k : k + length]] > 1 for j in range(length)}
+        assert got[i]["kept"].decode() == "".join(c for k, c in enumerate(t) if k not in gone)
+        removed += len(gone)
+    assert removed > 2000
+
+
 def test_fingerprints(docs, empty, rows):
     got = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(docs).collect()}
     order = sorted(((i, t or "") for i, t, *_ in rows), reverse=True)
