@@ -69,7 +69,7 @@ def saved(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     steps needs the disk of one."""
     path, conf = work_dir(df.sparkSession, name), df.sparkSession.conf
     before = conf.get(FREE_SHUFFLES, "false")
-    conf.set(FREE_SHUFFLES, str(free_shuffles).lower())
+    conf.set(FREE_SHUFFLES, "true" if free_shuffles else before)
     try:
         df.write.parquet(path)
     finally:
