@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from anemo.functions.columns import to_cents
 from anemo.operators import grid, impute, incremental, outliers, quality, stats
+from anemo.operators.distributions import distance_from_all
 from anemo.operators.episodes import episodes
+from anemo.operators.frozen import frozen_spells
+from anemo.operators.hourly import hourly_means
 from anemo.operators.power_curve import power_curve_drift
 from anemo.operators.readings import invalid_key_rows, select_columns, series_rows
 from anemo.plans import cleaning, store_audit
@@ -367,6 +370,26 @@ def stored_anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return episodes(flagged.filter("is_anomaly"))
 
 
+def frozen_sensor_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells in which a sensor repeated one value over six or more clock hours: faults that
+    neither the fences nor the anomaly flags find."""
+    return frozen_spells(_series(spark, folder), min_hours=6)
+
+
+def clock_hour_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of any rate condensed to one row per turbine and clock hour, outliers left
+    out, so that turbines with a high rate or an odd start keep what the grid drops."""
+    rows = _series(spark, folder)
+    means = hourly_means(rows, cleaning.fences(rows, mode="exact"))
+    return means.select(TURBINE_ID, TIMESTAMP, "readings", *MEASURES)
+
+
+def distance_from_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each turbine's values differ from the fleet's, and how many readings it loses
+    to the pooled fences but would keep under its own."""
+    return distance_from_all(_series(spark, folder))
+
+
 def reading_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The raw readings with only the five reading columns, in file order (what the
     readings store receives before its own columns are added)."""

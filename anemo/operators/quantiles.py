@@ -33,6 +33,18 @@ def quantiles_by(rows: DataFrame, groups: Sequence[str], value: str, fractions:
 
 def quantiles_of_counts(counts: DataFrame, groups: Sequence[str], value: str, fractions: dict[str, float]) -> DataFrame:
     """:func:`quantiles_by` from what :func:`value_counts` returns."""
+    return quantiles_of_ranks(value_ranks(counts, groups, value), groups, value, fractions)
+
+
+def quantiles_of_ranks(ranks: DataFrame, groups: Sequence[str], value: str, fractions: dict[str, float]) -> DataFrame:
+    """:func:`quantiles_by` from what :func:`value_ranks` returns."""
+    reached = [F.min(F.when(F.col("rank") >= F.ceil(F.col("n") * q), F.col(value))).alias(name) for name, q in fractions.items()]
+    return ranks.groupBy(*groups, "n").agg(*reached)
+
+
+def value_ranks(counts: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """What :func:`value_counts` returns, with ``rank``, how many values of the group do not
+    exceed this one, and ``n``, how many the group has."""
     groups = list(groups)
     # A written table fixes which task holds which stretch.
     spread = saved(counts.orderBy(*groups, value).withColumn("__part", F.spark_partition_id()), "ranked-values")
@@ -46,6 +58,4 @@ def quantiles_of_counts(counts: DataFrame, groups: Sequence[str], value: str, fr
     same = F.lit(True)
     for g in groups:
         same = same & F.col(g).eqNullSafe(F.col(f"__{g}"))
-    rank = F.col("__rank") - F.col("__below")
-    reached = [F.min(F.when(rank >= F.ceil(F.col("n") * q), F.col(value))).alias(name) for name, q in fractions.items()]
-    return ranked.join(sizes, same).groupBy(*groups, "n").agg(*reached)
+    return ranked.join(sizes, same).select(*groups, value, "n_equal", (F.col("__rank") - F.col("__below")).alias("rank"), "n")
