@@ -21,6 +21,7 @@ from anemo.functions.columns import to_cents
 from anemo.operators import grid, impute, incremental, outliers, quality, stats
 from anemo.operators.distributions import distance_from_all
 from anemo.operators.episodes import episodes
+from anemo.operators.fill_error import gap_fill_error
 from anemo.operators.frozen import frozen_spells
 from anemo.operators.hourly import hourly_means
 from anemo.operators.power_curve import power_curve_drift
@@ -390,6 +391,12 @@ def distance_from_fleet(spark: SparkSession, folder: str) -> DataFrame:
     return distance_from_all(_series(spark, folder))
 
 
+def fill_error_by_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """How far filled values miss the true ones for gaps of 1 to 24 hours, to tell up to which
+    length filled hours can be trusted."""
+    return gap_fill_error(cleaning.masked_grid(_series(spark, folder)))
+
+
 def reading_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The raw readings with only the five reading columns, in file order (what the
     readings store receives before its own columns are added)."""

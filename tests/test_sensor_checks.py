@@ -1,10 +1,11 @@
-"""Frozen sensors, means per clock hour and distances from the fleet, on small rows."""
+"""Frozen sensors, means per clock hour, distances from the fleet and errors of filled gaps."""
 
 import datetime as dt
 
 import pytest
 
 from anemo.operators.distributions import distance_from_all
+from anemo.operators.fill_error import gap_fill_error
 from anemo.operators.frozen import frozen_spells
 from anemo.operators.hourly import hourly_means
 from anemo.spec import TURBINES
@@ -58,6 +59,28 @@ def test_distance_from_fleet(spark):
     assert [tuple(r) for r in alone] == [(2, "power_output", 4, 0.0, 1, 1)]
 
 
+@pytest.mark.parametrize("chunk", [2, 24 * 28])
+def test_gap_fill_error(spark, chunk):
+    series = {1: [0.0, 5.0, 2.0, 3.0, None, 8.0, 1.0, 6.0], 2: [4.0, 4.0]}
+    rows = [(k, ts(30, 20) + h * HOUR, v) for k, values in series.items() for h, v in enumerate(values)]
+    errors = {n: [] for n in (1, 2, 5)}
+    for values in series.values():
+        for n, found in errors.items():
+            for a in range(len(values) - n - 1):
+                part = values[a : a + n + 2]
+                if None not in part:
+                    fill = [part[0] + (part[-1] - part[0]) * i / (n + 1) for i in range(1, n + 1)]
+                    found.append([(abs(x - f), abs(x - part[0])) for x, f in zip(part[1:-1], fill)])
+    got = gap_fill_error(series_frame(spark, rows), (1, 2, 5), TURBINES.with_(chunk_hours=chunk)).collect()
+    assert len(got) == 9 and {r["trials"] for r in got if r["measure"] != "power_output"} == {0}
+    for r in got:
+        if r["measure"] == "power_output":
+            found = [e for trial in errors[r["gap_rows"]] for e in trial]
+            means = [sum(e) / len(e) for e in zip(*found)] or [None, None]
+            assert r["trials"] == len(errors[r["gap_rows"]])
+            assert [r["mean_error"], r["hold_error"]] == (pytest.approx(means) if found else means)
+
+
 def test_empty_tables(spark):
     none = series_frame(spark, [])
     assert frozen_spells(none).isEmpty() and hourly_means(none, OPEN).isEmpty() and distance_from_all(none).isEmpty()
