@@ -24,7 +24,7 @@ from anemo.operators.episodes import episodes
 from anemo.operators.fill_error import gap_fill_error
 from anemo.operators.frozen import frozen_spells
 from anemo.operators.hourly import hourly_means
-from anemo.operators.power_curve import power_curve_drift
+from anemo.operators.power_curve import power_curve_drift, with_expected_power
 from anemo.operators.readings import invalid_key_rows, select_columns, series_rows
 from anemo.plans import cleaning, store_audit
 from anemo.plans.store_maintenance import read_by_date, write_by_date
@@ -364,6 +364,13 @@ def turbine_power_drift(spark: SparkSession, folder: str) -> DataFrame:
     return power_curve_drift(new, tables.stored_readings(spark, folder))
 
 
+def new_readings_with_expected_power(spark: SparkSession, folder: str) -> DataFrame:
+    """New readings next to the power that their turbine's stored history gives at the same
+    wind speed, to replace missing or wrong values."""
+    new = new_readings(spark, folder).filter("turbine_id IS NOT NULL AND timestamp IS NOT NULL")
+    return with_expected_power(new.select(TIMESTAMP, TURBINE_ID, "wind_speed", "power_output"), tables.stored_readings(spark, folder))
+
+
 def stored_anomaly_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Unbroken spells of anomalous hours in the readings store, as a work list for
     maintenance. Readings that were stored without a flag get one first."""
