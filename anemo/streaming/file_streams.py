@@ -1,29 +1,32 @@
 """Structured Streaming over a folder of delivered reading files.
 
-Every job reads the folder as a file stream (``maxFilesPerTrigger`` files per
-micro-batch), keeps its progress in a checkpoint folder and runs with the
-``availableNow`` trigger: it processes what has arrived and stops, and a restart with
-the same checkpoint resumes after the last finished batch, neither losing nor
-repeating a file.
+Every job reads the folder as a file stream, keeps its progress in a checkpoint folder and
+runs with the ``availableNow`` trigger: it processes what has arrived and stops, and a
+restart with the same checkpoint resumes after the last finished batch, neither losing nor
+repeating a file. A micro-batch takes ``files_per_batch`` files, or more where a folder holds
+so many that it would take over ``MOST_BATCHES`` batches: each batch has a fixed cost, which
+would otherwise outgrow the work on the rows.
 
 Results are kept in one of two exactly-once forms:
 
 * a file sink (appends are committed through its metadata log), or
 * per-batch folders written from ``foreachBatch``, one for each attempt: a replayed
   batch id carries the same files and is written again beside what a stopped attempt
-  left; readers take the latest attempt of each batch, or the latest version of each key.
+  left; readers take the latest attempt of each batch.
 
-Stateful aggregations keep one small row per key in the state store. No watermark
-is set where the result must include arbitrarily late rows (such as readings stamped
-by a reset clock years in the past), so such state is kept for good.
+Aggregates are kept as one partial result per batch and merged on reading. So streams need no
+state store, which would write files for every shuffle partition in every batch, and rows count
+however late they arrive (such as readings stamped by a reset clock years in the past).
 """
 
 from __future__ import annotations
 
+import math
 import os
 import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +36,7 @@ from anemo.operators.quality import null_counts
 from anemo.operators.readings import has_series_key, series_rows
 from anemo.operators.stats import DATE, flag_anomalies, stat_names
 from anemo.plans.ingest_run import QUARANTINING, IngestRun, RunOptions, Stores
-from anemo.session import path_exists
+from anemo.session import file_count, path_exists
 from anemo.sources.tables import RAW_READINGS_SCHEMA
 from anemo.spec import TURBINES, SeriesSpec
 
@@ -41,15 +44,19 @@ BATCH, ATTEMPT = "batch_id", "attempt"
 _LANDED_SCHEMA = T.StructType(RAW_READINGS_SCHEMA.fields + [T.StructField(DATE, T.DateType())])
 _FLAGGED_SCHEMA = T.StructType(RAW_READINGS_SCHEMA.fields + [T.StructField("is_anomaly", T.BooleanType())])
 _DAY_MICROS = 86_400_000_000
+#: Micro-batches that a folder of files is read in at most.
+MOST_BATCHES = 8
 
 
 def reading_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 8, schema=RAW_READINGS_SCHEMA) -> DataFrame:
-    """The delivered reading files under ``source_dir`` as a stream."""
+    """The delivered reading files under ``source_dir`` as a stream of at most ``MOST_BATCHES``
+    micro-batches, with ``files_per_batch`` files each if that is enough."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFilesPerTrigger", max(files_per_batch, math.ceil(file_count(spark, source_dir) / MOST_BATCHES)))
         .option("recursiveFileLookup", "false")
         .parquet(source_dir)
+        .select(*schema.fieldNames())
     )
 
 
@@ -71,24 +78,19 @@ def _last_attempts(rows: DataFrame) -> DataFrame:
     return rows.join(last, [BATCH, ATTEMPT], "left_semi")
 
 
-def _per_batch_writer(path: str):
-    """foreachBatch function writing each attempt at a micro-batch to its own folder."""
+def _batch_results(stream: DataFrame, partial: Callable[[DataFrame], DataFrame], out_dir: str) -> DataFrame:
+    """Run a stream, write ``partial`` of every micro-batch and return what all batches gave;
+    an empty frame where no batch has been written yet."""
+    spark, path = stream.sparkSession, os.path.join(out_dir, "partials")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(_attempt_folder(path, batch_id))
+        partial(batch).write.parquet(_attempt_folder(path, batch_id))
 
-    return write
-
-
-def _latest_versions(like: DataFrame, path: str, keys: list[str], value_cols: list[str]) -> DataFrame:
-    """Per key, the values written by the latest batch (from per-batch folders). Where no batch
-    has been written yet, an empty frame with the columns of ``like``."""
-    spark = like.sparkSession
+    _run(stream.writeStream.foreachBatch(write), os.path.join(out_dir, "checkpoint"))
+    schema = partial(spark.createDataFrame([], stream.schema)).schema
     if not path_exists(spark, path):
-        return spark.createDataFrame([], like.schema).select(*keys, *value_cols)
-    updates = spark.read.parquet(path)
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.struct(BATCH, ATTEMPT)).alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in value_cols])
+        return spark.createDataFrame([], schema)
+    return _last_attempts(spark.read.parquet(path)).select(*schema.fieldNames())
 
 
 # --- incremental ingestion --------------------------------------------------------
@@ -121,15 +123,10 @@ def incremental_ingest_stream(
 def latest_marks_stream(
     spark: SparkSession, source_dir: str, stored: DataFrame, out_dir: str, spec: SeriesSpec = TURBINES, files_per_batch: int = 8
 ) -> DataFrame:
-    """Marks kept up to date: stored marks merged with the streamed maxima."""
-    stream = reading_stream(spark, source_dir, files_per_batch).filter(has_series_key(spec))
-    maxima = stream.groupBy(*spec.keys).agg(F.max(spec.ts).alias(MARK))
-    updates = os.path.join(out_dir, "updates")
-    _run(maxima.writeStream.outputMode("update").foreachBatch(_per_batch_writer(updates)), os.path.join(out_dir, "checkpoint"))
-    streamed = spark.read.parquet(updates).select(*spec.keys, MARK) if path_exists(spark, updates) else None
-    both = latest_timestamps(stored, spec)
-    if streamed is not None:
-        both = both.unionByName(streamed)
+    """Marks kept up to date: stored marks merged with the maxima of every micro-batch."""
+    stream = reading_stream(spark, source_dir, files_per_batch)
+    streamed = _batch_results(stream, lambda batch: latest_timestamps(batch.filter(has_series_key(spec)), spec), out_dir)
+    both = latest_timestamps(stored, spec).unionByName(streamed)
     return both.groupBy(*spec.keys).agg(F.max(MARK).alias(MARK))
 
 
@@ -140,15 +137,23 @@ def daily_summary_stream(
     spark: SparkSession, source_dir: str, out_dir: str, spec: SeriesSpec = TURBINES, files_per_batch: int = 8
 ) -> DataFrame:
     """Daily statistics per series maintained over the stream, late rows included."""
-    n = stat_names(spec.target)
-    rows = series_rows(reading_stream(spark, source_dir, files_per_batch), spec)
-    v = F.col(spec.target)
-    agg = rows.groupBy(*spec.keys, utc_date(spec.ts).alias(DATE)).agg(
-        F.min(v).alias(n["min"]), F.max(v).alias(n["max"]), F.avg(v).alias(n["avg"]), F.stddev_samp(v).alias(n["stddev"])
+    n, v, day = stat_names(spec.target), F.col(spec.target), [*spec.keys, DATE]
+
+    def moments(batch: DataFrame) -> DataFrame:
+        rows = series_rows(batch, spec).groupBy(*spec.keys, utc_date(spec.ts).alias(DATE))
+        return rows.agg(F.min(v).alias("low"), F.max(v).alias("high"), F.count(v).alias("n"), F.sum(v).alias("sum"), F.var_pop(v).alias("var"))
+
+    parts = _batch_results(reading_stream(spark, source_dir, files_per_batch), moments, out_dir)
+    whole = Window.partitionBy(*day)
+    parts = parts.withColumn("mean", F.sum("sum").over(whole) / F.nullif(F.sum("n").over(whole), F.lit(0)))
+    # Squared distances from the day's mean: those from the batch's own mean, moved.
+    squares = F.sum(F.when(F.col("n") > 0, F.col("n") * (F.col("var") + F.pow(F.col("sum") / F.col("n") - F.col("mean"), F.lit(2)))))
+    return parts.groupBy(*day).agg(
+        F.min("low").alias(n["min"]),
+        F.max("high").alias(n["max"]),
+        F.first("mean").alias(n["avg"]),
+        F.when(F.sum("n") > 1, F.sqrt(squares / F.nullif(F.sum("n") - 1, F.lit(0)))).alias(n["stddev"]),
     )
-    updates = os.path.join(out_dir, "updates")
-    _run(agg.writeStream.outputMode("update").foreachBatch(_per_batch_writer(updates)), os.path.join(out_dir, "checkpoint"))
-    return _latest_versions(agg, updates, [*spec.keys, DATE], list(n.values()))
 
 
 def key_repeats_stream(
@@ -159,18 +164,11 @@ def key_repeats_stream(
     Every batch writes its own counts, which are added up on reading. So the stream keeps no
     state, and a re-send is found however much later it comes."""
     key = [*spec.keys, spec.ts]
-    counted = os.path.join(out_dir, "counts")
 
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        per_file = batch.filter(has_series_key(spec)).groupBy(*key, source_col).agg(F.count(F.lit(1)).alias("__n"))
-        per_file.write.parquet(_attempt_folder(counted, batch_id))
+    def per_file_counts(batch: DataFrame) -> DataFrame:
+        return batch.filter(has_series_key(spec)).groupBy(*key, source_col).agg(F.count(F.lit(1)).alias("__n"))
 
-    stream = reading_stream(spark, source_dir, files_per_batch)
-    _run(stream.writeStream.foreachBatch(count_batch), os.path.join(out_dir, "checkpoint"))
-    if path_exists(spark, counted):
-        counts = _last_attempts(spark.read.parquet(counted))
-    else:
-        counts = spark.createDataFrame([], stream.schema).withColumn("__n", F.lit(0))
+    counts = _batch_results(reading_stream(spark, source_dir, files_per_batch), per_file_counts, out_dir)
     per_file = counts.groupBy(*key, source_col).agg(F.sum("__n").alias("__n"))
     out = per_file.groupBy(*key).agg(F.sum("__n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("files"))
     return out.filter(F.col("rows") > 1)
@@ -178,15 +176,8 @@ def key_repeats_stream(
 
 def null_counts_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Running null counts per column of the streamed files (NaN is a value)."""
-    stream = reading_stream(spark, source_dir, files_per_batch)
-    counts = null_counts(stream)
-    updates = os.path.join(out_dir, "updates")
-    _run(counts.writeStream.outputMode("update").foreachBatch(_per_batch_writer(updates)), os.path.join(out_dir, "checkpoint"))
-    cols = RAW_READINGS_SCHEMA.fieldNames()
-    if not path_exists(spark, updates):
-        return null_counts(spark.createDataFrame([], RAW_READINGS_SCHEMA))
-    latest = spark.read.parquet(updates).agg(F.max_by(F.struct(*cols), F.struct(BATCH, ATTEMPT)).alias("__v"))
-    return latest.select(*[F.col(f"__v.{c}").alias(c) for c in cols])
+    counts = _batch_results(reading_stream(spark, source_dir, files_per_batch), null_counts, out_dir)
+    return counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts.columns])
 
 
 # --- flags and whole runs ---------------------------------------------------------

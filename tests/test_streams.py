@@ -98,3 +98,14 @@ def test_streams_without_any_delivery(spark, tmp_path):
     assert file_streams.daily_summary_stream(spark, src, str(tmp_path / "a")).isEmpty()
     assert file_streams.key_repeats_stream(spark, src, str(tmp_path / "b")).isEmpty()
     assert [set(r) for r in file_streams.null_counts_stream(spark, src, str(tmp_path / "c")).collect()] == [{0}]
+
+
+def test_a_large_backlog_is_read_in_few_batches(spark, tmp_path):
+    src, out = str(tmp_path / "files"), str(tmp_path / "out")
+    # Made-up deliveries: one row in each of 40 files.
+    rows = [r for d in range(1, 21) for r in _day(d, [1.0, 2.0])]
+    raw_frame(spark, rows).repartition(40).write.option("maxRecordsPerFile", 1).parquet(src)
+    marks = spark.createDataFrame([], "turbine_id bigint, latest_timestamp timestamp")
+    assert file_streams.incremental_ingest_stream(spark, src, marks, out, files_per_batch=1).count() == 40
+    batches = [f for f in os.listdir(os.path.join(out, "checkpoint", "commits")) if f.isdigit()]
+    assert 1 < len(batches) <= file_streams.MOST_BATCHES
