@@ -12,7 +12,7 @@ from anemo.operators import stats
 from anemo.operators.readings import series_rows
 from anemo.streaming import file_streams
 
-from tests.helpers import raw_frame, ts
+from tests.helpers import close, raw_frame, ts
 
 
 def _day(day, values, key=1, name="f"):
@@ -109,3 +109,21 @@ def test_a_large_backlog_is_read_in_few_batches(spark, tmp_path):
     assert file_streams.incremental_ingest_stream(spark, src, marks, out, files_per_batch=1).count() == 40
     batches = [f for f in os.listdir(os.path.join(out, "checkpoint", "commits")) if f.isdigit()]
     assert 1 < len(batches) <= file_streams.MOST_BATCHES
+
+
+def _one_file_per_batch(spark, src):
+    """Made-up deliveries: day 1 spread over four files, with a null, a NaN and a single reading."""
+    waves = [_day(1, [1000.1, None, 1000.1]), _day(1, [7.5, float("nan")]), _day(2, [3.0]), _day(1, [None]), _day(1, [-2.0, 1e5], key=2)]
+    for i, rows in enumerate(waves):
+        raw_frame(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"wave={i}"))
+    return raw_frame(spark, [r for w in waves for r in w])
+
+
+def test_daily_summary_over_batches_equals_the_whole_without_state(spark, tmp_path):
+    src, out = str(tmp_path / "files"), str(tmp_path / "out")
+    want = stats.daily_summary(series_rows(_one_file_per_batch(spark, src)))
+    got = file_streams.daily_summary_stream(spark, src, out, files_per_batch=1).select(*want.columns)
+    in_order = lambda df: df.orderBy("turbine_id", "date").collect()
+    for a, b in zip(in_order(got), in_order(want), strict=True):
+        assert all(close(x, y) if isinstance(y, float) else x == y for x, y in zip(a, b, strict=True))
+    assert not os.path.exists(os.path.join(out, "checkpoint", "state"))
