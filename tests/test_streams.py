@@ -127,3 +127,13 @@ def test_daily_summary_over_batches_equals_the_whole_without_state(spark, tmp_pa
     for a, b in zip(in_order(got), in_order(want), strict=True):
         assert all(close(x, y) if isinstance(y, float) else x == y for x, y in zip(a, b, strict=True))
     assert not os.path.exists(os.path.join(out, "checkpoint", "state"))
+
+
+def test_latest_marks_over_batches_without_state(spark, tmp_path):
+    src, out = str(tmp_path / "files"), str(tmp_path / "out")
+    _one_file_per_batch(spark, src)
+    stored = spark.createDataFrame([(1, ts(1, 5)), (3, ts(1, 1))], "turbine_id bigint, timestamp timestamp")
+    got = file_streams.latest_marks_stream(spark, src, stored, out, files_per_batch=1)
+    want = spark.createDataFrame([(1, ts(2, 0)), (2, ts(1, 1)), (3, ts(1, 1))], "turbine_id bigint, latest_timestamp timestamp")
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert not os.path.exists(os.path.join(out, "checkpoint", "state"))
