@@ -9,6 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 from anemo.operators import stats
+from anemo.operators.quality import null_counts
 from anemo.operators.readings import series_rows
 from anemo.streaming import file_streams
 
@@ -137,3 +138,10 @@ def test_latest_marks_over_batches_without_state(spark, tmp_path):
     want = spark.createDataFrame([(1, ts(2, 0)), (2, ts(1, 1)), (3, ts(1, 1))], "turbine_id bigint, latest_timestamp timestamp")
     assert sorted(got.collect()) == sorted(want.collect())
     assert not os.path.exists(os.path.join(out, "checkpoint", "state"))
+
+
+def test_null_counts_add_up_over_batches_without_state(spark, tmp_path):
+    src, out = str(tmp_path / "files"), str(tmp_path / "out")
+    want = null_counts(_one_file_per_batch(spark, src)).collect()
+    assert file_streams.null_counts_stream(spark, src, out, files_per_batch=1).collect() == want
+    assert not os.path.exists(os.path.join(out, "checkpoint", "state"))
