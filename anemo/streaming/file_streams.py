@@ -169,7 +169,8 @@ def key_repeats_stream(
         return batch.filter(has_series_key(spec)).groupBy(*key, source_col).agg(F.count(F.lit(1)).alias("__n"))
 
     counts = _batch_results(reading_stream(spark, source_dir, files_per_batch), per_file_counts, out_dir)
-    per_file = counts.groupBy(*key, source_col).agg(F.sum("__n").alias("__n"))
+    # Dealt out by key once, which serves both aggregates.
+    per_file = counts.repartition(*key).groupBy(*key, source_col).agg(F.sum("__n").alias("__n"))
     out = per_file.groupBy(*key).agg(F.sum("__n").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("files"))
     return out.filter(F.col("rows") > 1)
 
