@@ -35,6 +35,13 @@ def test_frozen_spells(spark, chunk):
     ]
 
 
+def test_frozen_spells_follow_all_measures_in_one_pass(spark, tmp_path):
+    series_frame(spark, [(1, ts(1, h), 7.0) for h in range(8)]).write.parquet(str(tmp_path / "rows"))
+    found = frozen_spells(spark.read.parquet(str(tmp_path / "rows")))
+    assert [(r["measure"], r["hours"]) for r in found.collect()] == [("power_output", 8)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
 def test_hourly_means(spark):
     at = ts(1, 10)
     rows = [
