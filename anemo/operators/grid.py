@@ -50,6 +50,9 @@ def grid_from_spans(spans: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
         n.alias("__n"),
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(n / F.lit(steps_per_block)).cast("bigint"))).alias("__b"),
     )
+    # Spans are so few bytes that one task may hold them all; their steps are not.
+    tasks = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks.repartition(tasks, *spec.keys, "__b")
     start = F.col("__b") * F.lit(steps_per_block)
     end = F.least(start + F.lit(steps_per_block - 1), F.col("__n"))
     steps = blocks.select(*spec.keys, F.col(FIRST), F.explode(F.sequence(start, end)).alias("__i"))
@@ -71,12 +74,12 @@ def on_grid(spec: SeriesSpec = TURBINES):
     return ((micros(spec.ts) - micros(FIRST)) % F.lit(spec.step_micros)) == 0
 
 
-def on_grid_readings(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
+def on_grid_readings(rows: DataFrame, spec: SeriesSpec = TURBINES, spans: DataFrame | None = None) -> DataFrame:
     """The rows that lie on their series' grid (all columns, repeats kept).
 
     Their values are exactly the non-null values of the gridded frame, without
-    generating the grid."""
-    return _with_start(rows, series_span(rows, spec), spec).filter(on_grid(spec)).select(*rows.columns)
+    generating the grid. ``spans`` is what :func:`series_span` gives, if known."""
+    return _with_start(rows, spans or series_span(rows, spec), spec).filter(on_grid(spec)).select(*rows.columns)
 
 
 def dropped_off_grid(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
@@ -90,16 +93,20 @@ def dropped_off_grid(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
     )
 
 
-def gridded_chunks(rows: DataFrame, spec: SeriesSpec = TURBINES, columns: list[str] | None = None) -> DataFrame:
+def gridded_chunks(
+    rows: DataFrame, spec: SeriesSpec = TURBINES, columns: list[str] | None = None, spans: DataFrame | None = None
+) -> DataFrame:
     """Readings placed on their series' grid, with the time chunk column kept.
 
     Output: ``columns`` (default keys, ts, measures) plus ``__chunk``; hash-partitioned
     by (keys, chunk) and sorted within partitions in series order, ready for
     :mod:`anemo.operators.impute`. One row per on-grid reading (repeats kept) and one
-    all-null row per grid timestamp without a reading.
+    all-null row per grid timestamp without a reading. ``spans`` is what
+    :func:`series_span` gives, if known: a written table of them is small enough to be
+    sent to the readings, which are then not shuffled by series first.
     """
     columns = columns or [spec.ts, *spec.keys, *spec.measures]
-    spans = series_span(rows, spec)
+    spans = spans or series_span(rows, spec)
     readings = (
         _with_start(rows, spans, spec)
         .filter(on_grid(spec))

@@ -3,7 +3,7 @@
 One run:
 
 1. reads the marks (latest stored timestamp per series) from the readings store and
-   fixes them with a reliable checkpoint, so the run's own append cannot move them;
+   fixes them in a written table, so the run's own append cannot move them;
 2. keeps the delivered rows newer than their mark (the batch); an empty batch ends
    the run without writing;
 3. optionally quarantines repeated keys (identical rows count once; a key that still
@@ -12,7 +12,7 @@ One run:
 5. flags readings against their series-day statistics of the filled target;
 6. appends daily summaries, then readings, each rounded to cents.
 
-The cleaned batch is checkpointed once, so the summaries, the readings and the
+The cleaned batch is written once, so the summaries, the readings and the
 returned frame all come from one computation. Stores are Parquet folders; appends
 add files, and the summary append skips keys already stored when asked to, so a run
 stopped between its two appends converges when retried.
@@ -26,14 +26,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anemo.functions.columns import to_cents, utc_date
-from anemo.operators.grid import gridded_chunks, on_grid, on_grid_readings, series_span
+from anemo.operators.grid import CHUNK, gridded_chunks, on_grid, on_grid_readings, series_span
 from anemo.operators.impute import interpolate
 from anemo.operators.incremental import MARK, latest_timestamps, newer_than
 from anemo.operators.outliers import fence_values, mask_outliers, masked_cells
 from anemo.operators.readings import has_series_key, series_rows
 from anemo.operators.stats import DATE, daily_summary, flag_anomalies, stat_names
 from anemo.plans.cleaning import fences
-from anemo.session import checkpoint_dir, path_exists
+from anemo.session import checkpoint_dir, path_exists, saved
 from anemo.sources import jdbc
 from anemo.sources.jdbc import JdbcTable
 from anemo.sources.tables import STORED_READINGS_SCHEMA, STORED_SUMMARIES_SCHEMA
@@ -105,7 +105,7 @@ def tag_repeats(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
     ``__repeated``, true on every row of a key that still occurs more than once and null on
     the others. One shuffle by key serves both."""
     key = [*spec.keys, spec.ts]
-    reading = [spec.ts, *spec.keys, *spec.measures]
+    reading = [*key, *spec.measures]  # in this order, one sort serves both
     other = [c for c in rows.columns if c not in reading]
     copies = F.count(F.lit(1)).alias("__copies")
     distinct = rows.repartition(*key).groupBy(*reading).agg(*[F.min(c).alias(c) for c in other], copies)
@@ -121,9 +121,14 @@ def quarantine(rows: DataFrame, path: str | None) -> None:
         new.write.mode("append").parquet(path)
 
 
+def flagged_readings(grid: DataFrame, options: RunOptions, spec: SeriesSpec = TURBINES) -> DataFrame:
+    """A masked grid filled and flagged, in the tasks that hold its time chunks."""
+    return flag_anomalies(interpolate(grid, spec, keep_chunk=True), None, spec, options.k, options.side, FLAG).drop(CHUNK)
+
+
 def readings_to_store(cleaned: DataFrame, options: RunOptions, spec: SeriesSpec = TURBINES) -> DataFrame:
     """Cleaned readings as the readings store keeps them: flagged, measures in cents."""
-    flagged = flag_anomalies(cleaned, None, spec, options.k, options.side, FLAG)
+    flagged = cleaned if FLAG in cleaned.columns else flag_anomalies(cleaned, None, spec, options.k, options.side, FLAG)
     flag = F.col(FLAG) if options.store_flag else F.lit(None).cast("boolean")
     return flagged.select(*spec.keys, spec.ts, *[to_cents(m, m) for m in spec.measures], flag.alias(FLAG))
 
@@ -165,43 +170,45 @@ class IngestRun:
     # -- steps -------------------------------------------------------------------
 
     def prepare(self) -> "IngestRun":
-        """Fix the marks, build and check the batch, clean and flag it (checkpointed)."""
+        """Fix the marks, build and check the batch, clean and flag it (written to the work folder)."""
         spec, opts = self.spec, self.options
         if isinstance(self.stores.readings, JdbcTable):
             marks = jdbc.read_marks(self.spark, self.stores.readings, spec)
         else:
             marks = latest_timestamps(self.stored_readings(), spec)
-        self.marks = marks.checkpoint()
+        self.marks = saved(marks, "run-marks")
         self.batch = series_rows(newer_than(self.raw, self.marks, spec), spec)
 
         if opts.quarantine:
-            tagged = tag_repeats(self.batch, spec).checkpoint()
+            tagged = saved(tag_repeats(self.batch, spec), "run-batch")
             if tagged.isEmpty():
                 return self._end_empty()
             self.series = tagged.filter(F.col("__repeated").isNull()).drop("__repeated")
             self.quarantined = tagged.filter(F.col("__repeated")).drop("__repeated")
             quarantine(self.quarantined.drop("__copies"), self.stores.quarantine)
         else:
-            self.series = self.batch.withColumn("__copies", F.lit(1).cast("bigint")).checkpoint()
+            self.series = saved(self.batch.withColumn("__copies", F.lit(1).cast("bigint")), "run-batch")
             if self.series.isEmpty():
                 return self._end_empty()
         readings_cols = [spec.ts, *spec.keys, *spec.measures]
 
+        series = self.series.select(*readings_cols)
+        self.spans = saved(series_span(series, spec), "run-spans")
         self.fences = None
         if opts.mask != "none":
-            self.fences = fence_values(fences(on_grid_readings(self.series.select(*readings_cols), spec), spec, opts.mask))
-        grid = gridded_chunks(self.series.select(*readings_cols), spec)
+            self.fences = fence_values(fences(on_grid_readings(series, spec, self.spans), spec, opts.mask))
+        grid = gridded_chunks(series, spec, spans=self.spans)
         if self.fences is not None:
             grid = mask_outliers(grid, self.fences, spec=spec)
-        self.cleaned = interpolate(grid, spec).checkpoint()
-        # Derived from the checkpointed cleaned batch, so every evaluation gives the
-        # same rows; no second checkpoint is needed.
+        self.cleaned = saved(flagged_readings(grid, opts, spec), "run-cleaned")
+        # Derived from the written cleaned batch, so every evaluation gives the
+        # same rows; they need not be written again.
         self.readings_out = readings_to_store(self.cleaned, opts, spec)
         summaries = summaries_to_store(self.cleaned, spec)
         if opts.quarantine:
             stored_keys = self.stored_summaries().select(*spec.keys, DATE)
             summaries = summaries.join(stored_keys, [*spec.keys, DATE], "left_anti")
-        self.summaries_out = summaries.checkpoint()
+        self.summaries_out = saved(summaries, "run-summaries")
         if not opts.quarantine:
             self._refuse_conflicts()
         self.prepared = True
@@ -271,11 +278,11 @@ class IngestRun:
         else:
             delivered = lambda rows: rows.agg(F.coalesce(F.sum("__copies"), F.lit(0))).first()[0]
             counts["quarantined"] = delivered(self.quarantined) if self.options.quarantine else 0
-            spans = series_span(self.series, spec).select(*spec.keys, "first_timestamp")
+            spans = self.spans.select(*spec.keys, "first_timestamp")
             counts["off_grid"] = delivered(self.series.join(spans, list(spec.keys)).filter(~on_grid(spec)))
             counts["gridded"] = self.cleaned.count()
             if self.fences is not None:
-                grid = gridded_chunks(self.series.select(spec.ts, *spec.keys, *spec.measures), spec)
+                grid = gridded_chunks(self.series.select(spec.ts, *spec.keys, *spec.measures), spec, spans=self.spans)
                 counts["masked"] = masked_cells(grid, self.fences, spec=spec).first()["masked"]
             else:
                 counts["masked"] = 0
