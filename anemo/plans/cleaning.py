@@ -30,17 +30,17 @@ def fences(rows: DataFrame, spec: SeriesSpec = TURBINES, mode: str = "exact", re
 
 
 def masked_grid(
-    rows: DataFrame, spec: SeriesSpec = TURBINES, mask: str = "exact", relative_error: float = 0.05
+    rows: DataFrame, spec: SeriesSpec = TURBINES, mask: str = "exact", relative_error: float = 0.05, spans: DataFrame | None = None
 ) -> DataFrame:
     """Gridded rows (with the chunk column) with outliers masked; fences come from the
     gridded rows' own values (those of the on-grid readings, so the grid is not built
-    twice). ``mask="none"`` skips masking."""
+    twice). ``mask="none"`` skips masking. ``spans`` as in :func:`~anemo.operators.grid.gridded_chunks`."""
     if mask not in MASK_MODES:
         raise ValueError(f"mask must be one of {MASK_MODES}, not {mask!r}")
-    g = gridded_chunks(rows, spec)
+    g = gridded_chunks(rows, spec, spans=spans)
     if mask == "none":
         return g
-    return mask_outliers(g, fences(on_grid_readings(rows, spec), spec, mask, relative_error), spec=spec)
+    return mask_outliers(g, fences(on_grid_readings(rows, spec, spans), spec, mask, relative_error), spec=spec)
 
 
 def clean_series(
