@@ -36,6 +36,14 @@ def chunk_of(ts_col: str, spec: SeriesSpec = TURBINES):
     return F.floor(micros(ts_col) / F.lit(spec.chunk_micros)).cast("bigint")
 
 
+def dealt_by_chunk(rows: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
+    """Rows that have a time, with their time chunk, dealt out by series and chunk.
+
+    Rows without a chunk belong to no series. Leaving them out here makes the shuffle the
+    same for rows and for summaries of their chunks, so Spark does it once for both."""
+    return rows.withColumn(CHUNK, chunk_of(spec.ts, spec)).filter(F.col(CHUNK).isNotNull()).repartition(*spec.keys, CHUNK)
+
+
 def grid_from_spans(spans: DataFrame, spec: SeriesSpec = TURBINES) -> DataFrame:
     """Expected timestamps of each series: first + i steps, i = 0 .. floor(span / step).
 
@@ -117,8 +125,7 @@ def gridded_chunks(
         *[F.col(c) if c in (spec.ts, *spec.keys) else F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in columns],
         F.lit(1).alias(PLACEHOLDER),
     )
-    both = readings.unionByName(blanks).withColumn(CHUNK, chunk_of(spec.ts, spec))
-    both = both.repartition(*spec.keys, CHUNK)
+    both = dealt_by_chunk(readings.unionByName(blanks), spec)
     w = Window.partitionBy(*spec.keys, CHUNK).orderBy(*series_order(spec), F.col(PLACEHOLDER))
     prev_ts = F.lag(spec.ts).over(w)
     keep = (F.col(PLACEHOLDER) == 0) | prev_ts.isNull() | (prev_ts != F.col(spec.ts))

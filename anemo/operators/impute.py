@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from anemo.operators.grid import CHUNK, chunk_of, series_order
+from anemo.operators.grid import CHUNK, dealt_by_chunk, series_order
 from anemo.spec import TURBINES, SeriesSpec
 
 POS = "__pos"
@@ -31,7 +31,7 @@ POS = "__pos"
 def _ensure_chunk(g: DataFrame, spec: SeriesSpec) -> DataFrame:
     if CHUNK in g.columns:
         return g
-    return g.withColumn(CHUNK, chunk_of(spec.ts, spec)).repartition(*spec.keys, CHUNK)
+    return dealt_by_chunk(g, spec)
 
 
 def _ignore_nulls(fn: str, expr: str) -> Column:
