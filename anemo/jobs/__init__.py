@@ -328,32 +328,28 @@ def cross_batch_fill(spark: SparkSession, folder: str) -> DataFrame:
     """The incremental batch's gridded power filled two ways: from the batch alone (a
     leading gap copies the next value) and with each turbine's last stored reading as
     the left anchor. Shows how much batch boundaries change filled values."""
-    marks = incremental.latest_timestamps(tables.stored_readings(spark, folder))
-    batch = series_rows(incremental.newer_than(tables.raw_readings(spark, folder), marks))
-    gridded = grid.fill_time_gaps(batch).withColumn("__anchor", F.lit(False))
     stored = tables.stored_readings(spark, folder)
+    marks = incremental.latest_timestamps(stored)
+    batch = series_rows(incremental.newer_than(tables.raw_readings(spark, folder), marks))
     last = stored.join(
         marks.withColumnRenamed("latest_timestamp", TIMESTAMP), [TURBINE_ID, TIMESTAMP], "left_semi"
-    ).join(gridded.select(TURBINE_ID).distinct(), TURBINE_ID, "left_semi")
+    ).join(batch.select(TURBINE_ID).distinct(), TURBINE_ID, "left_semi")
+    power = F.col("power_output")
+    gridded = grid.fill_time_gaps(batch).select("*", power.alias("batch_fill"), power.alias("history_fill"), F.lit(False).alias("__anchor"))
+    # An anchor comes before its whole series, so it moves all rows by one place and leaves
+    # the fill from the batch alone as it is. One pass does both fills.
     anchors = last.select(
-        TIMESTAMP, TURBINE_ID, *[F.col(m).cast("double").alias(m) for m in MEASURES], F.lit(True).alias("__anchor")
+        TIMESTAMP, TURBINE_ID, *[F.col(m).cast("double").alias(m) for m in MEASURES],
+        F.lit(None).cast("double").alias("batch_fill"), power.cast("double").alias("history_fill"), F.lit(True).alias("__anchor"),
     )
-    alone = impute.interpolate(gridded, measures=["power_output"]).withColumnRenamed("power_output", "batch_fill")
-    with_history = (
-        impute.interpolate(gridded.unionByName(anchors), measures=["power_output"])
-        .filter(~F.col("__anchor"))
-        .withColumnRenamed("power_output", "history_fill")
+    filled = impute.interpolate(gridded.unionByName(anchors), measures=["batch_fill", "history_fill"], keep_chunk=True)
+    # Repeated readings at one grid hour give one row. An hour that any of them observed is
+    # not filled. Grouping by the time chunk too leaves the rows where they are.
+    per_hour = filled.filter(~F.col("__anchor")).groupBy(TURBINE_ID, TIMESTAMP, grid.CHUNK).agg(
+        *[F.min(c).alias(c) for c in ("power_output", "batch_fill", "history_fill")]
     )
-    observed = gridded.select(TURBINE_ID, TIMESTAMP, "power_output")
-    # Repeated readings at one grid hour would make the join ambiguous, so each side is
-    # reduced to one row per hour first. An hour that any of them observed is not filled.
-    key = [TURBINE_ID, TIMESTAMP]
-    per_hour = lambda df, c: df.groupBy(*key).agg(F.min(c).alias(c))
-    return (
-        per_hour(observed, "power_output")
-        .join(per_hour(alone, "batch_fill"), key)
-        .join(per_hour(with_history, "history_fill"), key)
-        .select(*key, F.col("power_output").alias("observed"), *[F.coalesce("power_output", c).alias(c) for c in ("batch_fill", "history_fill")])
+    return per_hour.select(
+        TURBINE_ID, TIMESTAMP, power.alias("observed"), *[F.coalesce(power, F.col(c)).alias(c) for c in ("batch_fill", "history_fill")]
     )
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from anemo import jobs
 from anemo.operators.grid import gridded_chunks
 from anemo.operators.impute import interpolate
+from anemo.sources.tables import STORED_READINGS_SCHEMA
 
 from tests.helpers import raw_frame, ts
 
@@ -29,3 +31,10 @@ def deals_by_chunk(df, capsys) -> int:
 def test_the_fill_shuffles_its_grid_once(spark, fixed_plans, capsys):
     rows = raw_frame(spark, [(ts(1, h), 1, 5.0, 90.0, float(h)) for h in (0, 1, 5)]).drop("source_file")
     assert deals_by_chunk(interpolate(gridded_chunks(rows)), capsys) == 1
+
+
+def test_cross_batch_fill_builds_its_grid_once(spark, fixed_plans, capsys, tmp_path):
+    raw_frame(spark, [(ts(2, h), 1, 5.0, 90.0, float(h)) for h in (0, 1, 5)]).write.parquet(f"{tmp_path}/raw_readings.parquet")
+    spark.createDataFrame([(1, ts(1, 23), None, None, None, False)], STORED_READINGS_SCHEMA).write.parquet(f"{tmp_path}/stored_readings.parquet")
+    # Once for the grid; then, with the stored readings that anchor it, for rows and summaries.
+    assert deals_by_chunk(jobs.cross_batch_fill(spark, str(tmp_path)), capsys) == 3
