@@ -1,10 +1,11 @@
-"""How often large steps shuffle their rows."""
+"""How often large steps shuffle their rows, and what they leave on disk."""
 
 from __future__ import annotations
 
 import pytest
 
 from anemo import jobs
+from anemo.llm import near_duplicates
 from anemo.operators.grid import gridded_chunks
 from anemo.operators.impute import interpolate
 from anemo.sources.tables import STORED_READINGS_SCHEMA
@@ -38,3 +39,15 @@ def test_cross_batch_fill_builds_its_grid_once(spark, fixed_plans, capsys, tmp_p
     spark.createDataFrame([(1, ts(1, 23), None, None, None, False)], STORED_READINGS_SCHEMA).write.parquet(f"{tmp_path}/stored_readings.parquet")
     # Once for the grid; then, with the stored readings that anchor it, for rows and summaries.
     assert deals_by_chunk(jobs.cross_batch_fill(spark, str(tmp_path)), capsys) == 3
+
+
+def test_near_duplicates_free_the_texts_that_they_shuffle(spark, monkeypatch):
+    freed, saved = {}, near_duplicates.saved
+
+    def noted(df, name, free_shuffles=False):
+        freed[name] = freed.get(name, True) and free_shuffles
+        return saved(df, name, free_shuffles)
+
+    monkeypatch.setattr(near_duplicates, "saved", noted)
+    near_duplicates.near_duplicates(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f g")], "doc_id long, text string")).collect()
+    assert all(freed[step] for step in ("buckets", "candidates", "links", "differences"))
